@@ -54,15 +54,10 @@ def assign_serial_ids(df: DataFrame, order: list[Column], start: int = 1, name:
     return out.select(name, *[c for c in df.columns])
 
 
-OBSERVATION_SERIAL_ORDER = [
-    F.asc_nulls_last("recorded_at"),
-    F.asc_nulls_last("id"),
-    F.asc_nulls_last("type"),
-    F.asc_nulls_last("value"),
-    F.asc_nulls_last("unit"),
-    F.asc_nulls_last("encounter_id"),
-    F.asc_nulls_last("patient_id"),
-]
+def observation_serial_order() -> list[Column]:
+    """Time order of observations: recorded_at (NULL last), then the other columns as tie-breakers."""
+    cols = ["recorded_at", "id", "type", "value", "unit", "encounter_id", "patient_id"]
+    return [F.asc_nulls_last(c) for c in cols]
 
 
 def assign_uuids(df: DataFrame, key: str = "id", name: str = "new_id") -> DataFrame:
