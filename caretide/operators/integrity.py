@@ -32,7 +32,7 @@ VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_id"]
 ASSIGNMENT_START_KEY = "task_id,person_id,assigned_from_or_1900"
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -115,7 +115,7 @@ def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
             F.lit(spec.name).alias("table_name"), F.lit(",".join(key)).alias("key_name"),
             id_text("id").alias("row_id"),
         ))
-    return _union(frames)
+    return union_all(frames)
 
 
 def assignment_start_duplicates(assignment: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def foreign_key_violations(tables: dict[str, DataFrame], specs: list[TableSpec]
                 F.lit(spec.name).alias("table_name"), F.lit(ref.column).alias("column_name"),
                 id_text("id").alias("row_id"), id_text(ref.column).alias("missing_value"),
             ))
-    return _union(frames)
+    return union_all(frames)
 
 
 # ---------------------------------------------------------------------------
@@ -158,23 +158,23 @@ def foreign_key_violations(tables: dict[str, DataFrame], specs: list[TableSpec]
 
 
 def check_not_null(tables: dict[str, DataFrame], specs=MODEL_TABLES) -> DataFrame:
-    return _union([not_null_violations(tables[s.name], s) for s in specs])
+    return union_all([not_null_violations(tables[s.name], s) for s in specs])
 
 
 def check_length(tables: dict[str, DataFrame], specs=MODEL_TABLES) -> DataFrame:
-    return _union([length_violations(tables[s.name], s) for s in specs if s.length_limits])
+    return union_all([length_violations(tables[s.name], s) for s in specs if s.length_limits])
 
 
 def check_domain(tables: dict[str, DataFrame], specs=MODEL_TABLES) -> DataFrame:
-    return _union([domain_violations(tables[s.name], s) for s in specs if s.domains])
+    return union_all([domain_violations(tables[s.name], s) for s in specs if s.domains])
 
 
 def clinical_value_warnings(tables: dict[str, DataFrame], specs=MODEL_TABLES) -> DataFrame:
-    return _union([documented_value_warnings(tables[s.name], s) for s in specs if s.documented_values])
+    return union_all([documented_value_warnings(tables[s.name], s) for s in specs if s.documented_values])
 
 
 def check_unique(tables: dict[str, DataFrame], specs=MODEL_TABLES) -> DataFrame:
-    return _union([unique_violations(tables[s.name], s) for s in specs])
+    return union_all([unique_violations(tables[s.name], s) for s in specs])
 
 
 def check_foreign_key(tables: dict[str, DataFrame], specs=MODEL_TABLES) -> DataFrame:
@@ -202,7 +202,7 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
             "table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id"
         ),
     ]
-    return _union(parts).groupBy("table_name", "rule", "column_name").agg(
+    return union_all(parts).groupBy("table_name", "rule", "column_name").agg(
         F.count(F.lit(1)).alias("violations"), F.count_distinct("row_id").alias("values")
     )
 
@@ -231,7 +231,7 @@ def delete_blockers(tables: dict[str, DataFrame], table: str, ids: DataFrame) ->
             ))
     if not frames:
         return ids.sparkSession.createDataFrame([], "table_name string, column_name string, row_id string")
-    return _union(frames)
+    return union_all(frames)
 
 
 def cascade_plan(tables: dict[str, DataFrame], table: str, ids: DataFrame) -> dict[str, DataFrame]:
@@ -252,7 +252,7 @@ def cascade_plan(tables: dict[str, DataFrame], table: str, ids: DataFrame) -> di
 
 def removal_report(removed: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_id) for every removed row."""
-    return _union([
+    return union_all([
         df.select(F.lit(name).alias("table_name"), id_text("id").alias("row_id"))
         for name, df in removed.items()
     ])
@@ -273,3 +273,55 @@ def remaining_rows(tables: dict[str, DataFrame], removed: dict[str, DataFrame])
 
 def spec_for(name: str) -> TableSpec:
     return SPECS[name]
+
+
+def row_rule_violations(df: DataFrame, spec: TableSpec, rules=("not_null", "length", "domain"),
+                        length_columns: list[str] | None = None) -> DataFrame:
+    """Per-row rules of one table in a single scan: (table_name, rule, column_name, row_id).
+
+    Not-null, length and value-list rules look at one row at a time, so one
+    projection with one explode covers them all.
+    """
+    found = []
+    if "not_null" in rules:
+        found += [(F.col(c).isNull(), "not_null", c) for c in spec.required]
+    if "length" in rules:
+        found += [
+            (trimmed_length(c) > n, "length", c)
+            for c, n in spec.length_limits.items()
+            if length_columns is None or c in length_columns
+        ]
+    if "domain" in rules:
+        found += [
+            (F.col(c).isNotNull() & ~F.col(c).isin(*values), "domain", c) for c, values in spec.domains.items()
+        ]
+    if not found:
+        return df.sparkSession.createDataFrame([], ", ".join(f"{c} string" for c in VIOLATION_COLUMNS))
+    flags = F.array_compact(F.array(*[
+        F.when(cond, F.struct(F.lit(rule).alias("r"), F.lit(col_name).alias("c")))
+        for cond, rule, col_name in found
+    ]))
+    return df.select(id_text("id").alias("row_id"), F.explode(flags).alias("_v")).select(
+        F.lit(spec.name).alias("table_name"), F.col("_v.r").alias("rule"), F.col("_v.c").alias("column_name"),
+        "row_id",
+    )
+
+
+def key_rule_violations(df: DataFrame, spec: TableSpec, key_name: str, key: list[Column]) -> DataFrame:
+    """Rows sharing a key value with another row, as (table_name, 'unique', key_name, row_id)."""
+    names = [f"_k{i}" for i in range(len(key))]
+    return duplicate_key_rows(df, key, names).select(
+        F.lit(spec.name).alias("table_name"), F.lit("unique").alias("rule"), F.lit(key_name).alias("column_name"),
+        id_text("id").alias("row_id"),
+    )
+
+
+def reference_rule_violations(tables: dict[str, DataFrame], spec: TableSpec) -> list[DataFrame]:
+    """One frame per reference of ``spec``: (table_name, 'foreign_key', column_name, row_id)."""
+    return [
+        missing_references(tables[spec.name], ref.column, tables[ref.parent]).select(
+            F.lit(spec.name).alias("table_name"), F.lit("foreign_key").alias("rule"),
+            F.lit(ref.column).alias("column_name"), id_text("id").alias("row_id"),
+        )
+        for ref in spec.references
+    ]

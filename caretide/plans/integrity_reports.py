@@ -29,35 +29,35 @@ def _quote_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-def _not_null_sql() -> str:
+def not_null_sql(tables=MODEL_TABLES) -> str:
     parts = [
         f"SELECT '{t.name}' AS table_name, '{c}' AS column_name, CAST(id AS VARCHAR) AS row_id "
         f"FROM {t.name} WHERE {c} IS NULL"
-        for t in MODEL_TABLES for c in t.required
+        for t in tables for c in t.required
     ]
     return "\nUNION ALL\n".join(parts)
 
 
-def _length_sql() -> str:
+def length_sql(tables=MODEL_TABLES, columns=None) -> str:
     parts = [
         f"SELECT '{t.name}' AS table_name, '{c}' AS column_name, CAST(id AS VARCHAR) AS row_id, "
         f"CAST(length(rtrim({c}, ' ')) AS INTEGER) AS length FROM {t.name} "
         f"WHERE length(rtrim({c}, ' ')) > {n}"
-        for t in MODEL_TABLES for c, n in t.length_limits.items()
+        for t in tables for c, n in t.length_limits.items() if columns is None or c in columns
     ]
     return "\nUNION ALL\n".join(parts)
 
 
-def _value_list_sql(lists_of) -> str:
+def value_list_sql(lists_of, tables=MODEL_TABLES) -> str:
     parts = [
         f"SELECT '{t.name}' AS table_name, '{c}' AS column_name, CAST(id AS VARCHAR) AS row_id, "
         f"{c} AS value FROM {t.name} WHERE {c} IS NOT NULL AND {c} NOT IN ({_quote_list(values)})"
-        for t in MODEL_TABLES for c, values in lists_of(t).items()
+        for t in tables for c, values in lists_of(t).items()
     ]
     return "\nUNION ALL\n".join(parts)
 
 
-def _duplicates_sql(table: str, exprs: list[str]) -> str:
+def duplicates_sql(table: str, exprs: list[str]) -> str:
     """Rows of ``table`` (alias t) whose key ``exprs`` has no NULL part and occurs twice or more."""
     cols = ", ".join(f"{e} AS k{i}" for i, e in enumerate(exprs))
     not_null = " AND ".join(f"{e} IS NOT NULL" for e in exprs)
@@ -68,36 +68,36 @@ def _duplicates_sql(table: str, exprs: list[str]) -> str:
     )
 
 
-def _unique_sql() -> str:
+def unique_sql(tables=MODEL_TABLES) -> str:
     parts = []
-    for t in MODEL_TABLES:
+    for t in tables:
         for key in t.unique_keys:
             parts.append(
                 f"SELECT '{t.name}' AS table_name, '{','.join(key)}' AS key_name, "
-                f"CAST(id AS VARCHAR) AS row_id FROM ({_duplicates_sql(t.name, [f't.{k}' for k in key])}) x"
+                f"CAST(id AS VARCHAR) AS row_id FROM ({duplicates_sql(t.name, [f't.{k}' for k in key])}) x"
             )
     return "\nUNION ALL\n".join(parts)
 
 
-def _foreign_key_sql() -> str:
+def foreign_key_sql(tables=MODEL_TABLES) -> str:
     parts = [
         f"SELECT '{t.name}' AS table_name, '{r.column}' AS column_name, CAST(id AS VARCHAR) AS row_id, "
         f"CAST({r.column} AS VARCHAR) AS missing_value FROM {t.name} c "
         f"WHERE {r.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {r.parent} p WHERE p.id = c.{r.column})"
-        for t in MODEL_TABLES for r in t.references
+        for t in tables for r in t.references
     ]
     return "\nUNION ALL\n".join(parts)
 
 
-CHECK_NOT_NULL_SQL = _not_null_sql()
-CHECK_LENGTH_SQL = _length_sql()
-CHECK_DOMAIN_SQL = _value_list_sql(lambda t: t.domains)
-CLINICAL_VALUE_WARNINGS_SQL = _value_list_sql(lambda t: t.documented_values)
-CHECK_UNIQUE_SQL = _unique_sql()
-CHECK_FOREIGN_KEY_SQL = _foreign_key_sql()
+CHECK_NOT_NULL_SQL = not_null_sql()
+CHECK_LENGTH_SQL = length_sql()
+CHECK_DOMAIN_SQL = value_list_sql(lambda t: t.domains)
+CLINICAL_VALUE_WARNINGS_SQL = value_list_sql(lambda t: t.documented_values)
+CHECK_UNIQUE_SQL = unique_sql()
+CHECK_FOREIGN_KEY_SQL = foreign_key_sql()
 CHECK_ASSIGNMENT_UNIQUE_SQL = (
     "SELECT id, task_id, person_id, assigned_from FROM ("
-    + _duplicates_sql(
+    + duplicates_sql(
         "task_assignment", ["t.task_id", "t.person_id", "coalesce(t.assigned_from, DATE '1900-01-01')"]
     )
     + ") x"
