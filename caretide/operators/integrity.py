@@ -185,23 +185,22 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation counts per (table_name, rule, column_name) over every check of the nine tables.
 
     ``violations`` counts reported rows; ``values`` counts distinct row ids
-    among them.
+    among them. The per-row rules (not_null, length, domain) of a table are
+    evaluated in one scan of it.
     """
-    parts = [
-        check_not_null(tables).select("table_name", F.lit("not_null").alias("rule"), "column_name", "row_id"),
-        check_length(tables).select("table_name", F.lit("length").alias("rule"), "column_name", "row_id"),
-        check_domain(tables).select("table_name", F.lit("domain").alias("rule"), "column_name", "row_id"),
-        check_unique(tables).select(
-            "table_name", F.lit("unique").alias("rule"), F.col("key_name").alias("column_name"), "row_id"
-        ),
+    parts = []
+    for spec in MODEL_TABLES:
+        df = tables[spec.name]
+        parts.append(row_rule_violations(df, spec))
+        for key in spec.unique_keys:
+            parts.append(key_rule_violations(df, spec, ",".join(key), [F.col(c) for c in key]))
+        parts += reference_rule_violations(tables, spec)
+    parts.append(
         assignment_start_duplicates(tables["task_assignment"]).select(
             F.lit("task_assignment").alias("table_name"), F.lit("unique").alias("rule"),
             F.lit(ASSIGNMENT_START_KEY).alias("column_name"), id_text("id").alias("row_id"),
-        ),
-        check_foreign_key(tables).select(
-            "table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_id"
-        ),
-    ]
+        )
+    )
     return union_all(parts).groupBy("table_name", "rule", "column_name").agg(
         F.count(F.lit(1)).alias("violations"), F.count_distinct("row_id").alias("values")
     )

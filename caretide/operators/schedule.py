@@ -198,13 +198,24 @@ def stamp_mismatches(occurrence: DataFrame) -> DataFrame:
 # Responsibility: per-occurrence assignees and assignment windows
 
 
-def _window_months(assignment: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+def _date_span(df: DataFrame, first: Column, last: Column) -> tuple[Column, Column]:
+    """The smallest ``first`` and largest ``last`` of ``df`` as date literals.
+
+    One small aggregate job; the two dates then reach every later step as
+    constants instead of a subquery evaluated at each use.
+    """
+    lo, hi = df.agg(F.min(first), F.max(last)).first()
+    return F.lit(lo).cast("date"), F.lit(hi).cast("date")
+
+
+def _window_months(assignment: DataFrame, span: tuple[Column, Column]) -> DataFrame:
     """Assignment windows with a NULL start dropped, one row per calendar month they cover.
 
-    Open and very long windows are capped to ``[first_day, last_day]``, the
-    span of the dates they will be matched against, so the explode stays
-    bounded by that span.
+    ``span`` holds the first and last day the windows will be matched
+    against. Open and very long windows are capped to it, so the explode
+    stays bounded by that span.
     """
+    first_day, last_day = span
     lo = F.greatest(F.col("assigned_from"), first_day)
     hi = F.least(F.coalesce(F.col("assigned_to"), last_day), last_day)
     return (
@@ -222,16 +233,13 @@ def covering_windows(occurrence: DataFrame, assignment: DataFrame, how: str = "i
     no window holds it. Output: the occurrence's columns plus
     ``assignment_id`` and ``person_id``.
     """
-    span = occurrence.agg(
-        F.struct(F.min("occurrence_date").alias("lo"), F.max("occurrence_date").alias("hi"))
-    ).scalar()
+    span = _date_span(occurrence, F.col("occurrence_date"), F.col("occurrence_date"))
     windows = _window_months(
         assignment.select(
             F.col("id").alias("assignment_id"), F.col("task_id").alias("_task"),
             "person_id", "assigned_from", "assigned_to",
         ),
-        span.getField("lo"),
-        span.getField("hi"),
+        span,
     )
     occ = occurrence.withColumn("_month", month_index("occurrence_date"))
     cond = (
@@ -367,13 +375,14 @@ def assignment_overlaps(assignment: DataFrame) -> DataFrame:
     valid = assignment.where(F.col("assigned_from").isNotNull()).select(
         "id", "task_id", "person_id", "assigned_from", "assigned_to"
     )
-    horizon = valid.agg(F.max(F.greatest("assigned_from", "assigned_to"))).scalar()
-    first = valid.agg(F.min("assigned_from")).scalar()
-    months = _window_months(valid, first, horizon)
+    span = _date_span(valid, F.col("assigned_from"), F.greatest("assigned_from", "assigned_to"))
+    months = _window_months(valid, span).withColumn(
+        "_end", F.coalesce(F.col("assigned_to"), F.lit(dt.date(9999, 12, 31)))
+    )
     a = months.alias("a")
     b = months.alias("b")
-    a_end = F.coalesce(F.col("a.assigned_to"), horizon)
-    b_end = F.coalesce(F.col("b.assigned_to"), horizon)
+    a_end = F.col("a._end")
+    b_end = F.col("b._end")
     overlap_start = F.greatest(F.col("a.assigned_from"), F.col("b.assigned_from"))
     cond = (
         (F.col("a.task_id") == F.col("b.task_id"))

@@ -29,11 +29,13 @@ def approx_top_medications(medication_request: DataFrame, k: int = 3) -> DataFra
     )
 
 
-def approx_avg_encounters_all(encounter: DataFrame, patient: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_avg_encounters_all(encounter: DataFrame, patient: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Encounter rows divided by an estimate of the distinct patient ids.
 
     Unrounded; NULL when the patient table is empty. ``rsd`` is the relative
-    standard deviation of the distinct estimate.
+    standard deviation of the distinct estimate. Spark keeps the HyperLogLog
+    registers as aggregation-buffer fields, so precision beyond 1% mostly
+    costs code generation time rather than accuracy that matters here.
     """
     encounters = encounter.agg(F.count(F.lit(1))).scalar()
     patients = patient.agg(

@@ -1,0 +1,43 @@
+"""Generated clinical tables break no table rule and do not depend on partitioning."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from caretide.model import CLINICAL_TABLES
+from caretide.operators import integrity
+from caretide.operators.synthetic import generate_clinical_tables
+
+AS_OF = dt.datetime(2026, 1, 1, 12, 0)
+
+
+def _tables(spark, seed=7):
+    return generate_clinical_tables(spark, 200, 20, 600, 900, 300, seed, AS_OF)
+
+
+def test_generated_tables_have_no_violations(spark):
+    t = _tables(spark)
+    assert integrity.check_not_null(t, CLINICAL_TABLES).count() == 0
+    assert integrity.check_length(t, CLINICAL_TABLES).count() == 0
+    assert integrity.check_unique(t, CLINICAL_TABLES).count() == 0
+    assert integrity.check_foreign_key(t, CLINICAL_TABLES).count() == 0
+    assert integrity.clinical_value_warnings(t, CLINICAL_TABLES).count() == 0
+
+
+def test_generated_values_stay_in_range(spark):
+    t = _tables(spark)
+    enc = t["encounter"].collect()
+    assert all(AS_OF - dt.timedelta(days=300) < r["encounter_date"] <= AS_OF for r in enc)
+    values = [int(r["value"]) for r in t["observation"].collect()]
+    assert min(values) >= 90 and max(values) <= 140
+    ages = [(AS_OF.date() - r["birth_date"]).days for r in t["patient"].collect()]
+    assert min(ages) >= 20 * 365 and max(ages) <= 80 * 365
+    assert t["patient"].schema["identifier"].metadata["comment"] == "Patient identifier"
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    a = _tables(spark)["encounter"]
+    b = _tables(spark)["encounter"].repartition(7)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    other = _tables(spark, seed=8)["encounter"]
+    assert {r["id"] for r in a.collect()} != {r["id"] for r in other.collect()}
