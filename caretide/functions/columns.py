@@ -91,3 +91,16 @@ def stamp_if_completed(status: ColumnOrName, occurrence_date: ColumnOrName,
     return F.when(col(status) == F.lit("Completed"), midnight_utc(occurrence_date)).otherwise(
         col(completed_at)
     )
+
+
+def digest_uuid(*parts: ColumnOrName) -> Column:
+    """A UUID-shaped key (lower-case hex, 8-4-4-4-12) from the MD5 digest of ``parts``.
+
+    Unlike ``uuid()`` it is the same every time for the same parts, for loads
+    whose keys must repeat across runs.
+    """
+    d = F.md5(F.concat_ws(":", *[col(p).cast("string") for p in parts]))
+    return F.concat_ws(
+        "-", F.substring(d, 1, 8), F.substring(d, 9, 4), F.substring(d, 13, 4),
+        F.substring(d, 17, 4), F.substring(d, 21, 12),
+    )

@@ -70,6 +70,11 @@ class TableSpec:
             fields.append(T.StructField(c.name, c.dtype, not c.required, meta))
         return T.StructType(fields)
 
+    @property
+    def loose_schema(self) -> T.StructType:
+        """The schema with every column nullable, for raw rows that may break the rules."""
+        return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in self.schema.fields])
+
     @property
     def column_names(self) -> list[str]:
         return [c.name for c in self.columns]

@@ -343,3 +343,22 @@ def busiest_key(df: DataFrame, key: str) -> str | None:
         .first()
     )
     return None if row is None else row[0]
+
+
+def duplicate_encounters(encounter: DataFrame) -> DataFrame:
+    """Encounter rows that share patient and (non-NULL) encounter time with another row.
+
+    One row per such encounter row: id, patient_id, encounter_date and
+    ``group_size``, the number of rows sharing that patient and time. The
+    groups are counted with partial aggregation and joined back by key, so a
+    large group is never gathered into one list.
+    """
+    keyed = encounter.where(F.col("encounter_date").isNotNull())
+    groups = (
+        keyed.groupBy("patient_id", "encounter_date")
+        .agg(F.count(F.lit(1)).alias("group_size"))
+        .where(F.col("group_size") > 1)
+    )
+    return keyed.join(groups, ["patient_id", "encounter_date"]).select(
+        "id", "patient_id", "encounter_date", "group_size"
+    )

@@ -324,3 +324,29 @@ def reference_rule_violations(tables: dict[str, DataFrame], spec: TableSpec) ->
         )
         for ref in spec.references
     ]
+
+
+def batch_violations(existing: DataFrame, batch: DataFrame, spec: TableSpec,
+                     parents: dict[str, DataFrame]) -> DataFrame:
+    """Rules a batch about to be appended to ``existing`` breaks: (rule, column_name, row_id).
+
+    Per-row rules and references are checked on the batch; unique keys are
+    checked over existing and batch rows together, but only batch rows are
+    reported. ``parents`` maps each referenced table name to its rows.
+    """
+    frames = [row_rule_violations(batch, spec).drop("table_name")]
+    both = existing.select(*spec.column_names).unionByName(batch.select(*spec.column_names))
+    for key in spec.unique_keys:
+        names = [f"_k{i}" for i in range(len(key))]
+        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        repeated = both.where(complete).groupBy(*[F.col(c).alias(n) for c, n in zip(key, names)]).count() \
+            .where(F.col("count") > 1).drop("count")
+        keyed = batch.select("*", *[F.col(c).alias(n) for c, n in zip(key, names)])
+        frames.append(keyed.join(repeated, names, "left_semi").select(
+            F.lit("unique").alias("rule"), F.lit(",".join(key)).alias("column_name"), id_text("id").alias("row_id")
+        ))
+    for ref in spec.references:
+        frames.append(missing_references(batch, ref.column, parents[ref.parent]).select(
+            F.lit("foreign_key").alias("rule"), F.lit(ref.column).alias("column_name"), id_text("id").alias("row_id")
+        ))
+    return union_all(frames)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretide.functions.columns import digest_uuid
 from caretide.sources.tables import shared_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -60,10 +61,15 @@ def observation_serial_order() -> list[Column]:
     return [F.asc_nulls_last(c) for c in cols]
 
 
-def assign_uuids(df: DataFrame, key: str = "id", name: str = "new_id") -> DataFrame:
-    """Give every row a fresh random version-4 UUID, as rows loaded without a key receive.
+def assign_uuids(df: DataFrame, key: str = "id", name: str = "new_id",
+                 from_columns: list[str] | None = None) -> DataFrame:
+    """Give every row a UUID key, as rows loaded without one receive.
 
-    Spark's ``uuid()`` is seeded per query and partition, so a retried task
-    regenerates the same values for its rows.
+    By default a fresh random version-4 UUID (Spark's ``uuid()``, seeded per
+    query and partition, so a retried task regenerates the same values). With
+    ``from_columns`` the key is a digest of those columns instead, the same
+    on every run.
     """
+    if from_columns:
+        return df.select(key, digest_uuid(*from_columns).alias(name))
     return df.select(key, F.expr("uuid()").alias(name))

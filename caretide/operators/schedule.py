@@ -566,3 +566,22 @@ def assign_schedule(task: DataFrame, person: DataFrame, seed: int = 0) -> DataFr
         .select("task_id", F.col("id").alias("person_id"), "assigned_from", "assigned_to")
         .orderBy("task_id", "assigned_from")
     )
+
+
+def overdue_occurrences(occurrence: DataFrame, assignment: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Occurrences due before ``as_of`` whose status is not exactly Completed, with who is responsible.
+
+    One row per (occurrence, responsible person), person NULL when nobody
+    applies, and ``days_overdue`` counted from the due date to ``as_of``.
+    The date filter is applied before the window join, so it reaches the scan.
+    """
+    day = lit_date(as_of)
+    late = occurrence.where(
+        (F.col("occurrence_date") < day) & (F.col("status").isNull() | (F.col("status") != "Completed"))
+    ).select(*OCCURRENCE_COLUMNS)
+    who = responsibilities(late, assignment).select("occurrence_id", "person_id")
+    return (
+        late.join(who.withColumnRenamed("occurrence_id", "id"), "id")
+        .select("id", "task_id", "occurrence_date", "status", "person_id",
+                F.datediff(day, F.col("occurrence_date")).alias("days_overdue"))
+    )

@@ -355,3 +355,17 @@ def approx_avg_encounters_all(spark: SparkSession, root: str) -> DataFrame:
     from caretide.operators.sketches import approx_avg_encounters_all as op
 
     return op(_t(spark, root, "encounter"), _t(spark, root, "patient"))
+
+
+DUPLICATE_ENCOUNTERS_SQL = """
+SELECT e.id, e.patient_id, e.encounter_date, g.n AS group_size
+FROM encounter e JOIN (SELECT patient_id, encounter_date, count(*) AS n FROM encounter
+                       WHERE encounter_date IS NOT NULL GROUP BY patient_id, encounter_date
+                       HAVING count(*) > 1) g
+  ON g.patient_id = e.patient_id AND g.encounter_date = e.encounter_date
+"""
+
+
+def duplicate_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Encounter rows sharing patient and time with another row, for review before loading."""
+    return clinical.duplicate_encounters(_t(spark, root, "encounter"))

@@ -159,26 +159,9 @@ VALIDATED_APPEND_CUTOFF = dt.datetime(2026, 7, 1)
 
 def batch_violations(existing: DataFrame, batch: DataFrame, patient: DataFrame,
                      practitioner: DataFrame) -> DataFrame:
-    """Rules broken by batch rows: (rule, column_name, row_id); existing rows are never reported."""
-    row_rules = integrity.row_rule_violations(batch, ENCOUNTER, ("not_null", "length"), ["status"]).where(
-        F.col("column_name").isin("id", "patient_id", "status")
-    )
-    ids = existing.select("id").unionByName(batch.select("id")).where(F.col("id").isNotNull())
-    repeated = ids.groupBy("id").count().where(F.col("count") > 1).select("id")
-    unique = batch.join(repeated, "id", "left_semi").select(
-        F.lit("unique").alias("rule"), F.lit("id").alias("column_name"), id_text("id").alias("row_id")
-    )
-    refs = [
-        integrity.missing_references(batch, "patient_id", patient).select(
-            F.lit("foreign_key").alias("rule"), F.lit("patient_id").alias("column_name"),
-            id_text("id").alias("row_id")),
-        integrity.missing_references(batch, "practitioner_id", practitioner).select(
-            F.lit("foreign_key").alias("rule"), F.lit("practitioner_id").alias("column_name"),
-            id_text("id").alias("row_id")),
-    ]
-    return (
-        row_rules.select("rule", "column_name", "row_id")
-        .unionByName(unique).unionByName(refs[0]).unionByName(refs[1])
+    """Encounter rules broken by batch rows: (rule, column_name, row_id); existing rows are never reported."""
+    return integrity.batch_violations(
+        existing, batch, ENCOUNTER, {"patient": patient, "practitioner": practitioner}
     )
 
 

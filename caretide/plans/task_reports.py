@@ -358,3 +358,25 @@ FROM m
 def first_new_id(occurrence: DataFrame):
     """The next free occurrence id, as a scalar column: largest stored id plus one, or 1."""
     return occurrence.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+
+
+OVERDUE_AS_OF = "2027-01-01"
+
+OVERDUE_OCCURRENCES_SQL = f"""
+WITH late AS (SELECT * FROM task_occurrence
+              WHERE occurrence_date < DATE '{OVERDUE_AS_OF}' AND (status IS NULL OR status <> 'Completed')),
+r AS (SELECT id AS occurrence_id, assigned_person_id AS person_id FROM late WHERE assigned_person_id IS NOT NULL
+      UNION
+      SELECT o.id, a.person_id FROM late o LEFT JOIN task_assignment a ON {_COVERS}
+      WHERE o.assigned_person_id IS NULL)
+SELECT l.id, l.task_id, l.occurrence_date, l.status, r.person_id,
+       CAST(DATE '{OVERDUE_AS_OF}' - l.occurrence_date AS INTEGER) AS days_overdue
+FROM late l JOIN r ON r.occurrence_id = l.id
+"""
+
+
+def overdue_occurrences(spark: SparkSession, root: str, as_of: str = OVERDUE_AS_OF) -> DataFrame:
+    """Occurrences due before a day and not completed, with who is responsible for each."""
+    return schedule.overdue_occurrences(
+        _t(spark, root, "task_occurrence"), _t(spark, root, "task_assignment"), as_of
+    )

@@ -30,6 +30,7 @@ CASES = [
     ("patient_timeline", R.PATIENT_TIMELINE_SQL),
     ("observation_encounter_mismatch", R.OBSERVATION_ENCOUNTER_MISMATCH_SQL),
     ("dedupe_observations", R.DEDUPE_OBSERVATIONS_SQL),
+    ("duplicate_encounters", R.DUPLICATE_ENCOUNTERS_SQL),
 ]
 
 

@@ -109,3 +109,31 @@ def test_domain_and_reference_rules_on_faulty_rows(spark):
     person = spark.createDataFrame([(1, "A", None), (2, "B", None)], "id long, full_name string, created_at timestamp")
     missing = integrity.missing_references(occ, "assigned_person_id", person).collect()
     assert [r["id"] for r in missing] == [3]
+
+
+def test_batch_rules_check_keys_against_existing_rows(spark):
+    from caretide.model import ENCOUNTER, PATIENT, PRACTITIONER
+
+    t = dt.datetime(2026, 1, 1)
+    patient = spark.createDataFrame([("p1", "M1", "A", None, None, None, None, True, t)], PATIENT.schema)
+    practitioner = spark.createDataFrame([("d1", "N1", "B", None, None, True, t)], PRACTITIONER.schema)
+    existing = spark.createDataFrame([("e1", "p1", "d1", "finished", t, None, t)], ENCOUNTER.schema)
+    batch = spark.createDataFrame(
+        [("e1", "p1", None, "planned", t, None, t), ("e2", "p9", "d7", None, t, None, t),
+         ("e3", "p1", "d1", "x" * 51 + "  ", t, None, t)],
+        ENCOUNTER.loose_schema,
+    )
+    got = sorted(map(tuple, integrity.batch_violations(
+        existing, batch, ENCOUNTER, {"patient": patient, "practitioner": practitioner}).collect()))
+    assert got == [("foreign_key", "patient_id", "e2"), ("foreign_key", "practitioner_id", "e2"),
+                   ("length", "status", "e3"), ("not_null", "status", "e2"), ("unique", "id", "e1")]
+
+
+def test_digest_uuids_repeat_across_runs(spark, sf001):
+    from caretide.operators import keys
+    from caretide.sources.tables import read_table
+
+    req = read_table(spark, sf001, "medication_request")
+    a = dict(map(tuple, keys.assign_uuids(req, from_columns=["id", "patient_id"]).collect()))
+    b = dict(map(tuple, keys.assign_uuids(req.repartition(5), from_columns=["id", "patient_id"]).collect()))
+    assert a == b and all(len(v) == 36 for v in a.values())

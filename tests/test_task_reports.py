@@ -32,6 +32,7 @@ CASES = [
     ("occurrences_due_between", R.OCCURRENCES_DUE_BETWEEN_SQL),
     ("latest_status_per_occurrence", R.LATEST_STATUS_PER_OCCURRENCE_SQL),
     ("person_schedule", R.PERSON_SCHEDULE_SQL),
+    ("overdue_occurrences", R.OVERDUE_OCCURRENCES_SQL),
 ]
 
 
