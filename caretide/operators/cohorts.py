@@ -78,16 +78,17 @@ def cohort_retention_rate(encounter: DataFrame, months: int = 6) -> DataFrame:
     )
 
 
-def approx_cohort_retention(encounter: DataFrame, months: int = 6, rsd: float = 0.01) -> DataFrame:
-    """Cohort retention with the distinct retained patients estimated by HyperLogLog++.
+def approx_cohort_retention(encounter: DataFrame, months: int = 6, lg_k: int = 14) -> DataFrame:
+    """Cohort retention with the distinct retained patients estimated by an HLL sketch.
 
-    The month set is exact; each count is an estimate with relative standard
-    deviation ``rsd``. The estimate merges fixed-size sketches, so the final
-    aggregate costs the same whatever the number of patients.
+    The month set is exact; each count comes from a DataSketches HLL sketch
+    with ``2**lg_k`` buckets (about 0.8% relative error at the default, and
+    exact for small counts). Sketches are fixed-size binary buffers merged in
+    the final aggregate, so it costs the same whatever the number of patients.
     """
     flagged = _with_retention(first_two_visits(encounter), months)
     by_month = flagged.groupBy("yearmonth").agg(
-        F.approx_count_distinct(F.when(F.col("retained"), F.col("patient_id")), rsd).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("retained"), F.col("patient_id")), lg_k)).alias("_est"),
         F.max(F.col("retained").cast("int")).alias("_any"),
     )
     return (

@@ -185,6 +185,16 @@ def update_status(occurrence: DataFrame, status: str | Column) -> DataFrame:
     return stamp_completion(occurrence.withColumn("status", s))
 
 
+def random_status(seed: int) -> Column:
+    """A status drawn uniformly from the three occurrence statuses, per occurrence id.
+
+    A seeded hash of the id rather than ``rand()``, so the draw is the same
+    on every retry and for any partitioning; for ``update_status``.
+    """
+    statuses = F.array(*[F.lit(s) for s in OCCURRENCE_STATUSES])
+    return F.element_at(statuses, seeded_pick(F.lit(len(OCCURRENCE_STATUSES)), seed, "status", "id"))
+
+
 def stamp_mismatches(occurrence: DataFrame) -> DataFrame:
     """Completed occurrences whose stamp is missing or not midnight UTC of their date."""
     expected = midnight_utc("occurrence_date")

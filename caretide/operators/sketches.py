@@ -1,9 +1,9 @@
 """Estimated variants of the clinical aggregates, for request and encounter
 tables too large to count exactly in one pass over a shuffle.
 
-* Distinct patient counts use HyperLogLog++ (``approx_count_distinct``): each
-  task keeps a fixed-size sketch, sketches merge in the final aggregate, and
-  no shuffle of patient ids is needed.
+* Distinct patient counts use DataSketches HLL sketches (``hll_sketch_agg``):
+  each task keeps one fixed-size binary sketch, sketches merge in the final
+  aggregate, and no shuffle of patient ids is needed.
 * Per-medication counts are heavy-hitter counts over a low-cardinality key.
   Map-side partial aggregation already keeps one counter per name per task,
   which is smaller than any sketch with a 1% error bound, so the counts come
@@ -29,17 +29,18 @@ def approx_top_medications(medication_request: DataFrame, k: int = 3) -> DataFra
     )
 
 
-def approx_avg_encounters_all(encounter: DataFrame, patient: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_avg_encounters_all(encounter: DataFrame, patient: DataFrame, lg_k: int = 14) -> DataFrame:
     """Encounter rows divided by an estimate of the distinct patient ids.
 
-    Unrounded; NULL when the patient table is empty. ``rsd`` is the relative
-    standard deviation of the distinct estimate. Spark keeps the HyperLogLog
-    registers as aggregation-buffer fields, so precision beyond 1% mostly
-    costs code generation time rather than accuracy that matters here.
+    Unrounded; NULL when the patient table is empty. The distinct estimate
+    comes from a DataSketches HLL sketch with ``2**lg_k`` buckets (about 0.8%
+    relative error at the default). Unlike ``approx_count_distinct``, whose
+    registers are separate aggregation-buffer fields, the sketch is one
+    binary buffer, so high precision does not inflate generated code.
     """
     encounters = encounter.agg(F.count(F.lit(1))).scalar()
     patients = patient.agg(
-        F.count(F.lit(1)).alias("_rows"), F.approx_count_distinct("id", rsd).alias("_est")
+        F.count(F.lit(1)).alias("_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("_est")
     )
     return patients.select(
         F.when(F.col("_rows") == 0, F.lit(None).cast("double"))

@@ -175,3 +175,18 @@ def test_apply_status_changes_order_and_stamps(spark):
     assert out[2]["status"] == "Not Started" and out[2]["completed_at"] is not None
     assert out[3]["status"] == "Not Started" and out[3]["completed_at"] is None
     assert len(out) == occ.count()
+
+
+def test_random_bulk_status_is_uniform_and_repeatable(spark, sf001):
+    from caretide.sources.tables import read_table
+
+    occ = read_table(spark, sf001, "task_occurrence")
+    a = schedule.update_status(occ, schedule.random_status(5))
+    b = schedule.update_status(occ.repartition(7), schedule.random_status(5))
+    key = lambda df: sorted((r["id"], r["status"]) for r in df.collect())
+    assert key(a) == key(b)
+    counts = {r[0]: r[1] for r in a.groupBy("status").count().collect()}
+    assert set(counts) == {"Not Started", "In Progress", "Completed"}
+    assert min(counts.values()) > 0.25 * occ.count()
+    done = a.where("status = 'Completed'").where(F.col("completed_at").isNull()).count()
+    assert done == 0
