@@ -72,35 +72,28 @@ CHANGE_SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def start_status_changes(spark: SparkSession, source_dir: str, occurrence: DataFrame, out_dir: str,
-                         available_now: bool = True, files_per_batch: int = 1,
-                         interval: str = "1 minute") -> list[StreamingQuery]:
-    """Apply status changes as they arrive, upserting changed occurrences by id.
+def start_status_changes(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
+                         files_per_batch: int = 1, interval: str = "1 minute") -> list[StreamingQuery]:
+    """Apply status changes as they arrive, upserting each changed occurrence's state by id.
 
     The per-occurrence change summary (last change by changed_at, ties by
     the larger change id; whether any change completed it) is a streaming
     aggregate held in the state store, so a late change still lands in the
-    right place and an older late change never overrides a newer one.
-    Each micro-batch upserts the changed occurrences, already stamped, into
-    ``out_dir/task_occurrence_updates``; invalid changes are appended to
-    ``out_dir/status_change_quarantine``.
+    right place and an older late change never overrides a newer one. Each
+    micro-batch upserts the summaries of the occurrences it changed into
+    ``out_dir/occurrence_changes``: work in proportion to the batch, never a
+    pass over the stored occurrences. :func:`status_changes_view` applies the
+    summaries to the stored occurrences, with completion stamps. Invalid
+    changes are appended to ``out_dir/status_change_quarantine``.
     """
     feed = _source(spark, source_dir, STATUS_CHANGE_SCHEMA, files_per_batch)
     summary = feed.where(is_valid_status("status")).groupBy("occurrence_id").agg(
         F.max(F.struct("changed_at", "change_id", "status")).alias("last_change"),
         F.max(F.col("status") == "Completed").alias("any_completed"),
     )
-    updates_dir = f"{out_dir}/task_occurrence_updates"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = occurrence.join(
-            batch.select(F.col("occurrence_id").alias("id")), "id", "left_semi"
-        )
-        write_batch(schedule.apply_change_summary(changed, batch), updates_dir, batch_id)
-
     merge = _start(
-        summary.writeStream.outputMode("update").foreachBatch(upsert), "status_changes", out_dir,
-        available_now, interval,
+        summary.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/occurrence_changes")),
+        "status_changes", out_dir, available_now, interval,
     )
     quarantine = _start(
         schedule.invalid_changes(feed).writeStream.format("parquet").outputMode("append")
@@ -111,10 +104,13 @@ def start_status_changes(spark: SparkSession, source_dir: str, occurrence: DataF
 
 
 def status_changes_view(spark: SparkSession, occurrence: DataFrame, out_dir: str) -> DataFrame:
-    """The occurrence table with every upsert so far applied."""
-    updates = read_latest(spark, f"{out_dir}/task_occurrence_updates", TASK_OCCURRENCE.schema, ["id"])
-    base = occurrence.select(*TASK_OCCURRENCE.column_names).join(updates.select("id"), "id", "left_anti")
-    return base.unionByName(updates.select(*TASK_OCCURRENCE.column_names))
+    """The stored occurrences with every change applied so far.
+
+    Summaries of occurrences that are not stored match nothing, which makes
+    them invalid changes as the merge rule requires.
+    """
+    changes = read_latest(spark, f"{out_dir}/occurrence_changes", CHANGE_SUMMARY_SCHEMA, ["occurrence_id"])
+    return schedule.apply_change_summary(occurrence, changes)
 
 
 # ---------------------------------------------------------------------------

@@ -43,12 +43,12 @@ def test_status_changes_late_and_restart(spark, scratch):
     newer = [_change(4, 1, "Not Started", 25, 26), _change(5, 99, "Completed", 25, 26)]
     _arrive(spark, first, STATUS_CHANGE_SCHEMA, source)
     _arrive(spark, late, STATUS_CHANGE_SCHEMA, source)
-    _run(jobs.start_status_changes(spark, source, occ, out))
+    _run(jobs.start_status_changes(spark, source, out))
     mid = {r["id"]: r for r in jobs.status_changes_view(spark, occ, out).collect()}
     assert mid[1]["status"] == "Completed" and mid[2]["status"] == "In Progress"
 
     _arrive(spark, newer, STATUS_CHANGE_SCHEMA, source)
-    _run(jobs.start_status_changes(spark, source, occ, out))  # restart from the checkpoint
+    _run(jobs.start_status_changes(spark, source, out))  # restart from the checkpoint
     got = sorted(map(tuple, jobs.status_changes_view(spark, occ, out).collect()))
     feed = spark.createDataFrame(first + late + newer, STATUS_CHANGE_SCHEMA)
     want = sorted(map(tuple, schedule.apply_status_changes(occ, feed).collect()))
