@@ -362,3 +362,19 @@ def duplicate_encounters(encounter: DataFrame) -> DataFrame:
     return keyed.join(groups, ["patient_id", "encounter_date"]).select(
         "id", "patient_id", "encounter_date", "group_size"
     )
+
+
+def late_entries(encounter: DataFrame, days: int = 30) -> DataFrame:
+    """Per encounter month: dated encounters, those entered more than ``days`` days after they
+    happened, and the longest entry lag in whole days.
+
+    Encounters lacking a date or an entry time are left out. Tells how late
+    encounter feeds run, which is what a stream of encounters must tolerate.
+    """
+    lag = F.timestamp_diff("SECOND", F.col("encounter_date"), F.col("created_at"))
+    dated = encounter.where(F.col("encounter_date").isNotNull() & F.col("created_at").isNotNull())
+    return dated.groupBy(F.date_format("encounter_date", "yyyy-MM").alias("yearmonth")).agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.count_if(lag > days * 86400).alias("late_entries"),
+        F.floor(F.max(lag) / 86400).cast("bigint").alias("max_lag_days"),
+    )

@@ -39,7 +39,7 @@ def first_two_visits(encounter: DataFrame) -> DataFrame:
     )
 
 
-def _with_retention(visits: DataFrame, months: int) -> DataFrame:
+def with_retention(visits: DataFrame, months: int) -> DataFrame:
     retained = F.col("second").isNotNull() & (F.col("second") <= plus_months("first", months))
     return visits.select(
         "patient_id", yearmonth("first").alias("yearmonth"), retained.alias("retained")
@@ -52,7 +52,7 @@ def cohort_retention(encounter: DataFrame, months: int = 6) -> DataFrame:
     A visit at exactly the first time does not count; the upper bound is
     inclusive and keeps the time of day. Months with nobody retained are absent.
     """
-    flagged = _with_retention(first_two_visits(encounter), months)
+    flagged = with_retention(first_two_visits(encounter), months)
     return (
         flagged.where("retained")
         .groupBy("yearmonth")
@@ -63,7 +63,7 @@ def cohort_retention(encounter: DataFrame, months: int = 6) -> DataFrame:
 
 def cohort_retention_rate(encounter: DataFrame, months: int = 6) -> DataFrame:
     """Per cohort month: cohort size, patients retained and the retained share."""
-    flagged = _with_retention(first_two_visits(encounter), months)
+    flagged = with_retention(first_two_visits(encounter), months)
     return (
         flagged.groupBy("yearmonth")
         .agg(
@@ -86,7 +86,7 @@ def approx_cohort_retention(encounter: DataFrame, months: int = 6, lg_k: int = 1
     exact for small counts). Sketches are fixed-size binary buffers merged in
     the final aggregate, so it costs the same whatever the number of patients.
     """
-    flagged = _with_retention(first_two_visits(encounter), months)
+    flagged = with_retention(first_two_visits(encounter), months)
     by_month = flagged.groupBy("yearmonth").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("retained"), F.col("patient_id")), lg_k)).alias("_est"),
         F.max(F.col("retained").cast("int")).alias("_any"),

@@ -350,3 +350,57 @@ def batch_violations(existing: DataFrame, batch: DataFrame, spec: TableSpec,
             F.lit("foreign_key").alias("rule"), F.lit(ref.column).alias("column_name"), id_text("id").alias("row_id")
         ))
     return union_all(frames)
+
+
+def cascade_delete(tables: dict[str, DataFrame], table: str, ids: DataFrame) -> dict[str, DataFrame]:
+    """New versions of ``table`` and every table it cascades to, without the deleted rows.
+
+    Does not check refusing references; run :func:`delete_blockers` first.
+    """
+    return remaining_rows(tables, cascade_plan(tables, table, ids))
+
+
+# ---------------------------------------------------------------------------
+# Per-row decisions for encounter loads
+
+ENCOUNTER_REASONS = ("id_repeated", "patient_missing", "practitioner_missing", "status_length", "status_null")
+
+
+def encounter_reasons(encounter: DataFrame, patient: DataFrame, practitioner: DataFrame,
+                      all_ids: DataFrame | None = None) -> DataFrame:
+    """Each encounter row with ``reasons``, the sorted names of the encounter rules it breaks.
+
+    ``all_ids`` is the id column of every encounter row the id rule looks at
+    (by default ``encounter`` itself). Reference and id rules are decided
+    on distinct values first and joined back as flags, so every input row
+    gives exactly one output row.
+    """
+    all_ids = all_ids if all_ids is not None else encounter.select("id")
+    missing_patients = (
+        encounter.select(F.col("patient_id").alias("_p")).distinct()
+        .join(patient.select(F.col("id").alias("_p")).distinct(), "_p", "left_anti")
+        .withColumn("_patient_missing", F.lit(True))
+    )
+    missing_practitioners = (
+        encounter.where(F.col("practitioner_id").isNotNull())
+        .select(F.col("practitioner_id").alias("_d")).distinct()
+        .join(practitioner.select(F.col("id").alias("_d")).distinct(), "_d", "left_anti")
+        .withColumn("_practitioner_missing", F.lit(True))
+    )
+    repeated = (
+        all_ids.groupBy(F.col("id").alias("_i")).count().where(F.col("count") > 1)
+        .select("_i", F.lit(True).alias("_id_repeated"))
+    )
+    flagged = (
+        encounter.join(missing_patients, encounter["patient_id"].eqNullSafe(missing_patients["_p"]), "left")
+        .join(missing_practitioners, encounter["practitioner_id"] == missing_practitioners["_d"], "left")
+        .join(repeated, encounter["id"] == repeated["_i"], "left")
+    )
+    reasons = F.array_sort(F.array_compact(F.array(
+        F.when(F.col("_id_repeated"), F.lit("id_repeated")),
+        F.when(F.col("_patient_missing"), F.lit("patient_missing")),
+        F.when(F.col("_practitioner_missing"), F.lit("practitioner_missing")),
+        F.when(trimmed_length("status") > 50, F.lit("status_length")),
+        F.when(F.col("status").isNull(), F.lit("status_null")),
+    )))
+    return flagged.select(*[encounter[c] for c in encounter.columns], reasons.alias("reasons"))

@@ -239,7 +239,7 @@ def cohort_retention_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Cohort retention with HyperLogLog estimates of the retained patients."""
+    """Cohort retention with HLL sketch estimates of the retained patients."""
     return cohorts.approx_cohort_retention(_t(spark, root, "encounter"))
 
 
@@ -344,14 +344,14 @@ def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_medications(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Top-k medications from count-min-sketch estimates."""
+    """The k most requested medications with per-name count estimates (exact partial-aggregate counts)."""
     from caretide.operators.sketches import approx_top_medications as op
 
     return op(_t(spark, root, "medication_request"), k)
 
 
 def approx_avg_encounters_all(spark: SparkSession, root: str) -> DataFrame:
-    """Encounters per patient with a HyperLogLog estimate of the distinct patients."""
+    """Encounters per patient with an HLL sketch estimate of the distinct patients."""
     from caretide.operators.sketches import approx_avg_encounters_all as op
 
     return op(_t(spark, root, "encounter"), _t(spark, root, "patient"))
@@ -369,3 +369,19 @@ FROM encounter e JOIN (SELECT patient_id, encounter_date, count(*) AS n FROM enc
 def duplicate_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Encounter rows sharing patient and time with another row, for review before loading."""
     return clinical.duplicate_encounters(_t(spark, root, "encounter"))
+
+
+LATE_ENTRY_DAYS = 30
+
+LATE_ENTRIES_SQL = f"""
+SELECT strftime(encounter_date, '%Y-%m') AS yearmonth, count(*) AS encounters,
+       count(*) FILTER (WHERE epoch(created_at) - epoch(encounter_date) > {LATE_ENTRY_DAYS} * 86400) AS late_entries,
+       CAST(floor(max(epoch(created_at) - epoch(encounter_date)) / 86400) AS BIGINT) AS max_lag_days
+FROM encounter WHERE encounter_date IS NOT NULL AND created_at IS NOT NULL
+GROUP BY 1
+"""
+
+
+def late_entries(spark: SparkSession, root: str, days: int = LATE_ENTRY_DAYS) -> DataFrame:
+    """Per encounter month, how many encounters were entered more than 30 days late."""
+    return clinical.late_entries(_t(spark, root, "encounter"), days)

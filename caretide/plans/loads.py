@@ -14,18 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretide.functions.columns import id_text, trimmed_length
 from caretide.model import (
     CLINICAL_TABLES,
     ENCOUNTER,
     MODEL_TABLES,
     SPECS,
     TASK_ASSIGNMENT,
-    TASK_OCCURRENCE,
     TASK_TABLES,
 )
 from caretide.operators import integrity
-from caretide.sources.tables import read_append_table, read_tables, write_snapshot, work_dir
+from caretide.sources.tables import append_batch, read_append_table, read_tables, work_dir, write_snapshot
 
 
 def clinical_load_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -95,49 +93,6 @@ def load_task_tables(spark: SparkSession, root: str, out_dir: str | None = None)
 # ---------------------------------------------------------------------------
 # Encounter loads with per-row decisions
 
-ENCOUNTER_REASONS = ("id_repeated", "patient_missing", "practitioner_missing", "status_length", "status_null")
-
-
-def encounter_reasons(encounter: DataFrame, patient: DataFrame, practitioner: DataFrame,
-                      all_ids: DataFrame | None = None) -> DataFrame:
-    """Each encounter row with ``reasons``, the sorted names of the encounter rules it breaks.
-
-    ``all_ids`` is the id column of every encounter row the id rule looks at
-    (by default ``encounter`` itself). Reference and id rules are decided
-    on distinct values first and joined back as flags, so every input row
-    gives exactly one output row.
-    """
-    all_ids = all_ids if all_ids is not None else encounter.select("id")
-    missing_patients = (
-        encounter.select(F.col("patient_id").alias("_p")).distinct()
-        .join(patient.select(F.col("id").alias("_p")).distinct(), "_p", "left_anti")
-        .withColumn("_patient_missing", F.lit(True))
-    )
-    missing_practitioners = (
-        encounter.where(F.col("practitioner_id").isNotNull())
-        .select(F.col("practitioner_id").alias("_d")).distinct()
-        .join(practitioner.select(F.col("id").alias("_d")).distinct(), "_d", "left_anti")
-        .withColumn("_practitioner_missing", F.lit(True))
-    )
-    repeated = (
-        all_ids.groupBy(F.col("id").alias("_i")).count().where(F.col("count") > 1)
-        .select("_i", F.lit(True).alias("_id_repeated"))
-    )
-    flagged = (
-        encounter.join(missing_patients, encounter["patient_id"].eqNullSafe(missing_patients["_p"]), "left")
-        .join(missing_practitioners, encounter["practitioner_id"] == missing_practitioners["_d"], "left")
-        .join(repeated, encounter["id"] == repeated["_i"], "left")
-    )
-    reasons = F.array_sort(F.array_compact(F.array(
-        F.when(F.col("_id_repeated"), F.lit("id_repeated")),
-        F.when(F.col("_patient_missing"), F.lit("patient_missing")),
-        F.when(F.col("_practitioner_missing"), F.lit("practitioner_missing")),
-        F.when(trimmed_length("status") > 50, F.lit("status_length")),
-        F.when(F.col("status").isNull(), F.lit("status_null")),
-    )))
-    return flagged.select(*[encounter[c] for c in encounter.columns], reasons.alias("reasons"))
-
-
 def quarantine_load_encounters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Accept encounter rows that pass the encounter rules and quarantine the rest with reasons.
 
@@ -146,7 +101,7 @@ def quarantine_load_encounters(spark: SparkSession, root: str, out_dir: str | No
     """
     out_dir = out_dir or work_dir(spark, "quarantine_load_encounters")
     t = read_tables(spark, root, ["encounter", "patient", "practitioner"])
-    decided = write_snapshot(encounter_reasons(t["encounter"], t["patient"], t["practitioner"]),
+    decided = write_snapshot(integrity.encounter_reasons(t["encounter"], t["patient"], t["practitioner"]),
                              f"{out_dir}/_decisions")
     accepted = F.size("reasons") == 0
     decided.where(accepted).drop("reasons").write.mode("errorifexists").parquet(f"{out_dir}/encounter")
@@ -165,6 +120,22 @@ def batch_violations(existing: DataFrame, batch: DataFrame, patient: DataFrame,
     )
 
 
+def append_if_valid(spark: SparkSession, table_dir: str, batch: DataFrame, spec, parents: dict[str, DataFrame],
+                    violations_dir: str, batch_number: int) -> DataFrame:
+    """Append ``batch`` to the append table at ``table_dir`` only if it breaks no rule of ``spec``.
+
+    Keys are checked against the committed rows too; references against
+    ``parents``. The violations are written to ``violations_dir`` and
+    returned; the batch is written as ``batch=<batch_number>`` only when
+    there are none, so either all of it is appended or none.
+    """
+    existing = read_append_table(spark, table_dir, spec.loose_schema)
+    violations = write_snapshot(integrity.batch_violations(existing, batch, spec, parents), violations_dir)
+    if violations.isEmpty():
+        append_batch(batch.select(*spec.column_names), table_dir, batch_number)
+    return violations
+
+
 def validated_append(spark: SparkSession, root: str, cutoff: dt.datetime = VALIDATED_APPEND_CUTOFF,
                      out_dir: str | None = None) -> DataFrame:
     """Append encounters entered from ``cutoff`` on to the earlier ones, only if all pass.
@@ -179,13 +150,11 @@ def validated_append(spark: SparkSession, root: str, cutoff: dt.datetime = VALID
     existing = t["encounter"].where(before)
     batch = t["encounter"].where(~before | F.col("created_at").isNull())
     table_dir = f"{out_dir}/encounter"
-    existing.write.mode("errorifexists").parquet(f"{table_dir}/batch=0")
-    violations = write_snapshot(
-        batch_violations(existing, batch, t["patient"], t["practitioner"]), f"{out_dir}/violations"
+    append_batch(existing, table_dir, 0)
+    return append_if_valid(
+        spark, table_dir, batch, ENCOUNTER, {"patient": t["patient"], "practitioner": t["practitioner"]},
+        f"{out_dir}/violations", 1,
     )
-    if violations.isEmpty():
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch=1")
-    return violations
 
 
 def read_encounters(spark: SparkSession, table_dir: str) -> DataFrame:

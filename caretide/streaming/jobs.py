@@ -33,9 +33,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from caretide.functions.columns import is_valid_status, neg_epoch_micros
 from caretide.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, STATUS_CHANGE_SCHEMA, TASK, TASK_OCCURRENCE
-from caretide.operators import schedule
-from caretide.operators.cohorts import _with_retention
-from caretide.plans.loads import encounter_reasons
+from caretide.operators import integrity, schedule
+from caretide.operators.cohorts import with_retention
 from caretide.streaming.upserts import read_batches, read_latest, write_batch
 
 
@@ -195,7 +194,7 @@ def start_encounter_quarantine(spark: SparkSession, source_dir: str, patient: Da
     received_dir = f"{out_dir}/received"
 
     def receive(batch: DataFrame, batch_id: int) -> None:
-        decided = encounter_reasons(batch, patient, practitioner, batch.limit(0).select("id"))
+        decided = integrity.encounter_reasons(batch, patient, practitioner, batch.limit(0).select("id"))
         write_batch(decided, received_dir, batch_id)
 
     rows = _start(enc.writeStream.foreachBatch(receive), "encounter_received", out_dir, available_now, interval)
@@ -312,7 +311,7 @@ def start_cohort_retention(spark: SparkSession, source_dir: str, out_dir: str, a
 def cohort_retention_view(spark: SparkSession, out_dir: str, months: int = 6) -> DataFrame:
     visits = read_latest(spark, f"{out_dir}/first_two_visits", VISITS_SCHEMA, ["patient_id"])
     return (
-        _with_retention(visits, months)
+        with_retention(visits, months)
         .where("retained")
         .groupBy("yearmonth")
         .agg(F.count(F.lit(1)).alias("retained_patients"))

@@ -31,6 +31,7 @@ CASES = [
     ("observation_encounter_mismatch", R.OBSERVATION_ENCOUNTER_MISMATCH_SQL),
     ("dedupe_observations", R.DEDUPE_OBSERVATIONS_SQL),
     ("duplicate_encounters", R.DUPLICATE_ENCOUNTERS_SQL),
+    ("late_entries", R.LATE_ENTRIES_SQL),
 ]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -126,3 +125,23 @@ def test_create_model_tables_is_safe_to_rerun(spark, scratch):
     spark.sql("INSERT INTO caretide_test.task (id, title, start_date) VALUES (1, 'x', DATE'2026-01-01')")
     row = spark.table("caretide_test.task").first()
     assert row["recurrence"] == "none" and row["created_at"] is not None
+
+
+def test_clean_batch_is_appended_whole(spark, sf001, scratch):
+    from caretide.model import ENCOUNTER
+
+    t = {n: read_table(spark, sf001, n) for n in ("encounter", "patient", "practitioner")}
+    good = t["encounter"].join(t["patient"].select(F.col("id").alias("patient_id")), "patient_id", "left_semi") \
+        .where("practitioner_id IS NULL AND status IS NOT NULL AND length(status) <= 50").dropDuplicates(["id"])
+    table = f"{scratch}/enc"
+    half = good.where("created_at < '2026-01-01'")
+    append_batch(half, table, 0)
+    rest = good.where("NOT (created_at < '2026-01-01')")
+    v = loads.append_if_valid(spark, table, rest, ENCOUNTER, {"patient": t["patient"], "practitioner": t["practitioner"]},
+                              f"{scratch}/v1", 1)
+    assert v.isEmpty()
+    assert read_append_table(spark, table, ENCOUNTER.schema).count() == good.count()
+    again = loads.append_if_valid(spark, table, rest.limit(3), ENCOUNTER,
+                                  {"patient": t["patient"], "practitioner": t["practitioner"]}, f"{scratch}/v2", 2)
+    assert again.where("rule = 'unique'").count() == 3
+    assert read_append_table(spark, table, ENCOUNTER.schema).count() == good.count()
