@@ -278,10 +278,14 @@ def _two_earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         known.update(pd.Timestamp(t) for t in times.nsmallest(2))
         known = set(sorted(known)[:2])
     earliest = sorted(known)[:2]
-    first = earliest[0] if earliest else None
-    second = earliest[1] if len(earliest) > 1 else None
-    state.update((first, second))
-    yield pd.DataFrame({"patient_id": [key[0]], "first": [first], "second": [second]})
+    first = earliest[0] if earliest else pd.NaT
+    second = earliest[1] if len(earliest) > 1 else pd.NaT
+    state.update((None if pd.isna(first) else first, None if pd.isna(second) else second))
+    yield pd.DataFrame({
+        "patient_id": [key[0]],
+        "first": pd.Series([first], dtype="datetime64[us]"),
+        "second": pd.Series([second], dtype="datetime64[us]"),
+    })
 
 
 def start_cohort_retention(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,

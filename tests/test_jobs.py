@@ -145,3 +145,46 @@ def test_clean_batch_is_appended_whole(spark, sf001, scratch):
                                   {"patient": t["patient"], "practitioner": t["practitioner"]}, f"{scratch}/v2", 2)
     assert again.where("rule = 'unique'").count() == 3
     assert read_append_table(spark, table, ENCOUNTER.schema).count() == good.count()
+
+
+def _people_tables(spark):
+    from caretide.model import PERSON, TASK_ASSIGNMENT, TASK_OCCURRENCE
+
+    d = __import__("datetime").date
+    person = spark.createDataFrame([(1, "Ann", None), (2, "Bo", None), (3, "Cy", None)], PERSON.schema)
+    asg = spark.createDataFrame(
+        [(1, 10, 2, d(2026, 1, 1), None), (2, 11, 2, d(2026, 2, 1), None), (3, 10, 1, d(2026, 1, 1), None)],
+        TASK_ASSIGNMENT.schema,
+    )
+    occ = spark.createDataFrame([(1, 10, d(2026, 1, 5), "Not Started", 3, None)], TASK_OCCURRENCE.schema)
+    return {"person": person, "task_assignment": asg, "task_occurrence": occ}
+
+
+def test_person_delete_cascades_to_assignments(spark, scratch):
+    tables = _people_tables(spark)
+    ids = spark.createDataFrame([(2,)], "id long")
+    removed = sorted(map(tuple, task_jobs.delete_persons(tables, ids, f"{scratch}/ok").collect()))
+    assert removed == [("person", "2"), ("task_assignment", "1"), ("task_assignment", "2")]
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/ok/person").collect()) == [1, 3]
+    assert [r["id"] for r in spark.read.parquet(f"{scratch}/ok/task_assignment").collect()] == [3]
+
+
+def test_person_delete_is_refused_when_an_occurrence_names_one(spark, scratch):
+    tables = _people_tables(spark)
+    ids = spark.createDataFrame([(2,), (3,)], "id long")
+    assert task_jobs.delete_persons(tables, ids, f"{scratch}/no").count() == 0
+    blockers = spark.read.parquet(f"{scratch}/no/blockers").collect()
+    assert [(r["table_name"], r["column_name"], r["row_id"]) for r in blockers] == [
+        ("task_occurrence", "assigned_person_id", "1")]
+    assert not os.path.exists(f"{scratch}/no/person")
+
+
+def test_task_delete_removes_orphan_children(spark, scratch):
+    from caretide.model import TASK
+
+    tables = _people_tables(spark)
+    d = __import__("datetime").date
+    tables["task"] = spark.createDataFrame([(10, "t", None, d(2026, 1, 1), "daily", 5, None, None)], TASK.schema)
+    ids = spark.createDataFrame([(11,)], "id long")  # no task row has id 11
+    removed = sorted(map(tuple, task_jobs.delete_tasks(tables, ids, f"{scratch}/t").collect()))
+    assert removed == [("task_assignment", "2")]
