@@ -17,7 +17,7 @@ collects data or reads the clock. Design notes that matter at scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretide.functions.columns import neg_epoch_micros
@@ -378,3 +378,36 @@ def late_entries(encounter: DataFrame, days: int = 30) -> DataFrame:
         F.count_if(lag > days * 86400).alias("late_entries"),
         F.floor(F.max(lag) / 86400).cast("bigint").alias("max_lag_days"),
     )
+
+
+# Shapes of observation values, tested in this order on the stored text.
+VALUE_KINDS = [
+    ("numeric", r"^[0-9]+(\.[0-9]+)?$"),
+    ("ratio", r"^[0-9]+/[0-9]+$"),
+    ("censored", r"^[<>]=?[0-9]+(\.[0-9]+)?$"),
+]
+
+
+def value_kind(value: str | Column) -> Column:
+    """How an observation value reads: numeric, ratio (such as 120/80), censored (such as <40),
+    padded (one of those with edge spaces), empty (blank), or other."""
+    v = F.col(value) if isinstance(value, str) else value
+    expr = F.when(v.isNull(), F.lit("missing"))
+    for kind, pattern in VALUE_KINDS:
+        expr = expr.when(v.rlike(pattern), F.lit(kind))
+    trimmed = F.trim(v)
+    padded = trimmed.rlike(VALUE_KINDS[0][1]) | trimmed.rlike(VALUE_KINDS[1][1]) | trimmed.rlike(VALUE_KINDS[2][1])
+    return expr.when(trimmed == "", F.lit("empty")).when(padded, F.lit("padded")).otherwise(F.lit("other"))
+
+
+def observation_value_issues(observation: DataFrame) -> DataFrame:
+    """Per exact (type, unit, value kind): observation rows, with copies counted once.
+
+    Shows how much of each observation type can be read as a number before
+    any analysis relies on it.
+    """
+    return (
+        dedupe_observations(observation)
+        .groupBy("type", "unit", value_kind("value").alias("value_kind"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretide.operators import clinical, cohorts
+from caretide.operators import clinical, cohorts, sketches
 from caretide.sources.tables import read_table
 
 
@@ -345,16 +345,12 @@ def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_medications(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k most requested medications with per-name count estimates (exact partial-aggregate counts)."""
-    from caretide.operators.sketches import approx_top_medications as op
-
-    return op(_t(spark, root, "medication_request"), k)
+    return sketches.approx_top_medications(_t(spark, root, "medication_request"), k)
 
 
 def approx_avg_encounters_all(spark: SparkSession, root: str) -> DataFrame:
     """Encounters per patient with an HLL sketch estimate of the distinct patients."""
-    from caretide.operators.sketches import approx_avg_encounters_all as op
-
-    return op(_t(spark, root, "encounter"), _t(spark, root, "patient"))
+    return sketches.approx_avg_encounters_all(_t(spark, root, "encounter"), _t(spark, root, "patient"))
 
 
 DUPLICATE_ENCOUNTERS_SQL = """
@@ -385,3 +381,25 @@ GROUP BY 1
 def late_entries(spark: SparkSession, root: str, days: int = LATE_ENTRY_DAYS) -> DataFrame:
     """Per encounter month, how many encounters were entered more than 30 days late."""
     return clinical.late_entries(_t(spark, root, "encounter"), days)
+
+
+OBSERVATION_VALUE_ISSUES_SQL = """
+SELECT type, unit,
+       CASE WHEN value IS NULL THEN 'missing'
+            WHEN regexp_full_match(value, '[0-9]+(\\.[0-9]+)?') THEN 'numeric'
+            WHEN regexp_full_match(value, '[0-9]+/[0-9]+') THEN 'ratio'
+            WHEN regexp_full_match(value, '[<>]=?[0-9]+(\\.[0-9]+)?') THEN 'censored'
+            WHEN trim(value) = '' THEN 'empty'
+            WHEN regexp_full_match(trim(value), '[0-9]+(\\.[0-9]+)?')
+              OR regexp_full_match(trim(value), '[0-9]+/[0-9]+')
+              OR regexp_full_match(trim(value), '[<>]=?[0-9]+(\\.[0-9]+)?') THEN 'padded'
+            ELSE 'other' END AS value_kind,
+       count(*) AS rows
+FROM (SELECT DISTINCT * FROM observation) o
+GROUP BY ALL
+"""
+
+
+def observation_value_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Observation rows per type, unit and value kind (numeric, ratio, censored, padded, empty, other)."""
+    return clinical.observation_value_issues(_t(spark, root, "observation"))

@@ -32,6 +32,7 @@ CASES = [
     ("dedupe_observations", R.DEDUPE_OBSERVATIONS_SQL),
     ("duplicate_encounters", R.DUPLICATE_ENCOUNTERS_SQL),
     ("late_entries", R.LATE_ENTRIES_SQL),
+    ("observation_value_issues", R.OBSERVATION_VALUE_ISSUES_SQL),
 ]
 
 
