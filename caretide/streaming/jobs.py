@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,20 +272,26 @@ VISITS_SCHEMA = T.StructType([
 
 
 def _two_earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a patient's new encounter times into their two earliest distinct times."""
-    known = {pd.Timestamp(v) for v in (state.get if state.exists else ()) if v is not None and not pd.isna(v)}
-    for pdf in batches:
-        times = pd.to_datetime(pdf["encounter_date"]).dropna().drop_duplicates()
-        known.update(pd.Timestamp(t) for t in times.nsmallest(2))
-        known = set(sorted(known)[:2])
-    earliest = sorted(known)[:2]
-    first = earliest[0] if earliest else pd.NaT
-    second = earliest[1] if len(earliest) > 1 else pd.NaT
-    state.update((None if pd.isna(first) else first, None if pd.isna(second) else second))
+    """Merge a patient's new encounter times into their two earliest distinct times.
+
+    Emits the patient's row only when those two times change, so patients
+    whose late rows fall after their second visit cost no output.
+    """
+    prior = tuple(state.get) if state.exists else (None, None)
+    parts = [np.array([v for v in prior if v is not None], dtype="datetime64[us]")]
+    parts += [pdf["encounter_date"].to_numpy(dtype="datetime64[us]") for pdf in batches]
+    times = np.unique(np.concatenate(parts))
+    times = times[~np.isnat(times)][:2]
+    first = pd.Timestamp(times[0]) if len(times) else None
+    second = pd.Timestamp(times[1]) if len(times) > 1 else None
+    if (first, second) == prior:
+        return
+    state.update((first, second))
+    nat = np.datetime64("NaT", "us")
     yield pd.DataFrame({
         "patient_id": [key[0]],
-        "first": pd.Series([first], dtype="datetime64[us]"),
-        "second": pd.Series([second], dtype="datetime64[us]"),
+        "first": np.array([times[0] if len(times) else nat], dtype="datetime64[us]"),
+        "second": np.array([times[1] if len(times) > 1 else nat], dtype="datetime64[us]"),
     })
 
 
