@@ -13,6 +13,8 @@ with an encounter.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caretide.operators import clinical, cohorts
@@ -50,16 +52,25 @@ def answers(tables: dict[str, DataFrame], patient_id: str | None = None) -> dict
     ]))
 
 
-def clinical_questions_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def clinical_questions_report(spark: SparkSession, root: str, out_dir: str | None = None,
+                              parallel: int = 4) -> DataFrame:
     """Write each of the ten answers as a Parquet table under ``out_dir``.
 
+    The answers are independent, so up to ``parallel`` of them are written at
+    once as concurrent Spark jobs; each is small beside the cluster, and one
+    at a time would leave most task slots idle.
+
     Returns one row per question: question (its table name), path and rows.
     """
     out_dir = out_dir or work_dir(spark, "clinical_questions_report")
     tables = read_tables(spark, root, ["patient", "practitioner", "encounter", "observation", "medication_request"])
-    rows = []
-    for name, df in answers(tables).items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         path = f"{out_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(write, answers(tables).items()))
     return spark.createDataFrame(rows, "question string, path string, rows bigint")
