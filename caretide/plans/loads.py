@@ -24,7 +24,9 @@ from caretide.model import (
 )
 from caretide.operators import integrity
 from caretide.plans import integrity_reports as sql
-from caretide.sources.tables import append_batch, read_append_table, read_tables, work_dir, write_snapshot
+from caretide.sources.tables import (
+    append_batch, read_append_table, read_tables, work_dir, write_snapshot, write_tables,
+)
 
 
 def clinical_load_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -68,9 +70,10 @@ def load_all_or_nothing(tables: dict[str, DataFrame], violations: DataFrame, out
     """
     written = write_snapshot(violations, f"{out_dir}/violations")
     if written.isEmpty():
-        for name, df in tables.items():
-            df.select([F.col(f.name).alias(f.name, metadata=f.metadata) for f in SPECS[name].schema.fields]) \
-                .write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        write_tables({
+            name: df.select([F.col(f.name).alias(f.name, metadata=f.metadata) for f in SPECS[name].schema.fields])
+            for name, df in tables.items()
+        }, out_dir)
     return written
 
 

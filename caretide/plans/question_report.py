@@ -13,12 +13,10 @@ with an encounter.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 
 from caretide.operators import clinical, cohorts
-from caretide.sources.tables import read_tables, work_dir
+from caretide.sources.tables import read_tables, work_dir, write_tables
 
 QUESTION_TABLES = [
     "q01_active_patients",
@@ -64,13 +62,6 @@ def clinical_questions_report(spark: SparkSession, root: str, out_dir: str | Non
     """
     out_dir = out_dir or work_dir(spark, "clinical_questions_report")
     tables = read_tables(spark, root, ["patient", "practitioner", "encounter", "observation", "medication_request"])
-
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
-        name, df = item
-        path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return name, path, spark.read.parquet(path).count()
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(write, answers(tables).items()))
+    paths = write_tables(answers(tables), out_dir, parallel)
+    rows = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, "question string, path string, rows bigint")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,23 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_tables(frames: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> dict[str, str]:
+    """Write each DataFrame to ``out_dir/<name>``, up to ``parallel`` at a time.
+
+    The writes are independent Spark jobs submitted from a few threads, so
+    small tables do not leave the cluster's task slots idle while one of them
+    finishes. Returns the path of each table.
+    """
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(write, frames.items()))
+
+
 def append_batch(df: DataFrame, table_dir: str, batch: int) -> None:
     """Write ``df`` as batch ``batch`` of an append table.
 
