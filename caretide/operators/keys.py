@@ -26,13 +26,22 @@ def consecutive_ids(df: DataFrame, order: list[Column], start: Column | int = 1,
 
     ``order`` is a list of sort expressions (e.g. ``F.asc_nulls_last("ts")``).
     Rows equal in every sort expression are numbered in an arbitrary but
-    fixed order. The range-partitioned, sorted data is checkpointed to the
-    shared checkpoint folder first, so the partition counts and the final
-    numbering read the same rows even if executors are lost in between.
+    fixed order: a per-row tag ends the range key, so a run of equal rows,
+    however long, is split over range partitions like any other rows. The
+    range-partitioned, sorted data is checkpointed to the shared checkpoint
+    folder first, so the partition counts and the final numbering read the
+    same rows even if executors are lost in between.
     """
     spark = df.sparkSession
     shared_dir(spark)  # makes sure a checkpoint folder is set
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    keyed = [*order, F.col("_tie")]
+    ordered = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(*keyed)
+        .sortWithinPartitions(*keyed)
+        .drop("_tie")
+        .checkpoint()
+    )
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright("_mid", _POSITION_BITS).alias("_pid"),

@@ -56,6 +56,23 @@ def test_serial_ids_do_not_depend_on_partitioning(spark, sf001):
         map(tuple, b.select(*key).collect()), key=str)
 
 
+def test_serial_ids_with_a_hot_order_value(spark):
+    from pyspark.sql import functions as F
+
+    from caretide.operators import keys
+
+    # 40% of the rows share one order value; the rest are spread over 50.
+    df = spark.range(0, 5000, numPartitions=7).select(
+        "id", F.when(F.col("id") % 5 < 2, F.lit(25)).otherwise(F.col("id") % 50).alias("k")
+    )
+    rows = keys.assign_serial_ids(df, [F.asc("k")]).select("serial", "k", "id").collect()
+    assert sorted(r["serial"] for r in rows) == list(range(1, 5001))
+    by_serial = sorted(rows, key=lambda r: r["serial"])
+    assert [r["k"] for r in by_serial] == sorted(r["k"] for r in rows)
+    hot = [r["serial"] for r in rows if r["k"] == 25]
+    assert max(hot) - min(hot) + 1 == len(hot)
+
+
 def test_uuids_are_fresh_v4(spark, sf001):
     out = R.assign_uuids(spark, sf001).collect()
     ids = [r["new_id"] for r in out]
