@@ -36,7 +36,7 @@ from caretide.functions.columns import is_valid_status, neg_epoch_micros
 from caretide.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, STATUS_CHANGE_SCHEMA, TASK, TASK_OCCURRENCE
 from caretide.operators import integrity, schedule
 from caretide.operators.cohorts import with_retention
-from caretide.streaming.upserts import read_batches, read_latest, write_batch
+from caretide.streaming.upserts import compact, read_batches, read_latest, write_batch
 
 
 def _source(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -207,14 +207,16 @@ def start_encounter_quarantine(spark: SparkSession, source_dir: str, patient: Da
     return [rows, counts]
 
 
+ID_COUNT_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("count", T.LongType())])
+
+
 def encounter_quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per received encounter row: id, accepted and the sorted reasons."""
     schema = T.StructType(list(ENCOUNTER.schema.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
     received = read_batches(spark, f"{out_dir}/received", schema)
-    counts = read_latest(
-        spark, f"{out_dir}/id_counts",
-        T.StructType([T.StructField("id", T.StringType()), T.StructField("count", T.LongType())]), ["id"],
-    ).where(F.col("count") > 1).select(F.col("id").alias("_rep"))
+    counts = read_latest(spark, f"{out_dir}/id_counts", ID_COUNT_SCHEMA, ["id"]).where(
+        F.col("count") > 1
+    ).select(F.col("id").alias("_rep"))
     joined = received.join(counts, received["id"] == counts["_rep"], "left")
     reasons = F.array_sort(F.array_compact(F.concat(
         F.col("reasons"), F.array(F.when(F.col("_rep").isNotNull(), F.lit("id_repeated")))
@@ -406,3 +408,32 @@ def materialized_since(spark: SparkSession, occurrence_dir: str) -> DataFrame:
     with_batch = T.StructType(list(TASK_OCCURRENCE.schema.fields) + [T.StructField("batch", T.LongType())])
     rows = spark.read.schema(with_batch).parquet(occurrence_dir)
     return rows.where(F.col("batch") > 0).select(*TASK_OCCURRENCE.column_names)
+
+
+# ---------------------------------------------------------------------------
+# Compaction of the keyed result tables
+
+# The keyed upsert tables the jobs above write under their ``out_dir``: folder, schema and key.
+UPSERT_TABLES = {
+    "occurrence_changes": (CHANGE_SUMMARY_SCHEMA, ["occurrence_id"]),
+    "latest_encounter": (LATEST_ENCOUNTER_SCHEMA, ["patient_id"]),
+    "id_counts": (ID_COUNT_SCHEMA, ["id"]),
+    "first_encounter": (FIRST_SCHEMA, ["patient_id"]),
+    "first_two_visits": (VISITS_SCHEMA, ["patient_id"]),
+    "medication_counts": (MEDICATION_COUNT_SCHEMA, ["medication_name"]),
+}
+
+
+def compact_results(spark: SparkSession, out_dir: str) -> dict[str, int]:
+    """Compact every keyed result table under ``out_dir``; returns the batch each now covers.
+
+    Meant to run now and then beside the streams (it is safe while they
+    write), so that reading a view merges one snapshot and the recent batches
+    instead of every micro-batch since the start.
+    """
+    done = {}
+    for name, (schema, key) in UPSERT_TABLES.items():
+        upto = compact(spark, f"{out_dir.rstrip('/')}/{name}", schema, key)
+        if upto is not None:
+            done[name] = upto
+    return done

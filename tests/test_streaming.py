@@ -124,3 +124,31 @@ def test_upsert_table_keeps_latest_row_per_key(spark, scratch):
     write_batch(spark.createDataFrame([("a", 3)], schema), f"{scratch}/t", 1)  # a replayed batch replaces itself
     got = dict(map(tuple, read_latest(spark, f"{scratch}/t", spark.createDataFrame([], schema).schema, ["k"]).collect()))
     assert got == {"a": 3, "b": 1}
+
+
+def test_compacted_upsert_table_reads_the_same(spark, scratch):
+    from caretide.streaming.upserts import compact, compacted_dir, write_batch
+
+    schema = spark.createDataFrame([], "k string, v long").schema
+    table = f"{scratch}/t"
+    plain = f"{scratch}/plain"
+    batches = [[("a", 1), ("b", 1), ("c", 1)], [("a", 2)], [("b", 3), ("d", 3)], [("a", 4)], [("c", 5)]]
+
+    def write(i):
+        for t in (table, plain):
+            write_batch(spark.createDataFrame(batches[i], schema), t, i)
+
+    def latest(t):
+        return dict(map(tuple, read_latest(spark, t, schema, ["k"]).collect()))
+
+    assert compact(spark, table, schema, ["k"]) is None
+    for i in range(4):
+        write(i)
+    assert compact(spark, table, schema, ["k"]) == 2
+    assert compact(spark, table, schema, ["k"]) is None
+    assert latest(table) == latest(plain) == {"a": 4, "b": 3, "c": 1, "d": 3}
+    write(4)
+    assert compact(spark, table, schema, ["k"]) == 3
+    assert latest(table) == latest(plain) == {"a": 4, "b": 3, "c": 5, "d": 3}
+    snapshot = spark.read.parquet(f"{compacted_dir(table)}/upto=3")
+    assert dict(map(tuple, snapshot.collect())) == {"a": 4, "b": 3, "c": 1, "d": 3}
