@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretide.llm import contamination, importance, language_model, line_runs, mixing, near_texts, url_rules
+from caretide.llm import (
+    contamination, importance, language_model, line_runs, mixing, near_texts, passages, samples, toxicity, url_rules,
+)
 from caretide.llm.columns import remainder, word_count
 from caretide.sources.tables import table_path
 
@@ -25,6 +27,9 @@ HOST_RULES = tuple(r.name for r in URL_RULES if "/" in r.name)
 #: At most so many labelled texts stand for trusted text.
 TRUSTED_TEXTS = 20_000
 
+#: At most so many labelled texts of each class train a classifier.
+SAMPLE_PER_CLASS = 2_000
+
 
 def _read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
@@ -88,3 +93,30 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> passages.PassageModel:
+    """A quality classifier from the labelled documents outside the held-out fifth."""
+    learned = remainder(F.col("doc_id"), 5) != 0
+    return passages.train_passage_model(
+        samples.labelled_texts(docs, labels, "quality", learned, SAMPLE_PER_CLASS))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document as the labels of others mark it."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
+    model = quality_model(docs, _read(spark, sf_dir, "labels"))
+    return passages.score_quality(docs, model, keep_text=False).select(
+        "doc_id", F.coalesce(remainder(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document as the labels of others mark it; a fourth of the labels is held out."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
+    learned = remainder(F.col("doc_id"), 4) != 2
+    model = toxicity.train_toxicity_model(samples.labelled_texts(
+        docs, _read(spark, sf_dir, "labels"), "toxic", learned, SAMPLE_PER_CLASS))
+    return toxicity.score_toxicity(docs, model, keep_text=False).select(
+        "doc_id", F.coalesce(~learned, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
