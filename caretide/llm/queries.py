@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretide.llm import (
-    contamination, importance, language_model, line_runs, mixing, near_texts, passages, samples, toxicity, url_rules,
+    contamination, importance, language_model, line_runs, mixing, near_texts, passages, samples, surrogates, toxicity,
+    url_rules,
 )
 from caretide.llm.columns import remainder, word_count
 from caretide.sources.tables import table_path
@@ -120,3 +121,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, keep_text=False).select(
         "doc_id", F.coalesce(~learned, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def private_data_replaced(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by made-up values of the same kind.
+
+    The key comes from the setting ``caretide.surrogate.key``; without it, from a fixed text,
+    which is fine for trials only.
+    """
+    key = spark.conf.get("caretide.surrogate.key", "trial key")
+    docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key).select("doc_id", "n_replaced", "text")
