@@ -17,7 +17,7 @@ make up a fixed share of the corpus, which bounds their number at any size.
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from caretide.llm import words as w
 from caretide.sources.tables import work_dir, write_snapshot
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 MIN_PAIR_SHARE = 2e-6
 DISCOUNT = 0.75
 
@@ -121,7 +121,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
                 known = part.column("learned").to_numpy(zero_copy_only=False)
                 found = pack_block(part.column("text"), known)
                 arrays = {
-                    "block": pa.array([uuid.uuid4().hex]),
+                    "block": pa.array([secrets.randbits(63)], pa.int64()),
                     "keys": pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), part.column("key")),
                     "ends": pa.array([int(known.sum())]),
                 }
@@ -133,14 +133,14 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
                 yield pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
     blocks = write_snapshot(rows.mapInArrow(pack, (
-        f"block string, keys array<{key_type}>, ends long, words array<long>, trained array<long>, "
+        f"block long, keys array<{key_type}>, ends long, words array<long>, trained array<long>, "
         "before array<long>, after array<long>, pairs array<long>, n_words binary, tokens binary")),
         work_dir(spark, "language_model"))
 
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")))
+    listed = blocks.select("block", "trained", F.posexplode("words").alias("pos", "word"))
     counts = write_snapshot(
-        listed.where("col.trained > 0").groupBy(F.col("col.words").alias("word")).agg(
-            F.sum("col.trained").alias("count")), work_dir(spark, "language_model"))
+        listed.select("word", F.get("trained", F.col("pos")).alias("trained")).where("trained > 0")
+        .groupBy("word").agg(F.sum("trained").alias("count")), work_dir(spark, "language_model"))
     ends = blocks.agg(F.sum("ends")).first()[0] or 0
     n_words, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     total, distinct = (n_words or 0) + ends, distinct + (ends > 0)
@@ -158,10 +158,12 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
         *(common[c].to_numpy(np.float64) for c in ("pairs", "count_before")),
         (common["count_after"].to_numpy(np.float64) - DISCOUNT) / max(total, 1)))
 
+    # Only words as common as the rarest arc can be part of one; the others stay without their hash.
     answers = (
-        listed.select("block", "pos", F.col("col.words").alias("word")).join(counts, "word")
-        .groupBy("block").agg(F.collect_list(F.struct("pos", "count")).alias("known"))
-        .select("block", F.col("known.pos").alias("pos"), F.col("known.count").alias("count"))
+        listed.select("block", "pos", "word").join(counts, "word")
+        .groupBy("block").agg(
+            F.collect_list("pos").alias("pos"), F.collect_list("count").alias("count"),
+            F.collect_list(F.when(F.col("count") >= MIN_PAIR_SHARE * total, F.struct("pos", "word"))).alias("common"))
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +171,13 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 n, tokens = (np.frombuffer(row.column(c)[0].as_buffer(), np.int32) for c in ("n_words", "tokens"))
-                words = row.column("words").flatten().to_numpy().view(np.uint64)
+                words = np.zeros(int(tokens.max(initial=-1)) + 1, np.uint64)
                 count = np.zeros(len(words) + 1, np.int64)  # the last place is the end of a text
                 count[-1] = ends
                 if row.column("pos")[0].is_valid:
                     count[row.column("pos").flatten().to_numpy()] = row.column("count").flatten().to_numpy()
+                    at, common = row.column("common").flatten().flatten()
+                    words[at.to_numpy()] = common.to_numpy().view(np.uint64)
                 unseen = DISCOUNT * distinct / total if total else 1.0
                 root = np.log10(np.where(count > 0, (count - DISCOUNT) / max(total, 1), unseen))
                 base = np.log10((count + 1) / (total + distinct + 1))
@@ -190,7 +194,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
                     pa.array(sums[0]), pa.array(sums[1]),
                 ], [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.select("block", "keys", "words", "n_words", "tokens").join(
+    return blocks.select("block", "keys", "n_words", "tokens").join(
         answers, "block", "left",
     ).mapInArrow(score, (
         f"`{key}` {key_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
