@@ -39,6 +39,16 @@ def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return w.mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their first bytes together, then the second ones and so on, compressed."""
+    return pa.compress(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view(np.int32).reshape(-1)
+
+
 def pack_block(texts: pa.Array, learned: np.ndarray) -> dict[str, np.ndarray]:
     """The words of some texts as numbers into the block's word list, with training counts.
 
@@ -129,7 +139,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
                     values = pa.array(found[name].view(np.int64))
                     arrays[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 for name in ("n_words", "tokens"):
-                    arrays[name] = pa.array([found[name].astype(np.int32).tobytes()], pa.binary())
+                    arrays[name] = pa.array([_packed(found[name])], pa.binary())
                 yield pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
     blocks = write_snapshot(rows.mapInArrow(pack, (
@@ -170,7 +180,8 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                n, tokens = (np.frombuffer(row.column(c)[0].as_buffer(), np.int32) for c in ("n_words", "tokens"))
+                n = _unpacked(row.column("n_words")[0].as_buffer(), len(row.column("keys")[0]))
+                tokens = _unpacked(row.column("tokens")[0].as_buffer(), int(n.sum()))
                 words = np.zeros(int(tokens.max(initial=-1)) + 1, np.uint64)
                 count = np.zeros(len(words) + 1, np.int64)  # the last place is the end of a text
                 count[-1] = ends
