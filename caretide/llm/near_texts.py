@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretide.llm import words as w
@@ -63,15 +63,28 @@ def _levels(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return tops, differing + 2
 
 
-def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Size, identity and part signatures of each text's n-gram set."""
+def set_identities(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Size and identity of each text's n-gram set."""
     sizes = np.zeros(len(texts), np.int64)
     identity = np.zeros(len(texts), np.uint64)
+    for first, hashes, bounds in _distinct_sets(texts, n):
+        size = np.diff(bounds)
+        sizes[first:first + len(size)] = size
+        identity[first:first + len(size)] = _sums(hashes, np.repeat(np.arange(len(size)), size), len(size))
+    return sizes, identity.view(np.int64)
+
+
+def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a part's signature and the identity of a set that has it.
+
+    Each signature comes once; further sets with it are tied to its first set by a signature
+    of their own. One that all texts share thus stays a few rows per batch.
+    """
+    identity = np.zeros(len(texts), np.uint64)
     found_rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first, hashes, bounds in _distinct_sets(texts, n):
         size = np.diff(bounds)
         rows = np.repeat(np.arange(len(size)), size)
-        sizes[first:first + len(size)] = size
         identity[first:first + len(size)] = _sums(hashes, rows, len(size))
         if not len(hashes):
             continue
@@ -96,10 +109,16 @@ def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, n
                 pair = row[thin[gap:]] == row[thin[:-gap]]
                 found_rows.append(row[thin[gap:]][pair] + first)
                 found.append(w.mix(signature[thin[gap:]][pair] + w.mix(signature[thin[:-gap]][pair])))
-    at, all_found = np.concatenate(found_rows), np.concatenate(found)
-    order = np.argsort(at, kind="stable")
-    offsets = np.searchsorted(at[order], np.arange(len(texts) + 1)).astype(np.int32)
-    return sizes, identity, pa.ListArray.from_arrays(pa.array(offsets), pa.array(all_found[order].view(np.int64)))
+    signature, of = np.concatenate(found), identity[np.concatenate(found_rows)]
+    order = np.lexsort((of, signature))
+    signature, of = signature[order], of[order]
+    new = np.r_[True, (signature[1:] != signature[:-1]) | (of[1:] != of[:-1])][:len(of)]
+    signature, of = signature[new], of[new]
+    first = np.flatnonzero(np.r_[True, signature[1:] != signature[:-1]][:len(of)])
+    size = np.diff(np.r_[first, len(of)])
+    shared = np.repeat(size > 1, size)
+    tie = w.mix(signature[shared] + w.mix(np.repeat(of[first], size)[shared]))
+    return np.r_[signature[first], tie].view(np.int64), np.r_[of[first], of[shared]].view(np.int64)
 
 
 def block_links(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -162,20 +181,24 @@ def link_near_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, identity, signatures = set_signatures(batch.column("_text"), n, percent)
+            sizes, identity = set_identities(batch.column("_text"), n)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_row"), pa.array(sizes), pa.array(identity)], ["_row", "n_shingles", "text_class"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), pa.array(sizes), pa.array(identity.view(np.int64)), signatures],
-                ["_row", "n_shingles", "text_class", "signatures"])
+                [pa.array(a) for a in set_signatures(batch.column("_text"), n, percent)], ["signature", "text_class"])
 
+    # Reading the texts twice is cheaper than keeping the signatures of all of them.
     found = write_snapshot(
         docs.select(F.struct(*rest).alias("_row"), F.col(text).alias("_text")).mapInArrow(
-            describe, f"_row {rest_type.simpleString()}, n_shingles long, text_class long, signatures array<long>"),
+            describe, f"_row {rest_type.simpleString()}, n_shingles long, text_class long"),
         work_dir(spark, "near_texts"))
-    signed = found.select(F.explode("signatures").alias("signature"), "text_class")
-    meeting = signed.groupBy("signature").agg(F.min("text_class").alias("hub"), F.max("text_class").alias("last"))
-    groups = connected(
-        signed.join(meeting.where("hub < last").drop("last"), "signature").where("text_class != hub"),
-        "text_class", "hub")
+    in_turn = Window.partitionBy("signature").orderBy("text_class")
+    meeting = docs.select(F.col(text).alias("_text")).mapInArrow(sign, "signature long, text_class long").select(
+        "text_class", F.lag("text_class").over(in_turn).alias("before"))
+    groups = connected(meeting.where("before is not null"), "text_class", "before")
     links = _links_in_groups(docs, found, groups, text, key, n, percent)
     linked = connected(links)
 
