@@ -30,7 +30,8 @@ from caretide.sources.tables import work_dir, write_snapshot
 BLOCK_SETS = 256
 BLOCK_TOKENS = 1 << 20
 BROADCAST_ROWS = 1_000_000
-_LEVEL_GROWTH = 1.35
+_LEVEL_GROWTH = 1.5
+_SURE_PARTS = 100
 
 
 def _distinct_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -101,8 +102,9 @@ def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, n
             salt = (level_of[row] * (1 << 40) + part).astype(np.uint64)
             signature = w.mix(content ^ w.mix(salt))
             # Parts of one member or none say little. Two equal ones say enough, and of two
-            # equal parts at least, either one is fuller or both are such.
-            thin = np.flatnonzero(filled < 2)
+            # equal parts at least, either one is fuller or both are such. With a hundred parts
+            # a pair without a fuller equal part is less likely than two equal 64-bit hashes.
+            thin = np.flatnonzero((filled < 2) & (count[row] <= _SURE_PARTS))
             found_rows.append(row[filled >= 2] + first)
             found.append(signature[filled >= 2])
             for gap in range(1, int(np.bincount(row[thin]).max(initial=0))):
