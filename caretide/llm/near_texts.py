@@ -64,15 +64,32 @@ def _levels(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return tops, differing + 2
 
 
-def set_identities(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size and identity of each text's n-gram set."""
+def set_identities(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Size and identity of each text's n-gram set, and a sketch of it.
+
+    The sketch has a byte for the smallest hash in each of 64 ranges, 0 where there is none.
+    """
     sizes = np.zeros(len(texts), np.int64)
+    sketch = np.zeros((len(texts), 64), np.uint8)
     identity = np.zeros(len(texts), np.uint64)
     for first, hashes, bounds in _distinct_sets(texts, n):
         size = np.diff(bounds)
         sizes[first:first + len(size)] = size
-        identity[first:first + len(size)] = _sums(hashes, np.repeat(np.arange(len(size)), size), len(size))
-    return sizes, identity.view(np.int64)
+        rows = np.repeat(np.arange(len(size)), size)
+        identity[first:first + len(size)] = _sums(hashes, rows, len(size))
+        place = rows * 64 + (hashes >> np.uint64(58)).astype(np.int64)
+        smallest = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][:len(place)])
+        sketch.reshape(-1)[first * 64 + place[smallest]] = hashes[smallest] % np.uint64(255) + np.uint64(1)
+    return sizes, identity.view(np.int64), sketch
+
+
+def far_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sketches (rows of 64 bytes) agree far less than those of sets that share ``percent``.
+
+    Sets that do share it fail with a chance of about one in ten million at most.
+    """
+    filled = ((a > 0) | (b > 0)).sum(1)
+    return (filled >= 24) & (((a == b) & (a > 0)).sum(1) * 100 < filled * (percent - 50))
 
 
 def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,9 +200,10 @@ def link_near_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, identity = set_identities(batch.column("_text"), n)
+            sizes, identity, sketch = set_identities(batch.column("_text"), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), pa.array(sizes), pa.array(identity)], ["_row", "n_shingles", "text_class"])
+                [batch.column("_row"), pa.array(sizes), pa.array(identity), pa.array([x.tobytes() for x in sketch], pa.binary())],
+                ["_row", "n_shingles", "text_class", "sketch"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,12 +213,24 @@ def link_near_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     # Reading the texts twice is cheaper than keeping the signatures of all of them.
     found = write_snapshot(
         docs.select(F.struct(*rest).alias("_row"), F.col(text).alias("_text")).mapInArrow(
-            describe, f"_row {rest_type.simpleString()}, n_shingles long, text_class long"),
+            describe, f"_row {rest_type.simpleString()}, n_shingles long, text_class long, sketch binary"),
         work_dir(spark, "near_texts"))
     in_turn = Window.partitionBy("signature").orderBy("text_class")
     meeting = docs.select(F.col(text).alias("_text")).mapInArrow(sign, "signature long, text_class long").select(
         "text_class", F.lag("text_class").over(in_turn).alias("before"))
-    groups = connected(meeting.where("before is not null"), "text_class", "before")
+    # Texts that only quote the same passage can share a part too; their sketches give them away.
+    met = meeting.where("text_class != before").distinct()
+    for name in ("text_class", "before"):
+        sketches = found.groupBy(F.col("text_class").alias(name)).agg(F.first("sketch").alias(f"{name}_sketch"))
+        met = met.join(sketches, name)
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 64)
+                    for c in ("text_class_sketch", "before_sketch"))
+            yield batch.select(["text_class", "before"]).filter(pa.array(~far_apart(a, b, percent)))
+
+    groups = connected(met.mapInArrow(close, "text_class long, before long"), "text_class", "before")
     links = _links_in_groups(docs, found, groups, text, key, n, percent)
     linked = connected(links)
 
