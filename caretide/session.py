@@ -7,8 +7,6 @@
   run time and small shuffles do not leave thousands of tiny tasks.
 * The RocksDB state store for streams: streaming state (seen observation
   rows, per-patient first visits) grows with the data and is kept off-heap.
-* Shuffle partitions sized from the input: about 128 MiB of input per
-  partition, capped so shuffle bookkeeping stays bounded at 100 TB.
 """
 
 from __future__ import annotations
@@ -27,26 +25,10 @@ RECOMMENDED = {
 }
 
 
-def shuffle_partitions(input_bytes: int, per_partition_bytes: int = 128 * 1024 * 1024,
-                       minimum: int = 8, maximum: int = 32768) -> int:
-    """A starting shuffle partition count for ``input_bytes`` of input; adaptive execution
-    coalesces from there.
-
-    The count is capped at ``maximum``: the driver tracks one block per map
-    task and reduce partition, so at 100 TB an uncapped count (about 800,000)
-    would cost far more in shuffle bookkeeping than it saves. Shuffled data
-    is column-pruned and partially aggregated, so it is much smaller than the
-    input, and skewed partitions are split at run time anyway.
-    """
-    return min(maximum, max(minimum, -(-input_bytes // per_partition_bytes)))
-
-
-def builder(app_name: str = "caretide", input_bytes: int | None = None) -> SparkSession.Builder:
+def builder(app_name: str = "caretide") -> SparkSession.Builder:
     """A session builder with the recommended settings; the master and resources come from
     the cluster's own configuration."""
     b = SparkSession.builder.appName(app_name)
     for key, value in RECOMMENDED.items():
         b = b.config(key, value)
-    if input_bytes is not None:
-        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions(input_bytes)))
     return b

@@ -63,6 +63,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
+        if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+            spark.sparkContext.setCheckpointDir(f"{configured.rstrip('/')}/checkpoints")
         return configured.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
@@ -108,6 +110,12 @@ def write_tables(frames: dict[str, DataFrame], out_dir: str, parallel: int = 4)
         return dict(pool.map(write, frames.items()))
 
 
+def raise_unless_missing(error: AnalysisException) -> None:
+    """Let only a path that does not exist pass for an empty table."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def append_batch(df: DataFrame, table_dir: str, batch: int) -> None:
     """Write ``df`` as batch ``batch`` of an append table.
 
@@ -123,14 +131,7 @@ def read_append_table(spark: SparkSession, table_dir: str, schema: T.StructType)
     try:
         with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
         df = spark.read.schema(with_batch).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name) for f in schema.fields])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from caretide.sources.tables import raise_unless_missing
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch's changed rows; a replay of the batch replaces them."""
@@ -39,7 +41,8 @@ def _latest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType)
     """The newest compacted snapshot and the batch it covers, or (None, None)."""
     try:
         snaps = spark.read.schema(_with(schema, "upto")).parquet(compacted_dir(table_dir))
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return None, None
     upto = snaps.agg(F.max("upto")).first()[0]
     if upto is None:
@@ -51,7 +54,8 @@ def _rows(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFram
     """Rows with their batch: the newest snapshot (as its batch) and the batches after it."""
     try:
         rows = spark.read.schema(_with(schema, "batch")).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         rows = None
     snap, upto = _latest_snapshot(spark, table_dir, schema)
     if snap is None:
@@ -107,6 +111,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     try:
         rows = spark.read.schema(with_batch).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return spark.createDataFrame([], schema)
     return rows.select(*[f.name for f in schema.fields])

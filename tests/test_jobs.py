@@ -6,10 +6,11 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from caretide.model import TASK_OCCURRENCE
 from caretide.plans import loads, question_report, task_jobs
-from caretide.sources.tables import append_batch, read_append_table, read_table
+from caretide.sources.tables import append_batch, raise_unless_missing, read_append_table, read_table
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -188,3 +189,11 @@ def test_task_delete_removes_orphan_children(spark, scratch):
     ids = spark.createDataFrame([(11,)], "id long")  # no task row has id 11
     removed = sorted(map(tuple, task_jobs.delete_tasks(tables, ids, f"{scratch}/t").collect()))
     assert removed == [("task_assignment", "2")]
+
+
+def test_only_a_missing_path_passes_for_an_empty_table(spark, scratch):
+    assert read_append_table(spark, f"{scratch}/nothing", TASK_OCCURRENCE.schema).count() == 0
+    with pytest.raises(AnalysisException) as other:
+        spark.sql("SELECT no_such_column")
+    with pytest.raises(AnalysisException):
+        raise_unless_missing(other.value)

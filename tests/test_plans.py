@@ -49,13 +49,3 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_latest_ties_limit_before_the_shuffle(spark, sf0001):
     plan = _plan(clinical_reports.latest_encounters_with_ties(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
-
-
-def test_shuffle_partitions_from_input_size():
-    from caretide.session import shuffle_partitions
-
-    mib = 1024 * 1024
-    assert shuffle_partitions(0) == 8
-    assert shuffle_partitions(10 * 128 * mib) == 10
-    assert shuffle_partitions(10 * 128 * mib + 1) == 11
-    assert shuffle_partitions(100 * 1024**4) == 32768
