@@ -270,11 +270,3 @@ CLINICAL_TABLES = (PATIENT, PRACTITIONER, ENCOUNTER, OBSERVATION, MEDICATION_REQ
 TASK_TABLES = (PERSON, TASK, TASK_ASSIGNMENT, TASK_OCCURRENCE)
 MODEL_TABLES = CLINICAL_TABLES + TASK_TABLES
 SPECS = {t.name: t for t in MODEL_TABLES}
-
-
-def spec(name: str) -> TableSpec:
-    return SPECS[name]
-
-
-def all_references() -> list[tuple[TableSpec, Reference]]:
-    return [(t, r) for t in MODEL_TABLES for r in t.references]

@@ -48,12 +48,13 @@ def patient_observations(observation: DataFrame, patient_id: str) -> DataFrame:
     """One patient's observations ordered by ``value`` descending *as text*.
 
     Values are never read as numbers ('99' sorts above '140'); Spark compares
-    strings by their UTF-8 bytes, which is code-point order.
+    strings by their UTF-8 bytes, which is code-point order. Equal values are
+    ordered by id and time, which also spreads a frequent value over tasks.
     """
     return (
         observation.where(F.col("patient_id") == F.lit(patient_id))
         .select(*OBSERVATION_COLUMNS)
-        .orderBy(F.desc_nulls_first("value"))
+        .orderBy(F.desc_nulls_first("value"), "id", "recorded_at")
     )
 
 
@@ -224,9 +225,9 @@ def dedupe_observations(observation: DataFrame) -> DataFrame:
 def observation_encounter_mismatch(observation: DataFrame, encounter: DataFrame) -> DataFrame:
     """Observations whose encounter exists but belongs to another patient.
 
-    Observations are first reduced to distinct (id, patient, encounter)
-    triples; the join key is the encounter id, which is unique in a valid
-    encounter table, and duplicate encounter ids are collapsed first.
+    Both sides lose their copies before the join, so the pairs are distinct
+    without another aggregate and the rows of a busy encounter can be split
+    over several tasks.
     """
     obs = (
         observation.where(F.col("encounter_id").isNotNull())
@@ -240,7 +241,6 @@ def observation_encounter_mismatch(observation: DataFrame, encounter: DataFrame)
         obs.join(enc, "encounter_id")
         .where(F.col("patient_id") != F.col("encounter_patient_id"))
         .select("id", "patient_id", "encounter_id", "encounter_patient_id")
-        .distinct()
     )
 
 

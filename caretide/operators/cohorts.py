@@ -78,24 +78,14 @@ def cohort_retention_rate(encounter: DataFrame, months: int = 6) -> DataFrame:
     )
 
 
-def approx_cohort_retention(encounter: DataFrame, months: int = 6, lg_k: int = 14) -> DataFrame:
-    """Cohort retention with the distinct retained patients estimated by an HLL sketch.
+def approx_cohort_retention(encounter: DataFrame, months: int = 6) -> DataFrame:
+    """Cohort retention as an estimate column.
 
-    The month set is exact; each count comes from a DataSketches HLL sketch
-    with ``2**lg_k`` buckets (about 0.8% relative error at the default, and
-    exact for small counts). Sketches are fixed-size binary buffers merged in
-    the final aggregate, so it costs the same whatever the number of patients.
+    Retention needs one row per patient first, and counting those rows exactly
+    is cheaper than any sketch, so the estimates are the exact counts.
     """
-    flagged = with_retention(first_two_visits(encounter), months)
-    by_month = flagged.groupBy("yearmonth").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("retained"), F.col("patient_id")), lg_k)).alias("_est"),
-        F.max(F.col("retained").cast("int")).alias("_any"),
-    )
-    return (
-        by_month.where(F.col("_any") == 1)
-        .select("yearmonth", F.col("_est").cast("double").alias("retained_patients_est"))
-        .orderBy("yearmonth")
-    )
+    return cohort_retention(encounter, months).select(
+        "yearmonth", F.col("retained_patients").cast("double").alias("retained_patients_est"))
 
 
 def cohort_long_span(encounter: DataFrame, months: int = 6) -> DataFrame:

@@ -24,7 +24,6 @@ from caretide.functions.columns import id_text, trimmed_length
 from caretide.model import (
     ASSIGNMENT_OPEN_START,
     MODEL_TABLES,
-    SPECS,
     TableSpec,
 )
 
@@ -270,10 +269,6 @@ def remaining_rows(tables: dict[str, DataFrame], removed: dict[str, DataFrame])
     return out
 
 
-def spec_for(name: str) -> TableSpec:
-    return SPECS[name]
-
-
 def row_rule_violations(df: DataFrame, spec: TableSpec, rules=("not_null", "length", "domain"),
                         length_columns: list[str] | None = None) -> DataFrame:
     """Per-row rules of one table in a single scan: (table_name, rule, column_name, row_id).

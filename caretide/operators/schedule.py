@@ -209,29 +209,21 @@ def stamp_mismatches(occurrence: DataFrame) -> DataFrame:
 # Responsibility: per-occurrence assignees and assignment windows
 
 
-def _date_span(df: DataFrame, first: Column, last: Column) -> tuple[Column, Column]:
-    """The smallest ``first`` and largest ``last`` of ``df`` as date literals.
+def _window_months(assignment: DataFrame, spans: DataFrame) -> DataFrame:
+    """Assignment windows, one row per calendar month in which they can match.
 
-    One small aggregate job; the two dates then reach every later step as
-    constants instead of a subquery evaluated at each use.
+    ``spans`` holds the first and last day of interest of each task. A window
+    is capped to the span of its own task, so open and very long windows stay
+    short and a far-off date of one task costs the others nothing. Windows with
+    a NULL start, or that end before they start, are dropped.
     """
-    lo, hi = df.agg(F.min(first), F.max(last)).first()
-    return F.lit(lo).cast("date"), F.lit(hi).cast("date")
-
-
-def _window_months(assignment: DataFrame, span: tuple[Column, Column]) -> DataFrame:
-    """Assignment windows with a NULL start dropped, one row per calendar month they cover.
-
-    ``span`` holds the first and last day the windows will be matched
-    against. Open and very long windows are capped to it, so the explode
-    stays bounded by that span.
-    """
-    first_day, last_day = span
-    lo = F.greatest(F.col("assigned_from"), first_day)
-    hi = F.least(F.coalesce(F.col("assigned_to"), last_day), last_day)
+    lo = F.greatest("assigned_from", "_first")
+    hi = F.least(F.coalesce("assigned_to", "_last"), "_last")
     return (
-        assignment.where(F.col("assigned_from").isNotNull() & (lo <= hi))
+        assignment.join(spans, "task_id")
+        .where(F.col("assigned_from").isNotNull() & (lo <= hi))
         .withColumn("_month", F.explode(F.sequence(month_index(lo), month_index(hi))))
+        .drop("_first", "_last")
     )
 
 
@@ -244,14 +236,12 @@ def covering_windows(occurrence: DataFrame, assignment: DataFrame, how: str = "i
     no window holds it. Output: the occurrence's columns plus
     ``assignment_id`` and ``person_id``.
     """
-    span = _date_span(occurrence, F.col("occurrence_date"), F.col("occurrence_date"))
+    spans = occurrence.groupBy("task_id").agg(
+        F.min("occurrence_date").alias("_first"), F.max("occurrence_date").alias("_last"))
     windows = _window_months(
-        assignment.select(
-            F.col("id").alias("assignment_id"), F.col("task_id").alias("_task"),
-            "person_id", "assigned_from", "assigned_to",
-        ),
-        span,
-    )
+        assignment.select(F.col("id").alias("assignment_id"), "task_id", "person_id", "assigned_from", "assigned_to"),
+        spans,
+    ).withColumnRenamed("task_id", "_task")
     occ = occurrence.withColumn("_month", month_index("occurrence_date"))
     cond = (
         (occ["task_id"] == windows["_task"])
@@ -378,35 +368,30 @@ def occurrences_due_between(occurrence: DataFrame, first_day: str | dt.date, las
 def assignment_overlaps(assignment: DataFrame) -> DataFrame:
     """Pairs of windows on one task sharing at least one day (left_id < right_id).
 
-    Windows with a NULL start are ignored; a NULL end runs forever. Windows
-    are bucketed by month and each overlapping pair is emitted only in the
-    month where the overlap begins, so no pair repeats and no task-wide
-    all-pairs comparison happens.
+    Windows with a NULL start are ignored; a NULL end runs forever. Of two
+    overlapping windows the earlier one covers the first day of the later one,
+    so the earlier is spread over its months, up to the last start on its task,
+    and meets the later one in its first month only: each pair is compared once.
     """
     valid = assignment.where(F.col("assigned_from").isNotNull()).select(
         "id", "task_id", "person_id", "assigned_from", "assigned_to"
     )
-    span = _date_span(valid, F.col("assigned_from"), F.greatest("assigned_from", "assigned_to"))
-    months = _window_months(valid, span).withColumn(
-        "_end", F.coalesce(F.col("assigned_to"), F.lit(dt.date(9999, 12, 31)))
-    )
-    a = months.alias("a")
-    b = months.alias("b")
-    a_end = F.col("a._end")
-    b_end = F.col("b._end")
-    overlap_start = F.greatest(F.col("a.assigned_from"), F.col("b.assigned_from"))
+    spans = valid.groupBy("task_id").agg(
+        F.min("assigned_from").alias("_first"), F.max("assigned_from").alias("_last"))
+    a = _window_months(valid, spans).alias("a")
+    b = valid.where(F.col("assigned_to").isNull() | (F.col("assigned_from") <= F.col("assigned_to"))).withColumn(
+        "_month", month_index("assigned_from")).alias("b")
     cond = (
         (F.col("a.task_id") == F.col("b.task_id"))
         & (F.col("a._month") == F.col("b._month"))
-        & (F.col("a.id") < F.col("b.id"))
-        & (F.col("a.assigned_from") <= b_end)
-        & (F.col("b.assigned_from") <= a_end)
-        & (F.col("a._month") == month_index(overlap_start))
+        & (F.col("a.id") != F.col("b.id"))
+        & (F.struct("a.assigned_from", "a.id") < F.struct("b.assigned_from", "b.id"))
+        & (F.col("a.assigned_to").isNull() | (F.col("b.assigned_from") <= F.col("a.assigned_to")))
     )
     return a.join(b, cond).select(
         F.col("a.task_id").alias("task_id"),
-        F.col("a.id").alias("left_id"),
-        F.col("b.id").alias("right_id"),
+        F.least("a.id", "b.id").alias("left_id"),
+        F.greatest("a.id", "b.id").alias("right_id"),
         (F.col("a.person_id") == F.col("b.person_id")).alias("same_person"),
     )
 
@@ -492,16 +477,16 @@ def change_summary(status_change: DataFrame) -> DataFrame:
     )
 
 
-def apply_change_summary(occurrence: DataFrame, summary: DataFrame) -> DataFrame:
+def apply_change_summary(occurrence: DataFrame, summary: DataFrame, how: str = "left") -> DataFrame:
     """Apply per-occurrence change summaries to stored occurrences.
 
     The status becomes that of the last change; the stamp becomes midnight
     UTC of the occurrence date if any change completed it, otherwise it is
-    kept. Occurrences without changes are unchanged; summaries for unknown
-    occurrences match nothing.
+    kept. Occurrences without changes are unchanged, or left out with
+    ``how="inner"``; summaries for unknown occurrences match nothing.
     """
     s = summary.withColumnRenamed("occurrence_id", "id")
-    joined = occurrence.select(*OCCURRENCE_COLUMNS).join(s, "id", "left")
+    joined = occurrence.select(*OCCURRENCE_COLUMNS).join(s, "id", how)
     return joined.select(
         "id", "task_id", "occurrence_date",
         F.coalesce(F.col("last_change.status"), F.col("status")).alias("status"),
@@ -527,6 +512,16 @@ def changes_for_missing_occurrences(status_change: DataFrame, occurrence: DataFr
     return status_change.join(ids, "occurrence_id", "left_anti")
 
 
+def rejected_changes(status_change: DataFrame, occurrence: DataFrame) -> DataFrame:
+    """Changes that cannot be applied: an invalid status, or an occurrence that is not stored."""
+    stored = occurrence.select(F.col("id").alias("occurrence_id")).distinct().withColumn("_stored", F.lit(True))
+    return (
+        status_change.join(stored, "occurrence_id", "left")
+        .where(F.col("_stored").isNull() | F.col("status").isNull() | ~is_valid_status("status"))
+        .select(*status_change.columns)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Planning new occurrences and windows
 

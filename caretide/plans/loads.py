@@ -3,8 +3,9 @@
 Parquet has no transactions, so every load writes to a new folder: the
 violations table always, the typed tables only when the whole load is clean.
 A reader of an older version is never disturbed, and a stopped load leaves
-no partial tables behind (the typed tables are written only after the
-violations are known to be empty).
+no partial tables behind: the typed tables are written only after the
+violations are known to be empty, and :func:`loaded_tables` finds them only once
+all of them are complete.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from caretide.model import (
 from caretide.operators import integrity
 from caretide.plans import integrity_reports as sql
 from caretide.sources.tables import (
-    append_batch, read_append_table, read_tables, work_dir, write_snapshot, write_tables,
+    append_batch, new_folder, publish, published, read_append_table, read_tables, work_dir, write_snapshot,
+    write_tables,
 )
 
 
@@ -66,17 +68,27 @@ def load_all_or_nothing(tables: dict[str, DataFrame], violations: DataFrame, out
     """Write ``violations`` to ``out_dir/violations``; write the tables only if it is empty.
 
     Returns the written violations. Typed tables keep their declared column
-    comments, which Parquet stores with the schema.
+    comments, which Parquet stores with the schema; all appear at once.
     """
     written = write_snapshot(violations, f"{out_dir}/violations")
     if written.isEmpty():
+        folder = new_folder(0)
         write_tables({
             name: df.select([F.col(f.name).alias(f.name, metadata=f.metadata) for f in SPECS[name].schema.fields])
             for name, df in tables.items()
-        }, out_dir)
+        }, f"{out_dir}/{folder}")
+        publish(written.sparkSession, out_dir, 0, folder)
     return written
 
 
+def loaded_tables(spark: SparkSession, out_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    """The typed tables of a finished load by name; none if it was refused or stopped."""
+    return {
+        name: spark.read.parquet(f"{out_dir}/{folder}/{name}")
+        for _, folder in published(spark, out_dir).values() for name in names
+    }
+
+
 def load_clinical_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load the five raw clinical tables with their declared types, all or nothing.
 
@@ -161,10 +173,6 @@ def validated_append(spark: SparkSession, root: str, cutoff: dt.datetime = VALID
     )
 
 
-def read_encounters(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_append_table(spark, table_dir, ENCOUNTER.schema)
-
-
 # ---------------------------------------------------------------------------
 # Creating the model tables
 
@@ -174,9 +182,9 @@ def create_model_tables(spark: SparkSession, root: str | None = None, location:
     """Create the nine model tables in the session catalog, if absent, and describe them.
 
     Tables are Parquet tables at ``location/<name>`` with declared column
-    types, NOT NULL flags, DEFAULT values and column comments; rerunning
-    leaves existing tables and their data alone. Returns one row per
-    declared column: table_name, column_name, data_type, required,
+    types, DEFAULT values and column comments; rerunning leaves existing
+    tables and their data alone. Parquet tables enforce no NOT NULL, so required
+    columns are only reported. Returns one row per declared column: table_name, column_name, data_type, required,
     default_value, comment.
     """
     location = location or work_dir(spark, "model_tables")

@@ -2,9 +2,9 @@
 assignment schedule, merging the status feed, bulk status updates and deletes.
 
 Every job writes new files under a fresh folder in the shared work area and
-never overwrites what it reads. Appends go to append tables (a folder of
-committed ``batch=<n>`` folders, see :mod:`caretide.sources.tables`), which
-is what makes them safe to rerun after a stop.
+never overwrites what it reads. Appends go to append tables, whose batches
+appear only when complete (see :mod:`caretide.sources.tables`), which is what
+makes them safe to rerun after a stop.
 """
 
 from __future__ import annotations
@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 from caretide.model import OCCURRENCE_STATUSES, RECURRENCE_VALUES, TASK_ASSIGNMENT, TASK_OCCURRENCE
 from caretide.operators import integrity, schedule
 from caretide.operators.keys import consecutive_ids
-from caretide.plans.task_reports import (
-    APPLY_STATUS_CHANGES_SQL,
-    MATERIALIZE_OCCURRENCES_SQL,
-    UPDATE_STATUS_SQL,
-)
+from caretide.plans.task_reports import APPLY_STATUS_CHANGES_SQL, MATERIALIZE_OCCURRENCES_SQL, UPDATE_STATUS_SQL
 from caretide.sources.tables import (
     append_batch,
     read_append_table,
@@ -31,13 +27,6 @@ from caretide.sources.tables import (
 
 SCHEDULE_SEED = 20260101
 
-# Reference SQL of the jobs below that only write what a report already states.
-JOB_SQL = {
-    "apply_status_changes": APPLY_STATUS_CHANGES_SQL,
-    "materialize_occurrences": MATERIALIZE_OCCURRENCES_SQL,
-    "update_status": UPDATE_STATUS_SQL,
-}
-
 
 def materialize_into(task: DataFrame, table_dir: str) -> DataFrame:
     """Append to the occurrence table at ``table_dir`` every expected occurrence not yet stored.
@@ -48,8 +37,8 @@ def materialize_into(task: DataFrame, table_dir: str) -> DataFrame:
     their first id, so:
 
     * a rerun after success finds nothing missing and writes nothing;
-    * a rerun after a stop sees only committed batches, recomputes the same
-      rows and ids, and overwrites the unfinished batch folder.
+    * a rerun after a stop sees only published batches, so it computes the
+      same rows and ids again, whatever files the stopped run left.
 
     Returns the appended rows (empty when nothing was missing).
     """
@@ -61,7 +50,7 @@ def materialize_into(task: DataFrame, table_dir: str) -> DataFrame:
     if rows.isEmpty():
         return rows
     append_batch(rows, table_dir, first_id)
-    return spark.read.schema(TASK_OCCURRENCE.schema).parquet(f"{table_dir.rstrip('/')}/batch={first_id}")
+    return read_append_table(spark, table_dir, TASK_OCCURRENCE.schema, lambda batch: batch == first_id)
 
 
 def materialize_occurrences(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

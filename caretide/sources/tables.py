@@ -6,15 +6,17 @@ fresh folder in the shared work area (see :func:`work_dir`), so a reader of
 the previous version is never disturbed and a stopped job leaves nothing
 half-visible.
 
-Appends go to an *append table*: a folder of ``batch=<n>`` sub-folders, each
-written by one Spark job. A batch becomes visible only when its job commits,
-which is what makes the appending jobs safe to rerun after a stop.
+Appends go to an *append table*. Every write of a batch goes to a folder of its
+own, and a one-row file in the table's ``published`` folder then names it.
+Readers open only what is named there, so whatever a stopped job leaves stays
+unseen, and writing a batch again replaces it in one step.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from caretide.model import SPECS, STATUS_CHANGE_SCHEMA
 
 WORK_DIR_CONF = "caretide.work.dir"
+PUBLISHED_SCHEMA = "batch long, turn long, folder string"
 
 
 def table_path(root: str, name: str) -> str:
@@ -116,22 +119,51 @@ def raise_unless_missing(error: AnalysisException) -> None:
         raise error
 
 
-def append_batch(df: DataFrame, table_dir: str, batch: int) -> None:
-    """Write ``df`` as batch ``batch`` of an append table.
-
-    The batch folder is overwritten as a whole, so rerunning a stopped job
-    with the same batch number replaces whatever it left, and the files of a
-    batch become visible only when its Spark job commits.
-    """
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch}")
+def new_folder(batch: int) -> str:
+    """A fresh place, relative to its table, for one write of ``batch``."""
+    return f"batch={batch}/{uuid.uuid4().hex}"
 
 
-def read_append_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Read the committed batches of an append table, empty when there are none."""
+def published(spark: SparkSession, table_dir: str) -> dict[int, tuple[int, str]]:
+    """For each published batch of a table, how many times it was written and the folder of the last time."""
     try:
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        df = spark.read.schema(with_batch).parquet(table_dir)
+        rows = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{table_dir.rstrip('/')}/published").collect()
     except AnalysisException as error:
         raise_unless_missing(error)
-        return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+        return {}
+    return {r["batch"]: (r["turn"], r["folder"]) for r in sorted(rows)}
+
+
+def publish(spark: SparkSession, table_dir: str, batch: int, folder: str) -> None:
+    """Let readers find ``folder`` as ``batch``, in place of an earlier write of it.
+
+    One table has one writer at a time. The single file appears by one rename.
+    """
+    turn = published(spark, table_dir).get(batch, (0, ""))[0] + 1
+    spark.range(0, 1, 1, 1).select(
+        F.lit(batch).cast("long").alias("batch"), F.lit(turn).cast("long").alias("turn"), F.lit(folder).alias("folder"),
+    ).write.mode("append").parquet(f"{table_dir.rstrip('/')}/published")
+
+
+def append_batch(df: DataFrame, table_dir: str, batch: int) -> None:
+    """Write ``df`` as batch ``batch`` of an append table; a batch written again is replaced."""
+    folder = new_folder(batch)
+    df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/{folder}")
+    publish(df.sparkSession, table_dir, batch, folder)
+
+
+def read_numbered(spark: SparkSession, table_dir: str, schema: T.StructType,
+                  wanted: Callable[[int], bool] = lambda batch: True) -> DataFrame:
+    """The rows of the published batches that are ``wanted``, with the number of their ``batch``."""
+    root = table_dir.rstrip("/")
+    numbered = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    folders = [f"{root}/{folder}" for batch, (_, folder) in published(spark, root).items() if wanted(batch)]
+    if not folders:
+        return spark.createDataFrame([], numbered)
+    return spark.read.schema(numbered).option("basePath", root).parquet(*folders)
+
+
+def read_append_table(spark: SparkSession, table_dir: str, schema: T.StructType,
+                      wanted: Callable[[int], bool] = lambda batch: True) -> DataFrame:
+    """The rows of the published batches of an append table, empty when there are none."""
+    return read_numbered(spark, table_dir, schema, wanted).select(*schema.fieldNames())

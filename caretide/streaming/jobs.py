@@ -32,11 +32,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from caretide.functions.columns import is_valid_status, neg_epoch_micros
+from caretide.functions.columns import neg_epoch_micros
 from caretide.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, STATUS_CHANGE_SCHEMA, TASK, TASK_OCCURRENCE
 from caretide.operators import integrity, schedule
 from caretide.operators.cohorts import with_retention
-from caretide.streaming.upserts import compact, read_batches, read_latest, write_batch
+from caretide.sources.tables import append_batch, read_append_table
+from caretide.streaming.upserts import compact, read_latest
 
 
 def _source(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -53,7 +54,7 @@ def _start(writer, name: str, out_dir: str, available_now: bool, interval: str)
 
 def _upsert_sink(table_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        append_batch(batch, table_dir, batch_id)
 
     return sink
 
@@ -61,42 +62,33 @@ def _upsert_sink(table_dir: str):
 # ---------------------------------------------------------------------------
 # Status change feed into the occurrence table
 
-CHANGE_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("occurrence_id", T.LongType()),
-    T.StructField("last_change", T.StructType([
-        T.StructField("changed_at", T.TimestampType()),
-        T.StructField("change_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ])),
-    T.StructField("any_completed", T.BooleanType()),
-])
-
 
-def start_status_changes(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
-                         files_per_batch: int = 1, interval: str = "1 minute") -> list[StreamingQuery]:
-    """Apply status changes as they arrive, upserting each changed occurrence's state by id.
+def start_status_changes(spark: SparkSession, source_dir: str, occurrence: DataFrame, out_dir: str,
+                         available_now: bool = True, files_per_batch: int = 1,
+                         interval: str = "1 minute") -> list[StreamingQuery]:
+    """Apply status changes as they arrive, upserting each changed occurrence by id.
 
     The per-occurrence change summary (last change by changed_at, ties by
     the larger change id; whether any change completed it) is a streaming
     aggregate held in the state store, so a late change still lands in the
     right place and an older late change never overrides a newer one. Each
-    micro-batch upserts the summaries of the occurrences it changed into
-    ``out_dir/occurrence_changes``: work in proportion to the batch, never a
-    pass over the stored occurrences. :func:`status_changes_view` applies the
-    summaries to the stored occurrences, with completion stamps. Invalid
-    changes are appended to ``out_dir/status_change_quarantine``.
+    micro-batch joins the summaries it changed to the stored ``occurrence``
+    rows and upserts those, with completion stamps, into
+    ``out_dir/task_occurrence``. Changes with an invalid status or for an
+    occurrence that is not stored go to ``out_dir/status_change_quarantine``.
     """
     feed = _source(spark, source_dir, STATUS_CHANGE_SCHEMA, files_per_batch)
-    summary = feed.where(is_valid_status("status")).groupBy("occurrence_id").agg(
-        F.max(F.struct("changed_at", "change_id", "status")).alias("last_change"),
-        F.max(F.col("status") == "Completed").alias("any_completed"),
-    )
+
+    def upsert(summary: DataFrame, batch_id: int) -> None:
+        changed = schedule.apply_change_summary(occurrence, summary, "inner")
+        append_batch(changed, f"{out_dir}/task_occurrence", batch_id)
+
     merge = _start(
-        summary.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/occurrence_changes")),
+        schedule.change_summary(feed).writeStream.outputMode("update").foreachBatch(upsert),
         "status_changes", out_dir, available_now, interval,
     )
     quarantine = _start(
-        schedule.invalid_changes(feed).writeStream.format("parquet").outputMode("append")
+        schedule.rejected_changes(feed, occurrence).writeStream.format("parquet").outputMode("append")
         .option("path", f"{out_dir}/status_change_quarantine"),
         "status_change_quarantine", out_dir, available_now, interval,
     )
@@ -104,13 +96,10 @@ def start_status_changes(spark: SparkSession, source_dir: str, out_dir: str, ava
 
 
 def status_changes_view(spark: SparkSession, occurrence: DataFrame, out_dir: str) -> DataFrame:
-    """The stored occurrences with every change applied so far.
-
-    Summaries of occurrences that are not stored match nothing, which makes
-    them invalid changes as the merge rule requires.
-    """
-    changes = read_latest(spark, f"{out_dir}/occurrence_changes", CHANGE_SUMMARY_SCHEMA, ["occurrence_id"])
-    return schedule.apply_change_summary(occurrence, changes)
+    """The occurrence table as it stands: upserted rows in place of the stored ones of the same id."""
+    stored = occurrence.select(*TASK_OCCURRENCE.column_names)
+    changed = read_latest(spark, f"{out_dir}/task_occurrence", stored.schema, ["id"])
+    return stored.join(changed.select("id"), "id", "left_anti").unionByName(changed)
 
 
 # ---------------------------------------------------------------------------
@@ -196,7 +185,7 @@ def start_encounter_quarantine(spark: SparkSession, source_dir: str, patient: Da
 
     def receive(batch: DataFrame, batch_id: int) -> None:
         decided = integrity.encounter_reasons(batch, patient, practitioner, batch.limit(0).select("id"))
-        write_batch(decided, received_dir, batch_id)
+        append_batch(decided, received_dir, batch_id)
 
     rows = _start(enc.writeStream.foreachBatch(receive), "encounter_received", out_dir, available_now, interval)
     counts = _start(
@@ -213,7 +202,7 @@ ID_COUNT_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructFie
 def encounter_quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per received encounter row: id, accepted and the sorted reasons."""
     schema = T.StructType(list(ENCOUNTER.schema.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
-    received = read_batches(spark, f"{out_dir}/received", schema)
+    received = read_append_table(spark, f"{out_dir}/received", schema)
     counts = read_latest(spark, f"{out_dir}/id_counts", ID_COUNT_SCHEMA, ["id"]).where(
         F.col("count") > 1
     ).select(F.col("id").alias("_rep"))
@@ -228,7 +217,7 @@ def encounter_quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
 def accepted_encounters_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """The encounter table fed by the stream: received rows that pass every rule."""
     schema = T.StructType(list(ENCOUNTER.schema.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
-    received = read_batches(spark, f"{out_dir}/received", schema)
+    received = read_append_table(spark, f"{out_dir}/received", schema)
     view = encounter_quarantine_view(spark, out_dir)
     rejected = view.where(~F.col("accepted")).select("id").distinct()
     return received.where(F.size("reasons") == 0).join(rejected, "id", "left_anti").drop("reasons")
@@ -379,35 +368,27 @@ def start_materialize_occurrences(spark: SparkSession, source_dir: str, occurren
                                   interval: str = "1 minute") -> StreamingQuery:
     """Append the occurrences of each arriving task to the append table at ``occurrence_dir``.
 
-    Micro-batch ``n`` writes folder ``batch=<n + 1>`` (``batch=0`` holds the
-    stored occurrences). Its rows are computed against every other committed
-    batch, so a replay of the micro-batch recomputes the same rows and ids
-    and overwrites its own folder: no occurrence is stored twice.
+    Micro-batch ``n`` writes batch ``n + 1`` (batch 0 holds the stored
+    occurrences). Its rows are computed against every other published batch,
+    so a replay of the micro-batch recomputes the same rows and ids and
+    replaces its own batch: no occurrence is stored twice.
     """
     tasks = _source(spark, source_dir, TASK.schema, files_per_batch)
 
     def materialize(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
-        stored = _stored_except(spark, occurrence_dir, number)
+        stored = read_append_table(spark, occurrence_dir, TASK_OCCURRENCE.schema, lambda other: other != number)
         missing = schedule.missing_occurrences(batch, stored)
         first_id = stored.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
-        write_batch(schedule.new_occurrence_rows(missing, first_id), occurrence_dir, number)
+        append_batch(schedule.new_occurrence_rows(missing, first_id), occurrence_dir, number)
 
     return _start(tasks.writeStream.foreachBatch(materialize), "materialize_occurrences", out_dir,
                   available_now, interval)
 
 
-def _stored_except(spark: SparkSession, occurrence_dir: str, batch: int) -> DataFrame:
-    with_batch = T.StructType(list(TASK_OCCURRENCE.schema.fields) + [T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(with_batch).parquet(occurrence_dir)
-    return rows.where(F.col("batch") != batch).select(*TASK_OCCURRENCE.column_names)
-
-
 def materialized_since(spark: SparkSession, occurrence_dir: str) -> DataFrame:
     """Occurrences appended by the stream (every batch after the stored one)."""
-    with_batch = T.StructType(list(TASK_OCCURRENCE.schema.fields) + [T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(with_batch).parquet(occurrence_dir)
-    return rows.where(F.col("batch") > 0).select(*TASK_OCCURRENCE.column_names)
+    return read_append_table(spark, occurrence_dir, TASK_OCCURRENCE.schema, lambda batch: batch > 0)
 
 
 # ---------------------------------------------------------------------------
@@ -415,7 +396,7 @@ def materialized_since(spark: SparkSession, occurrence_dir: str) -> DataFrame:
 
 # The keyed upsert tables the jobs above write under their ``out_dir``: folder, schema and key.
 UPSERT_TABLES = {
-    "occurrence_changes": (CHANGE_SUMMARY_SCHEMA, ["occurrence_id"]),
+    "task_occurrence": (TASK_OCCURRENCE.schema, ["id"]),
     "latest_encounter": (LATEST_ENCOUNTER_SCHEMA, ["patient_id"]),
     "id_counts": (ID_COUNT_SCHEMA, ["id"]),
     "first_encounter": (FIRST_SCHEMA, ["patient_id"]),

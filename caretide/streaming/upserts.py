@@ -1,117 +1,62 @@
 """Keyed upsert tables for streaming results.
 
 Structured Streaming emits, per micro-batch, the keys whose result changed
-(update output mode). A ``foreachBatch`` sink writes those rows as folder
-``batch=<micro-batch id>`` of an upsert table; readers take, per key, the row
-of the highest batch. Replaying a micro-batch after a failure overwrites the
-same folder with the same rows, so a restart from the checkpoint neither
+(update output mode). A ``foreachBatch`` sink appends those rows as one batch of
+an append table (:func:`caretide.sources.tables.append_batch`); readers take,
+per key, the rows of the highest batch. Replaying a micro-batch after a failure
+replaces its batch with the same rows, so a restart from the checkpoint neither
 loses nor doubles anything.
 
-:func:`compact` bounds what readers merge as a table keeps growing: it
-writes the current row per key, up to some batch, as a snapshot in the
-sibling folder ``<table>.compacted/upto=<batch>``. Readers then take the
-newest snapshot plus only the batches after it (pruned by partition), and
-nothing is ever deleted, so a reader of an older state is never disturbed.
+:func:`compact` bounds what readers merge as a table keeps growing: it writes
+the current rows per key, up to some batch, to the sibling append table
+``<table>.compacted``. Readers then take the newest snapshot plus only the
+batches after it. Nothing is ever deleted, so a reader of an older state is
+never disturbed, and a stopped compaction is simply run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from caretide.sources.tables import raise_unless_missing
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay of the batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
-
-
-def _with(schema: T.StructType, column: str) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(column, T.LongType())])
+from caretide.sources.tables import append_batch, published, read_numbered
 
 
 def compacted_dir(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}.compacted"
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
-    """The newest compacted snapshot and the batch it covers, or (None, None)."""
-    try:
-        snaps = spark.read.schema(_with(schema, "upto")).parquet(compacted_dir(table_dir))
-    except AnalysisException as error:
-        raise_unless_missing(error)
-        return None, None
-    upto = snaps.agg(F.max("upto")).first()[0]
+def _rows(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """Rows with their batch: the newest snapshot (as the last batch it covers) and the batches after it."""
+    upto = max(published(spark, compacted_dir(table_dir)), default=None)
     if upto is None:
-        return None, None
-    return snaps.where(F.col("upto") == upto).drop("upto"), upto
-
-
-def _rows(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
-    """Rows with their batch: the newest snapshot (as its batch) and the batches after it."""
-    try:
-        rows = spark.read.schema(_with(schema, "batch")).parquet(table_dir)
-    except AnalysisException as error:
-        raise_unless_missing(error)
-        rows = None
-    snap, upto = _latest_snapshot(spark, table_dir, schema)
-    if snap is None:
-        return rows
-    snap = snap.withColumn("batch", F.lit(upto).cast("long"))
-    return snap if rows is None else snap.unionByName(rows.where(F.col("batch") > upto))
+        return read_numbered(spark, table_dir, schema)
+    snapshot = read_numbered(spark, compacted_dir(table_dir), schema, lambda batch: batch == upto)
+    return snapshot.unionByName(read_numbered(spark, table_dir, schema, lambda batch: batch > upto))
 
 
-def _merge(rows: DataFrame, schema: T.StructType, key: list[str]) -> DataFrame:
-    values = [f.name for f in schema.fields if f.name not in key]
-    if not values:
-        return rows.select(*key).distinct()
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{v}").alias(v) for v in values])
+def _latest(rows: DataFrame, key: list[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("batch"))
+    return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank", "batch")
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """The current row per key: the one written by the highest batch.
-
-    ``max_by`` is a hash aggregate with map-side partial aggregation, so a key
-    updated in many batches costs one row per map task.
-    """
-    rows = _rows(spark, table_dir, schema)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return _merge(rows, schema, key)
+    """The current rows per key: those written by its highest batch."""
+    return _latest(_rows(spark, table_dir, schema), key)
 
 
 def compact(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str]) -> int | None:
-    """Snapshot the current row per key up to the second-newest batch; return that batch.
+    """Snapshot the current rows per key up to the second-newest batch; return that batch.
 
     The newest batch is left out because a stream restarting from its
     checkpoint may be rewriting it; it is merged on read like any later one.
     Returns None when there is nothing new to compact. Safe to run while the
     stream is writing.
     """
-    rows = _rows(spark, table_dir, schema)
-    if rows is None:
-        return None
-    newest = rows.agg(F.max("batch")).first()[0]
-    _, done = _latest_snapshot(spark, table_dir, schema)
-    if newest is None or newest - 1 <= (done if done is not None else -1):
+    upto = max(published(spark, table_dir), default=0) - 1
+    if upto <= max(published(spark, compacted_dir(table_dir)), default=-1):
         return None
-    upto = newest - 1
-    _merge(rows.where(F.col("batch") <= upto), schema, key).write.mode("errorifexists").parquet(
-        f"{compacted_dir(table_dir)}/upto={upto}"
-    )
+    rows = _rows(spark, table_dir, schema).where(F.col("batch") <= upto)
+    append_batch(_latest(rows, key), compacted_dir(table_dir), upto)
     return upto
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Every row of every committed batch, without the batch column."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        rows = spark.read.schema(with_batch).parquet(table_dir)
-    except AnalysisException as error:
-        raise_unless_missing(error)
-        return spark.createDataFrame([], schema)
-    return rows.select(*[f.name for f in schema.fields])

@@ -40,7 +40,7 @@ def test_dirty_load_writes_only_violations(spark, sf001, scratch):
     out = f"{scratch}/load"
     v = loads.load_clinical_tables(spark, sf001, out_dir=out)
     assert v.count() > 0
-    assert os.path.isdir(f"{out}/violations") and not os.path.exists(f"{out}/patient")
+    assert os.path.isdir(f"{out}/violations") and not loads.loaded_tables(spark, out, ["patient"])
 
 
 def test_clean_load_writes_typed_tables_with_comments(spark, sf001, scratch):
@@ -53,7 +53,7 @@ def test_clean_load_writes_typed_tables_with_comments(spark, sf001, scratch):
               "task_occurrence": read_table(spark, sf001, "task_occurrence").limit(0)}
     v = loads.load_all_or_nothing(tables, loads.task_load_violations(tables), out)
     assert v.isEmpty()
-    written = spark.read.parquet(f"{out}/task")
+    written = loads.loaded_tables(spark, out, ["task"])["task"]
     assert written.schema["title"].metadata["comment"] == "Task name"
     assert written.count() == task.count()
 
@@ -78,10 +78,12 @@ def test_materialize_after_a_stop_equals_one_clean_run(spark, sf001, scratch):
     stopped = f"{scratch}/stopped"
     append_batch(read_table(spark, sf001, "task_occurrence"), stopped, 0)
     first_id = duck("SELECT max(id) + 1 FROM task_occurrence", sf001)[0][0]
-    # A stopped job leaves only uncommitted files inside the batch folder.
-    os.makedirs(f"{stopped}/batch={first_id}/_temporary/0", exist_ok=True)
-    with open(f"{stopped}/batch={first_id}/_temporary/0/part-00000.parquet", "wb") as f:
+    # A job stopped while committing leaves unfinished files and some finished ones in the batch folder.
+    os.makedirs(f"{stopped}/batch={first_id}/stopped/_temporary/0", exist_ok=True)
+    with open(f"{stopped}/batch={first_id}/stopped/_temporary/0/part-00000.parquet", "wb") as f:
         f.write(b"unfinished")
+    half = read_append_table(spark, clean, TASK_OCCURRENCE.schema).where(f"id >= {first_id} AND id % 2 = 0")
+    half.write.parquet(f"{stopped}/batch={first_id}/half")
     task_jobs.materialize_into(task, stopped)
 
     a = read_append_table(spark, clean, TASK_OCCURRENCE.schema)
@@ -197,3 +199,18 @@ def test_only_a_missing_path_passes_for_an_empty_table(spark, scratch):
         spark.sql("SELECT no_such_column")
     with pytest.raises(AnalysisException):
         raise_unless_missing(other.value)
+
+
+def test_a_load_stopped_between_tables_shows_none(spark, sf001, scratch, monkeypatch):
+    tables = {"person": read_table(spark, sf001, "person"), "task": read_table(spark, sf001, "task")}
+    clean = spark.createDataFrame([], "table_name string, rule string, column_name string, row_id string")
+    write = loads.write_tables
+
+    def stop_after_one(frames, out_dir):
+        write({"person": frames["person"]}, out_dir)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(loads, "write_tables", stop_after_one)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.load_all_or_nothing(tables, clean, f"{scratch}/stopped")
+    assert not loads.loaded_tables(spark, f"{scratch}/stopped", ["person", "task"])

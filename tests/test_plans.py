@@ -49,3 +49,22 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_latest_ties_limit_before_the_shuffle(spark, sf0001):
     plan = _plan(clinical_reports.latest_encounters_with_ties(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_far_off_dates_leave_other_windows_alone(spark):
+    import datetime as dt
+
+    from caretide.operators import schedule
+
+    day = dt.date
+    columns = "id long, task_id long, person_id long, assigned_from date, assigned_to date"
+    near = [(1, 1, 1, day(2026, 1, 5), None), (2, 1, 2, day(2026, 2, 1), day(2026, 3, 1)),
+            (3, 2, 1, day(2026, 1, 1), None)]
+    spans = "task_id long, _first date, _last date"
+    known = [(1, day(2026, 1, 1), day(2026, 3, 31)), (2, day(2026, 1, 1), day(2026, 1, 31))]
+    months = schedule._window_months(
+        spark.createDataFrame([*near, (4, 3, 1, day(2026, 1, 1), day(9999, 1, 1))], columns),
+        spark.createDataFrame([*known, (3, day(2026, 1, 1), day(9999, 1, 1))], spans))
+    assert months.where("task_id < 3").count() == 3 + 2 + 1
+    pairs = schedule.assignment_overlaps(spark.createDataFrame(near, columns)).collect()
+    assert [tuple(r) for r in pairs] == [(1, 1, 2, False)]

@@ -43,19 +43,23 @@ def test_status_changes_late_and_restart(spark, scratch):
     newer = [_change(4, 1, "Not Started", 25, 26), _change(5, 99, "Completed", 25, 26)]
     _arrive(spark, first, STATUS_CHANGE_SCHEMA, source)
     _arrive(spark, late, STATUS_CHANGE_SCHEMA, source)
-    _run(jobs.start_status_changes(spark, source, out))
+    _run(jobs.start_status_changes(spark, source, occ, out))
     mid = {r["id"]: r for r in jobs.status_changes_view(spark, occ, out).collect()}
     assert mid[1]["status"] == "Completed" and mid[2]["status"] == "In Progress"
 
     _arrive(spark, newer, STATUS_CHANGE_SCHEMA, source)
-    _run(jobs.start_status_changes(spark, source, out))  # restart from the checkpoint
+    _run(jobs.start_status_changes(spark, source, occ, out))  # restart from the checkpoint
     got = sorted(map(tuple, jobs.status_changes_view(spark, occ, out).collect()))
     feed = spark.createDataFrame(first + late + newer, STATUS_CHANGE_SCHEMA)
     want = sorted(map(tuple, schedule.apply_status_changes(occ, feed).collect()))
     assert got == want
     final = {r[0]: r for r in got}
     assert final[1][3] == "Not Started" and final[1][5] is not None  # reopened, stamp kept
-    assert spark.read.parquet(f"{out}/status_change_quarantine").count() == 1
+    # One change has an unknown status, another names an occurrence that is not stored.
+    rejected = spark.read.parquet(f"{out}/status_change_quarantine")
+    assert {r["change_id"] for r in rejected.collect()} == {9, 5} and rejected.count() == 2
+    upserted = read_latest(spark, f"{out}/task_occurrence", occ.schema, ["id"])
+    assert {r["id"]: r["status"] for r in upserted.collect()} == {1: "Not Started", 2: "In Progress"}
 
 
 def _enc(i, patient, when, created):
@@ -116,18 +120,19 @@ def test_stream_materialize_never_stores_twice(spark, scratch):
 
 
 def test_upsert_table_keeps_latest_row_per_key(spark, scratch):
-    from caretide.streaming.upserts import write_batch
+    from caretide.sources.tables import append_batch
 
     schema = "k string, v long"
-    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), f"{scratch}/t", 0)
-    write_batch(spark.createDataFrame([("a", 2)], schema), f"{scratch}/t", 1)
-    write_batch(spark.createDataFrame([("a", 3)], schema), f"{scratch}/t", 1)  # a replayed batch replaces itself
+    append_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), f"{scratch}/t", 0)
+    append_batch(spark.createDataFrame([("a", 2)], schema), f"{scratch}/t", 1)
+    append_batch(spark.createDataFrame([("a", 3)], schema), f"{scratch}/t", 1)  # a replayed batch replaces itself
     got = dict(map(tuple, read_latest(spark, f"{scratch}/t", spark.createDataFrame([], schema).schema, ["k"]).collect()))
     assert got == {"a": 3, "b": 1}
 
 
 def test_compacted_upsert_table_reads_the_same(spark, scratch):
-    from caretide.streaming.upserts import compact, compacted_dir, write_batch
+    from caretide.sources.tables import append_batch, read_append_table
+    from caretide.streaming.upserts import compact, compacted_dir
 
     schema = spark.createDataFrame([], "k string, v long").schema
     table = f"{scratch}/t"
@@ -136,7 +141,7 @@ def test_compacted_upsert_table_reads_the_same(spark, scratch):
 
     def write(i):
         for t in (table, plain):
-            write_batch(spark.createDataFrame(batches[i], schema), t, i)
+            append_batch(spark.createDataFrame(batches[i], schema), t, i)
 
     def latest(t):
         return dict(map(tuple, read_latest(spark, t, schema, ["k"]).collect()))
@@ -150,5 +155,23 @@ def test_compacted_upsert_table_reads_the_same(spark, scratch):
     write(4)
     assert compact(spark, table, schema, ["k"]) == 3
     assert latest(table) == latest(plain) == {"a": 4, "b": 3, "c": 5, "d": 3}
-    snapshot = spark.read.parquet(f"{compacted_dir(table)}/upto=3")
+    snapshot = read_append_table(spark, compacted_dir(table), schema, lambda upto: upto == 3)
     assert dict(map(tuple, snapshot.collect())) == {"a": 4, "b": 3, "c": 1, "d": 3}
+
+
+def test_what_a_stopped_write_leaves_stays_unseen(spark, scratch):
+    from caretide.sources.tables import append_batch, read_append_table
+    from caretide.streaming.upserts import compact, compacted_dir
+
+    schema = spark.createDataFrame([], "k string, v long").schema
+    table = f"{scratch}/t"
+    for i in range(3):
+        append_batch(spark.createDataFrame([(f"k{i}", i), ("a", i)], schema), table, i)
+    # Complete files of a snapshot and of a batch whose writer stopped before publishing them.
+    spark.createDataFrame([("a", 0)], schema).write.parquet(f"{compacted_dir(table)}/batch=1/stopped")
+    spark.createDataFrame([("a", 99)], schema).write.parquet(f"{table}/batch=3/stopped")
+    want = {"k0": 0, "k1": 1, "k2": 2, "a": 2}
+    assert dict(map(tuple, read_latest(spark, table, schema, ["k"]).collect())) == want
+    assert compact(spark, table, schema, ["k"]) == 1
+    assert dict(map(tuple, read_latest(spark, table, schema, ["k"]).collect())) == want
+    assert read_append_table(spark, table, schema).count() == 6
