@@ -327,16 +327,21 @@ def batch_violations(existing: DataFrame, batch: DataFrame, spec: TableSpec,
 
     Per-row rules and references are checked on the batch; unique keys are
     checked over existing and batch rows together, but only batch rows are
-    reported. ``parents`` maps each referenced table name to its rows.
+    reported. Existing rows are first cut down to the batch's keys, so a small
+    batch does not group a large table. ``parents`` maps each referenced table
+    name to its rows.
     """
     frames = [row_rule_violations(batch, spec).drop("table_name")]
-    both = existing.select(*spec.column_names).unionByName(batch.select(*spec.column_names))
     for key in spec.unique_keys:
         names = [f"_k{i}" for i in range(len(key))]
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        repeated = both.where(complete).groupBy(*[F.col(c).alias(n) for c, n in zip(key, names)]).count() \
-            .where(F.col("count") > 1).drop("count")
         keyed = batch.select("*", *[F.col(c).alias(n) for c, n in zip(key, names)])
+        new_keys = keyed.where(complete).select(*names)
+        known = existing.where(complete).select(*[F.col(c).alias(n) for c, n in zip(key, names)])
+        repeated = (
+            known.join(new_keys, names, "left_semi").unionByName(new_keys)
+            .groupBy(*names).count().where(F.col("count") > 1).drop("count")
+        )
         frames.append(keyed.join(repeated, names, "left_semi").select(
             F.lit("unique").alias("rule"), F.lit(",".join(key)).alias("column_name"), id_text("id").alias("row_id")
         ))

@@ -551,7 +551,8 @@ def assign_schedule(task: DataFrame, person: DataFrame, seed: int = 0) -> DataFr
     numbered 1..N with consecutive keys and each window draws a number from a
     seeded hash of its task and date, so draws are independent per row and
     repeat exactly on retries. The draw is joined to the numbered persons;
-    Spark broadcasts that side only when its measured size allows.
+    Spark broadcasts that side only when its measured size allows. Rows come
+    in no particular order.
     """
     numbered = consecutive_ids(person.select("id").distinct(), [F.asc("id")], 1, "_pick")
     head_count = numbered.agg(F.max("_pick")).scalar()
@@ -563,11 +564,8 @@ def assign_schedule(task: DataFrame, person: DataFrame, seed: int = 0) -> DataFr
         F.date_add("occurrence_date", days).alias("assigned_to"),
         seeded_pick(head_count, seed, "assign_schedule", "task_id", "occurrence_date").alias("_pick"),
     )
-    return (
-        windows.join(numbered, "_pick")
-        .select("task_id", F.col("id").alias("person_id"), "assigned_from", "assigned_to")
-        .orderBy("task_id", "assigned_from")
-    )
+    return windows.join(numbered, "_pick").select(
+        "task_id", F.col("id").alias("person_id"), "assigned_from", "assigned_to")
 
 
 def overdue_occurrences(occurrence: DataFrame, assignment: DataFrame, as_of: str | dt.date) -> DataFrame:
