@@ -8,8 +8,8 @@ all state lives in the checkpoint folder, so a stopped stream restarts where
 it left off without losing or repeating input.
 
 Late rows are never dropped: no watermark bounds the state, because a late
-encounter or status change must still change the answer. For large state,
-run the session with the RocksDB state store provider.
+encounter or status change must still change the answer. State is kept in
+RocksDB, outside the heap, whatever the session's own setting.
 
 Arguments shared by the ``start_*`` functions:
 
@@ -36,6 +36,7 @@ from caretide.functions.columns import neg_epoch_micros
 from caretide.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, STATUS_CHANGE_SCHEMA, TASK, TASK_OCCURRENCE
 from caretide.operators import integrity, schedule
 from caretide.operators.cohorts import with_retention
+from caretide.session import RECOMMENDED
 from caretide.sources.tables import append_batch, read_append_table
 from caretide.streaming.upserts import compact, read_latest
 
@@ -44,12 +45,21 @@ def _source(spark: SparkSession, source_dir: str, schema: T.StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _start(writer, name: str, out_dir: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{out_dir}/_checkpoints/{name}").queryName(
         f"{name}_{abs(hash(out_dir)) % 10**8}"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    conf = SparkSession.active().conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, RECOMMENDED[_STATE_STORE])
+    try:
+        return writer.start()  # the query keeps the settings it starts with
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def _upsert_sink(table_dir: str):
@@ -378,7 +388,8 @@ def start_materialize_occurrences(spark: SparkSession, source_dir: str, occurren
     def materialize(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
         stored = read_append_table(spark, occurrence_dir, TASK_OCCURRENCE.schema, lambda other: other != number)
-        missing = schedule.missing_occurrences(batch, stored)
+        of_batch = stored.join(batch.select(F.col("id").alias("task_id")), "task_id", "left_semi")
+        missing = schedule.missing_occurrences(batch, of_batch)
         first_id = stored.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
         append_batch(schedule.new_occurrence_rows(missing, first_id), occurrence_dir, number)
 
