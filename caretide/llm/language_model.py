@@ -52,7 +52,7 @@ def _unpacked(packed: pa.Buffer, size: int) -> np.ndarray:
 def pack_block(texts: pa.Array, learned: np.ndarray) -> dict[str, np.ndarray]:
     """The words of some texts as numbers into the block's word list, with training counts.
 
-    Word pairs are listed with their counts where they occur at least twice in the block.
+    All word pairs are listed with their counts.
     """
     found = [w.words(block, ~w.BLANKS) for block in w.blocks(texts, lower=True)]
     n_words = np.concatenate([f.counts() for f in found])
@@ -65,7 +65,6 @@ def pack_block(texts: pa.Array, learned: np.ndarray) -> dict[str, np.ndarray]:
     training = learned[row]
     follows = np.flatnonzero((row[1:] == row[:-1]) & training[1:]) if len(row) else np.zeros(0, np.int64)
     pairs, count = np.unique(tokens[follows] * len(words) + tokens[follows + 1], return_counts=True)
-    pairs, count = pairs[count > 1], count[count > 1]
     return {
         "n_words": n_words, "tokens": tokens, "words": words,
         "trained": np.bincount(tokens[training], minlength=len(words)),

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from caretide.llm import contamination, language_model, line_runs, near_texts
 from caretide.llm.components import connected
@@ -191,6 +192,15 @@ def test_likelihood_of_next_words_adds_up_to_one(spark):
     assert sum(following) + root_end == pytest.approx(1, abs=0.08)
 
 
+def test_likelihood_does_not_depend_on_how_the_table_is_cut(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(["left", "right", *random_words(rng, 5, 40)])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, cut = ({r["doc_id"]: r["score"] for r in language_model.score_texts(d, F.lit(True)).collect()}
+                  for d in (docs.coalesce(1), docs.repartition(40, "doc_id")))
+    assert whole == pytest.approx(cut)
+
+
 @pytest.mark.parametrize("run", [
     lambda d: near_texts.link_near_texts(d), lambda d: line_runs.remove_repeated_lines(d),
     lambda d: language_model.score_texts(d, d["doc_id"] > 0),
