@@ -1,24 +1,26 @@
 """Scoring texts with a weighted backoff automaton learned from the whole corpus.
 
-**Model.** The state after a word is that word. Pairs of words that are common
-enough are arcs with a discounted log-probability. Every state also has a
-failure arc to the root, weighted so that the probabilities of all next words
-add up to one; the root has an arc for each word of the vocabulary and one for
-all words that training never saw. A text is walked once from left to right:
-each word follows its arc, or the failure arc and then the root's.
-
-**Data.** Texts are packed into blocks of some megabytes with a list of their
-different words. Only those lists travel: they are counted over the corpus,
-looked up in the counts, and go back to their block. The vocabulary is never
-held in one place, and a word in every text is one row per block. The arcs
-between words are the one thing sent to all executors. They are pairs that
-make up a fixed share of the corpus, which bounds their number at any size.
+**Model.** The state after a word is that word. Every pair of words that training
+holds is an arc, weighted with its discounted share of the first word's
+occurrences plus what the failure arc would give. Every state also has a failure
+arc to the root, weighted so that the probabilities of all next words add up to
+one; the root has an arc for each word of the vocabulary and one for all words
+that training never saw. A text is walked once from left to right: each word
+follows its arc, or the failure arc and then the root's.
+
+**Data.** Texts are packed into blocks of some megabytes. Each block lists its
+different words and its different word pairs by hash, and cuts the sorted list
+at fixed hashes into pieces. The pieces for one range of hashes meet, are added
+up over the corpus and go back to their blocks as totals. No table of words or
+pairs is ever held in one place: the number of ranges grows with the corpus, and
+a pair in every text is one entry per block.
 """
 
 from __future__ import annotations
 
 import secrets
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,15 @@ from caretide.llm import words as w
 from caretide.sources.tables import work_dir, write_snapshot
 
 BLOCK_BYTES = 4 << 20
-MIN_PAIR_SHARE = 2e-6
 DISCOUNT = 0.75
 
+#: Ranges of hashes: at least so many, and one for so many words of text.
+MIN_RANGES = 64
+RANGE_WORDS = 2_000_000
+
+PIECES = "range int, block long, size long, hashes binary, counts binary"
+TOTALS = "block long, range int, size long, totals binary, different long"
+
 
 def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     """One hash for two neighbouring words, given by their hashes."""
@@ -40,66 +48,105 @@ def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with their first bytes together, then the second ones and so on, compressed."""
-    return pa.compress(numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    """64-bit numbers with their first bytes together, then the second ones and so on, compressed."""
+    return pa.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(packed: pa.Buffer, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8).reshape(4, size)
-    return np.ascontiguousarray(planes.T).view(np.int32).reshape(-1)
+def _unpacked(packed: pa.Scalar, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
 
 
-def pack_block(texts: pa.Array, learned: np.ndarray) -> dict[str, np.ndarray]:
-    """The words of some texts as numbers into the block's word list, with training counts.
+class Block(NamedTuple):
+    """Some texts as numbers into the list of their different words."""
 
-    All word pairs are listed with their counts.
-    """
+    n_words: np.ndarray
+    tokens: np.ndarray
+    words: np.ndarray
+    learned: np.ndarray
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where a token follows another one of its text, the different pairs in order of hash, and which is where."""
+        first = np.zeros(len(self.tokens) + 1, bool)
+        first[np.r_[0, np.cumsum(self.n_words)]] = True
+        inner = np.flatnonzero(~first[:-1])
+        found = pair_key(self.words[self.tokens[inner - 1]], self.words[self.tokens[inner]])
+        return inner, *np.unique(found, return_inverse=True)
+
+    def training(self) -> np.ndarray:
+        """Whether each token is learned from."""
+        return np.repeat(self.learned, self.n_words)
+
+
+def pack_block(texts: pa.Array, learned: np.ndarray) -> Block:
     found = [w.words(block, ~w.BLANKS) for block in w.blocks(texts, lower=True)]
     n_words = np.concatenate([f.counts() for f in found])
     words, tokens, seen = np.unique(np.concatenate([f.hash for f in found]), return_inverse=True, return_counts=True)
     rank = np.argsort(-seen, kind="stable")  # frequent words get small numbers, which compress well
     place = np.empty(len(words), np.int64)
     place[rank] = np.arange(len(words))
-    words, tokens = words[rank], place[tokens]
-    row = np.repeat(np.arange(len(n_words)), n_words)
-    training = learned[row]
-    follows = np.flatnonzero((row[1:] == row[:-1]) & training[1:]) if len(row) else np.zeros(0, np.int64)
-    pairs, count = np.unique(tokens[follows] * len(words) + tokens[follows + 1], return_counts=True)
+    return Block(n_words, place[tokens], words[rank], learned)
+
+
+def _read_block(row: pa.RecordBatch | pa.Table) -> Block:
+    """The block in the first row of a table."""
+    n_texts, size, n_different = (row.column(c)[0].as_py() for c in ("n_texts", "size", "n_different"))
+    return Block(
+        _unpacked(row.column("n_words")[0], n_texts), _unpacked(row.column("tokens")[0], size),
+        _unpacked(row.column("words")[0], n_different).view(np.uint64),
+        _unpacked(row.column("learned")[0], n_texts).astype(bool))
+
+
+def _pieces(block: int, hashes: np.ndarray, counts: np.ndarray, ranges: int) -> dict[str, pa.Array]:
+    """Sorted ``hashes`` and their ``counts``, one row of them for each kind, cut into ranges of hashes."""
+    of = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    cuts = np.searchsorted(of, np.arange(ranges + 1, dtype=np.uint64))
+    filled = np.flatnonzero(np.diff(cuts))
+    spans = [(cuts[i], cuts[i + 1]) for i in filled]
     return {
-        "n_words": n_words, "tokens": tokens, "words": words,
-        "trained": np.bincount(tokens[training], minlength=len(words)),
-        "before": words[pairs // max(1, len(words))], "after": words[pairs % max(1, len(words))], "pairs": count,
+        "range": pa.array(filled, pa.int32()), "block": pa.array([block] * len(spans), pa.int64()),
+        "size": pa.array([b - a for a, b in spans], pa.int64()),
+        "hashes": pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0)).view(np.int64)) for a, b in spans], pa.binary()),
+        "counts": pa.array([_packed(counts[:, a:b].reshape(-1)) for a, b in spans], pa.binary()),
     }
 
 
-class PairArcs:
-    """Arcs from word to word and the failure weight of each word that has any."""
-
-    def __init__(self, before: np.ndarray, after: np.ndarray, count: np.ndarray, count_before: np.ndarray,
-                 root_after: np.ndarray):
-        """``count_before`` is how often the first word occurs, ``root_after`` the second's probability at the root."""
-        share = (count - DISCOUNT) / count_before
-        self.states, of = np.unique(before, return_inverse=True)
-        left = 1 - np.bincount(of, share, len(self.states))
-        others = 1 - np.bincount(of, root_after, len(self.states))
-        self.failures = np.log10(np.maximum(left, 1e-9) / np.maximum(others, 1e-9))
-        keys = pair_key(before, after)
-        order = np.argsort(keys)
-        self.keys, self.weights = keys[order], np.log10(share)[order]
-
-    def walk(self, words: np.ndarray, root: np.ndarray, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 weight of each token; ``root`` has the root's arcs, ``first`` marks tokens that start a text."""
-        total = root[tokens]
-        if not len(self.keys):
-            return total
-        state = np.minimum(np.searchsorted(self.states, words), len(self.states) - 1)
-        state = np.where(self.states[state] == words, state, -1)
-        inner = np.flatnonzero(~first[1:] & (state[tokens[:-1]] >= 0)) + 1
-        keys = pair_key(words[tokens[inner - 1]], words[tokens[inner]])
-        arc = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        total[inner] = np.where(
-            self.keys[arc] == keys, self.weights[arc], self.failures[state[tokens[inner - 1]]] + total[inner])
-        return total
+def _add_up(pieces: DataFrame, kinds: int) -> DataFrame:
+    """The pieces with corpus-wide totals in place of counts.
+
+    A last kind is added: 1 in one of the blocks that count a hash at all, 0 elsewhere. ``different``
+    is the sum of it.
+    """
+    def add(found: pa.Table) -> pa.Table:
+        sizes = found.column("size").to_pylist()
+        hashes = np.concatenate([
+            np.cumsum(_unpacked(x, n).view(np.uint64), dtype=np.uint64) for x, n in zip(found.column("hashes"), sizes)])
+        counts = np.concatenate([
+            _unpacked(x, kinds * n).reshape(kinds, n) for x, n in zip(found.column("counts"), sizes)], axis=1)
+        different, at = np.unique(hashes, return_inverse=True)
+        counted = np.flatnonzero(counts[0])
+        one = np.full(len(different), -1)
+        one[at[counted]] = counted
+        marked = np.zeros(len(hashes), np.int64)
+        marked[one[one >= 0]] = 1
+        totals = np.stack([*(np.bincount(at, c, len(different)).astype(np.int64)[at] for c in counts), marked])
+        bounds = np.r_[0, np.cumsum(sizes)]
+        spans = list(zip(bounds[:-1], bounds[1:]))
+        return pa.table({
+            "block": found.column("block"), "range": found.column("range"), "size": found.column("size"),
+            "totals": pa.array([_packed(totals[:, a:b].reshape(-1)) for a, b in spans], pa.binary()),
+            "different": pa.array([int(marked[a:b].sum()) for a, b in spans], pa.int64()),
+        })
+
+    return pieces.groupBy("range").applyInArrow(add, TOTALS)
+
+
+def _read_totals(found: pa.Table, kinds: int) -> np.ndarray:
+    """The totals of one block in order of hash, a row for each kind."""
+    found = found.sort_by("range")
+    return np.concatenate([np.zeros((kinds, 0), np.int64), *(
+        _unpacked(x, kinds * n).reshape(kinds, n)
+        for x, n in zip(found.column("totals"), found.column("size").to_pylist()))], axis=1)
 
 
 def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -132,79 +179,76 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
                 arrays = {
                     "block": pa.array([secrets.randbits(63)], pa.int64()),
                     "keys": pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), part.column("key")),
-                    "ends": pa.array([int(known.sum())]),
+                    "ends": pa.array([int(known.sum())]), "trained": pa.array([int(found.training().sum())]),
+                    "n_texts": pa.array([b - a]), "size": pa.array([len(found.tokens)]),
+                    "n_different": pa.array([len(found.words)]),
                 }
-                for name in ("words", "trained", "before", "after", "pairs"):
-                    values = pa.array(found[name].view(np.int64))
-                    arrays[name] = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                for name in ("n_words", "tokens"):
-                    arrays[name] = pa.array([_packed(found[name])], pa.binary())
+                for name, values in found._asdict().items():
+                    arrays[name] = pa.array([_packed(values)], pa.binary())
                 yield pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
     blocks = write_snapshot(rows.mapInArrow(pack, (
-        f"block long, keys array<{key_type}>, ends long, words array<long>, trained array<long>, "
-        "before array<long>, after array<long>, pairs array<long>, n_words binary, tokens binary")),
-        work_dir(spark, "language_model"))
-
-    listed = blocks.select("block", "trained", F.posexplode("words").alias("pos", "word"))
-    counts = write_snapshot(
-        listed.select("word", F.get("trained", F.col("pos")).alias("trained")).where("trained > 0")
-        .groupBy("word").agg(F.sum("trained").alias("count")), work_dir(spark, "language_model"))
-    ends = blocks.agg(F.sum("ends")).first()[0] or 0
-    n_words, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    total, distinct = (n_words or 0) + ends, distinct + (ends > 0)
-
-    common = (
-        blocks.select(F.explode(F.arrays_zip("before", "after", "pairs")).alias("p")).select("p.*")
-        .groupBy("before", "after").agg(F.sum("pairs").alias("pairs"))
-        .where(F.col("pairs") >= MIN_PAIR_SHARE * total)
-        .join(counts.select(F.col("word").alias("before"), F.col("count").alias("count_before")), "before")
-        .join(counts.select(F.col("word").alias("after"), F.col("count").alias("count_after")), "after")
-        .toPandas()  # 1 / MIN_PAIR_SHARE rows at most
-    )
-    arcs = spark.sparkContext.broadcast(PairArcs(
-        *(common[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "after")),
-        *(common[c].to_numpy(np.float64) for c in ("pairs", "count_before")),
-        (common["count_after"].to_numpy(np.float64) - DISCOUNT) / max(total, 1)))
-
-    # Only words as common as the rarest arc can be part of one; the others stay without their hash.
-    answers = (
-        listed.select("block", "pos", "word").join(counts, "word")
-        .groupBy("block").agg(
-            F.collect_list("pos").alias("pos"), F.collect_list("count").alias("count"),
-            F.collect_list(F.when(F.col("count") >= MIN_PAIR_SHARE * total, F.struct("pos", "word"))).alias("common"))
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        f"block long, keys array<{key_type}>, ends long, trained long, n_texts long, size long, n_different long, "
+        "n_words binary, tokens binary, words binary, learned binary")), work_dir(spark, "language_model"))
+    ends, trained, size = (x or 0 for x in blocks.agg(F.sum("ends"), F.sum("trained"), F.sum("size")).first())
+    total, ranges = trained + ends, max(MIN_RANGES, size // RANGE_WORDS)
+    packed = blocks.drop("keys", "ends", "trained")
+
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                n = _unpacked(row.column("n_words")[0].as_buffer(), len(row.column("keys")[0]))
-                tokens = _unpacked(row.column("tokens")[0].as_buffer(), int(n.sum()))
-                words = np.zeros(int(tokens.max(initial=-1)) + 1, np.uint64)
-                count = np.zeros(len(words) + 1, np.int64)  # the last place is the end of a text
-                count[-1] = ends
-                if row.column("pos")[0].is_valid:
-                    count[row.column("pos").flatten().to_numpy()] = row.column("count").flatten().to_numpy()
-                    at, common = row.column("common").flatten().flatten()
-                    words[at.to_numpy()] = common.to_numpy().view(np.uint64)
-                unseen = DISCOUNT * distinct / total if total else 1.0
-                root = np.log10(np.where(count > 0, (count - DISCOUNT) / max(total, 1), unseen))
-                base = np.log10((count + 1) / (total + distinct + 1))
-                bounds = np.r_[0, np.cumsum(n)]
-                first = np.zeros(len(tokens) + 1, bool)
-                first[bounds[:-1]] = True
-                walked = arcs.value.walk(words, root, tokens, first[:-1])
-                sums = [
-                    np.diff(np.r_[0.0, np.cumsum(each)][bounds]) + end
-                    for each, end in ((base[tokens], base[-1]), (walked, root[-1]), (count[tokens] > 0, count[-1] > 0))]
-                yield pa.RecordBatch.from_arrays([
-                    row.column("keys").flatten(), pa.array(n.astype(np.int64) + 1),
-                    pa.array(np.rint(sums[2]).astype(np.int64)), pa.array(np.full(len(n), total, np.int64)),
-                    pa.array(sums[0]), pa.array(sums[1]),
-                ], [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return blocks.select("block", "keys", "n_words", "tokens").join(
-        answers, "block", "left",
-    ).mapInArrow(score, (
+                block = _read_block(batch.slice(i, 1))
+                inner, pairs, at = block.pairs()
+                count = np.bincount(at[block.training()[inner]], minlength=len(pairs))
+                yield pa.RecordBatch.from_pydict(_pieces(batch.column("block")[i].as_py(), pairs, count[None], ranges))
+
+    pair_totals = write_snapshot(_add_up(packed.mapInArrow(list_pairs, PIECES), 1), work_dir(spark, "language_model"))
+
+    def list_words(row: pa.Table, found: pa.Table) -> pa.Table:
+        """Each word's occurrences, those before another word, and its different next words marked in this block."""
+        block = _read_block(row)
+        inner, pairs, at = block.pairs()
+        marked, before = _read_totals(found, 2)[1], np.zeros(len(pairs), np.int64)
+        before[at] = block.tokens[inner - 1]
+        training, n = block.training(), len(block.words)
+        counts = np.stack([
+            np.bincount(block.tokens[training], minlength=n),
+            np.bincount(block.tokens[inner - 1][training[inner]], minlength=n),
+            np.bincount(before[marked > 0], minlength=n)])
+        order = np.argsort(block.words)
+        return pa.table(_pieces(row.column("block")[0].as_py(), block.words[order], counts[:, order], ranges))
+
+    listed = packed.groupBy("block").cogroup(pair_totals.groupBy("block")).applyInArrow(list_words, PIECES)
+    word_totals = write_snapshot(_add_up(listed, 3), work_dir(spark, "language_model"))
+    distinct = (word_totals.agg(F.sum("different")).first()[0] or 0) + (ends > 0)
+
+    def score(row: pa.Table, found: pa.Table) -> pa.Table:
+        block = _read_block(row)
+        n, tokens = block.n_words, block.tokens
+        of_words = found.column("of_words")
+        count, followed, followers = np.zeros((3, len(block.words) + 1), np.int64)  # the last place is the end of a text
+        order = np.argsort(block.words)
+        count[order], followed[order], followers[order], _ = _read_totals(found.filter(of_words), 4)
+        count[-1] = ends
+        unseen = DISCOUNT * distinct / total if total else 1.0
+        root = np.where(count > 0, (count - DISCOUNT) / max(total, 1), unseen)
+        base = np.log10((count + 1) / (total + distinct + 1))
+        failure = np.where(count > 0, (count - followed + DISCOUNT * followers) / np.maximum(count, 1), 1.0)
+        inner, _, at = block.pairs()
+        pairs, before = _read_totals(found.filter(pc.invert(of_words)), 2)[0][at], tokens[inner - 1]
+        walked = root[tokens]
+        walked[inner] = np.maximum(pairs - DISCOUNT, 0) / np.maximum(count[before], 1) + failure[before] * walked[inner]
+        bounds = np.r_[0, np.cumsum(n)]
+        sums = [
+            np.diff(np.r_[0.0, np.cumsum(each)][bounds]) + end
+            for each, end in (
+                (base[tokens], base[-1]), (np.log10(walked), np.log10(root[-1])), (count[tokens] > 0, count[-1] > 0))]
+        return pa.table({
+            key: row.column("keys").combine_chunks().flatten(), "n_tokens": n + 1,
+            "n_known": np.rint(sums[2]).astype(np.int64), "train_tokens": np.full(len(n), total, np.int64),
+            "base_score": sums[0], "score": sums[1],
+        })
+
+    totals = pair_totals.withColumn("of_words", F.lit(False)).union(word_totals.withColumn("of_words", F.lit(True)))
+    return blocks.drop("ends", "trained").groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, (
         f"`{key}` {key_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

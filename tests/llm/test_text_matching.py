@@ -192,6 +192,20 @@ def test_likelihood_of_next_words_adds_up_to_one(spark):
     assert sum(following) + root_end == pytest.approx(1, abs=0.08)
 
 
+def test_likelihood_knows_rare_pairs_of_a_large_corpus(spark):
+    # 600,000 words of filler around two made-up pairs that occur once each
+    rows = [(0, "red fox", True), (1, "blue hen", True), (2, "red fox", False), (3, "red hen", False)]
+    rows += [(i, "x y " * 30_000, True) for i in range(10, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean")
+    got = {r["doc_id"]: r for r in language_model.score_texts(docs, docs["learned"]).collect()}
+    total = 600_000 + 4 + 12
+    root = (1 - 0.75) / total
+    end = math.log10((12 - 0.75) / total)
+    assert got[2]["train_tokens"] == total
+    assert got[2]["score"] == pytest.approx(math.log10(root) + math.log10(0.25 + 0.75 * root) + end)
+    assert got[3]["score"] == pytest.approx(math.log10(root) + math.log10(0.75 * root) + end)
+
+
 def test_likelihood_does_not_depend_on_how_the_table_is_cut(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(["left", "right", *random_words(rng, 5, 40)])) for i in range(40)]
