@@ -1,12 +1,12 @@
 """Removing passages of whole lines that the corpus has already had.
 
-Every line gets a hash. From each line on, the shortest run of lines with
-``min_words`` words is a window, and the smallest line hash in it is its
-fingerprint. Two texts that share a passage of that length share the windows
-inside it and so, for certain, their fingerprints. Windows meet at their
-fingerprint, equal ones are matched to the first in corpus order, and later
-windows that touch or overlap join up, which extends each match to both sides
-as far as it goes. Only lines in such later runs are deleted.
+Every line gets a hash. The shortest run of lines with ``min_words`` words that
+begins at a line is a window, and so is the shortest one that ends at it. Each
+line of a longer run lies in a window inside that run, so the windows that came
+earlier in the corpus cover repeated passages to their full length, up to the
+first and the last line. Equal windows are matched to the first in corpus order,
+and only lines in later ones are deleted. Two hashes, of the lines in order and
+the smallest of a line, tell windows apart.
 
 Occurrences are never paired with each other: each window is compared with the
 first of its kind, found by a partial aggregation, so a passage that a third
@@ -42,12 +42,20 @@ def line_windows(texts: pa.Array, min_words: int = MIN_WORDS) -> dict[str, np.nd
         last = np.searchsorted(total, before + min_words) - 1  # the line that completes the window
         first = np.flatnonzero((last < len(filled)) & (row[np.minimum(last, len(filled) - 1)] == row))
         last = last[first]
+        # Runs that end at a line; those that also are the shortest from their first line are there already.
+        begin = np.searchsorted(total, total[1:] - min_words, "right") - 1
+        finish = np.flatnonzero((begin >= 0) & (row[begin] == row))
+        begin = begin[finish]
+        longer = total[finish] - total[begin] >= min_words
+        first, last = np.r_[first, begin[longer]], np.r_[last, finish[longer]]
+        order = np.argsort(first, kind="stable")
+        first, last = first[order], last[order]
         smallest, content = line[first], line[first]
         for k in range(1, int((last - first).max(initial=0)) + 1):
             more = np.flatnonzero(first + k <= last)
             following = line[first[more] + k]
             smallest[more] = np.minimum(smallest[more], following)
-            content[more] = w.mix(content[more] + following)
+            content[more] = w.mix(content[more] * np.uint64(0x9E3779B97F4A7C15) + following)  # order counts
         origin = block.offsets[row[first]]
         parts.append((row[first] + block.first, smallest, content, start[first] - origin, end[last] - origin))
     names = ("row", "fingerprint", "content", "start", "end")

@@ -154,7 +154,6 @@ def test_repeated_lines_match_brute_force(spark):
                     window = tuple(lines[i] for i in real[a:b + 1])
                     windows.append((d, real[a], real[b], window))
                     seen.setdefault(window, (d, real[a]))
-                    break
     for d, (key, text) in enumerate(order):
         gone = {i for e, a, b, x in windows if e == d and seen[x] < (d, a) for i in range(a, b + 1)}
         want[key, tuple(x for i, x in enumerate((text or "").split("\n")) if i not in gone and x.split())] += 1
@@ -164,6 +163,14 @@ def test_repeated_lines_match_brute_force(spark):
         (r["doc_id"], tuple(x for x in (r["text"] or "").split("\n") if x.split())) for r in rows) == want
 
 
+def test_short_last_line_of_a_repeated_passage_goes_too(spark):
+    long, short = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(40))
+    docs = spark.createDataFrame(
+        [(1, f"{long}\n{short}\none"), (2, f"start\n{long}\n{short}\ntwo"), (3, f"{short}\nthree")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_runs.remove_repeated_lines(docs).collect()}
+    assert got == {1: f"{long}\n{short}\none", 2: "start\ntwo", 3: f"{short}\nthree"}
+
+
 def test_likelihood_counts_and_sums(spark):
     rng = random.Random(2)
     texts = [" ".join(random_words(rng, rng.randrange(60), 50)) for _ in range(80)] + [None, "", "Never seen-before", "W1  w1\tW2"]
