@@ -49,7 +49,6 @@ SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ka ke la le lo ma me mo na ne no ra re ro sa se ta te va ve".split(),
     "cyrillic": "ба бе бо да де до га го ка ке ла ле ло ма ме мо на не но ра ре ро са се та те ва ве".split(),
 }
-MAX_DRAWS = 12
 
 
 def value_type(value: Column) -> Column:
@@ -86,11 +85,13 @@ def _draw(kind: Column, core: Column, turn: Column, key: str) -> Column:
                     .when(hexadecimal, F.substring(F.lit(letters), number(6, i) + 1, F.lit(1)))
                     .when(F.rlike(c, F.lit("[a-z]")), F.substring(F.lit(letters), number(26, i) + 1, F.lit(1)))
                     .when(F.rlike(c, F.lit("[A-Z]")), F.substring(F.lit(letters.upper()), number(26, i) + 1, F.lit(1)))
+                    .when(F.rlike(c, F.lit(r"\p{L}")), F.substring(F.lit(letters), number(26, i) + 1, F.lit(1)))
+                    .when(F.rlike(c, F.lit(r"\p{N}")), number(10, i).cast("string"))
                     .otherwise(c)
                 )
             return F.array_join(F.transform(F.split(text, ""), other), "")
 
-        # Short addresses run out of combinations; later draws are longer.
+        # Short values run out of combinations; later draws are longer.
         longer = F.when(turn > 3, F.substring(seed, F.lit(1), turn)).otherwise(F.lit(""))
         domain = F.substring_index(core, "@", -1)
         reserved = F.rlike(domain, F.lit(r"(?:^|\.)example\.(?:com|net|org)\z"))
@@ -98,6 +99,8 @@ def _draw(kind: Column, core: Column, turn: Column, key: str) -> Column:
             alike(F.substring_index(core, "@", 1), F.lit(0)), longer, F.lit("@"),
             F.when(reserved, domain).otherwise(pick(["example.com", "example.net", "example.org"], F.lit("domain"))))
         ip = F.concat_ws(".", *[(number(254, F.lit(i)) + 1).cast("string") for i in range(4)])
+        ip = F.when(turn > 3, F.concat(F.lit("2001:db8::"), F.concat_ws(
+            ":", *[F.substring(seed, 4 * i + 1, 4) for i in range(4)]))).otherwise(ip)
         title, names = F.substring_index(core, " ", 1), F.size(F.split(core, " ")) - 1
         female = F.rlike(title, F.lit(rf"^(?:{_FEMALE})\.?\z"))
 
@@ -111,8 +114,12 @@ def _draw(kind: Column, core: Column, turn: Column, key: str) -> Column:
         name = F.when(F.rlike(core, F.lit(r"\p{IsCyrillic}\z")), person("cyrillic")).otherwise(person("latin"))
         kept = F.when(kind == "key", 4).when(kind == "card", 1).when(
             kind == "phone", F.greatest(F.char_length(core) - 10, F.lit(0))).otherwise(0)
-        return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).otherwise(
-            alike(core, kept))
+        more = F.when(kind.isin("card", "phone"), F.translate(longer, "abcdef", "012345")).when(
+            kind == "key", F.upper(longer)).otherwise(longer)
+        # A secret of symbols alone has nothing to exchange.
+        symbols = (kind == "secret") & ~F.rlike(core, F.lit(r"[\p{L}\p{N}]"))
+        return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).when(
+            symbols, F.substring(seed, F.lit(1), turn + 8)).otherwise(F.concat(alike(core, kept), more))
 
     return let(digest, of)
 
@@ -124,14 +131,15 @@ def _written_like(value: Column, kind: Column, surrogate: Column) -> Column:
     at = lambda chars, i: F.char_length(F.regexp_replace(F.array_join(F.slice(chars, 1, i + 1), ""), r"\D", "")) - 1
     spaced = let(F.split(value, ""), lambda chars: F.array_join(F.transform(
         chars, lambda c, i: F.when(F.rlike(c, F.lit(r"\d")), F.get(digits, at(chars, i))).otherwise(c)), ""))
-    return F.when(kind.isin("card", "phone"), spaced).otherwise(surrogate)
+    rest = F.substring(surrogate, F.char_length(F.regexp_replace(value, r"\D", "")) + 1, F.char_length(surrogate))
+    return F.when(kind.isin("card", "phone"), F.concat(spaced, rest)).otherwise(surrogate)
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     """One row per different ``kind`` and ``core`` with its ``surrogate``, all different and none of them a core."""
     spark = values.sparkSession
     cores = values.select("kind", "core").distinct().withColumn("turn", F.lit(0))
-    for _ in range(MAX_DRAWS):
+    while True:  # later draws are longer, so each value finds a free one
         drawn = write_snapshot(
             cores.select("kind", "core", "turn", _draw(F.col("kind"), F.col("core"), F.col("turn"), key).alias("surrogate")),
             work_dir(spark, "surrogates"))
@@ -144,7 +152,6 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
         if judged.where("again").isEmpty():
             return drawn.select("kind", "core", "surrogate")
         cores = judged.select("kind", "core", (F.col("turn") + F.col("again").cast("int")).alias("turn"))
-    raise RuntimeError(f"values still share replacements after {MAX_DRAWS} draws")
 
 
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key: str = "doc_id") -> DataFrame:
