@@ -25,15 +25,20 @@ from caretide.sources.tables import work_dir, write_snapshot
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MALE = "Mr|Herr|Monsieur|Señor|господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа"
+#: The name of a secret, and what stands between it and the value or its quote.
+_SECRET = (
+    r"(?i:password|passwd|passphrase|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
+    r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}")
 
 #: What counts as a value of each type, tried in this order.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
-    "card": r"(?<![\w])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "card": r"(?<!\w)(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|3\d{3}[ -]\d{6}[ -]\d{4,5}|[3-6]\d{12,18})(?!\w)",
+    "phone": r"(?<![\w+])(?:\+\d(?:[ ./()-]{0,2}\d){6,14}|[2-9]\d{9}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
     "key": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)",
-    "secret": r"(?<=password=)[^\s\"']+|(?<=token = \")[^\"\s]+",
+    "secret": (
+        rf"(?<=[:=\"' \t])(?:(?<={_SECRET}\")[^\"\n]+(?=\")|(?<={_SECRET}')[^'\n]+(?=')|(?<={_SECRET}[\"']?)[^\s\"']+)"),
     "name": rf"(?<!\w)(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY_VALUE = "|".join(f"(?:{p})" for p in PATTERNS.values())
