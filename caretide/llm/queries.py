@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretide.llm import (
-    contamination, importance, language_model, line_runs, mixing, near_texts, passages, samples, surrogates, toxicity,
-    url_rules,
+    contamination, importance, language_model, line_runs, mixing, near_texts, passages, samples, substrings, surrogates,
+    toxicity, url_rules,
 )
-from caretide.llm.columns import remainder, word_count
+from caretide.llm.columns import blank_words, remainder, word_count
 from caretide.sources.tables import table_path
 
 URL_RULES = (
@@ -79,6 +79,14 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_runs.remove_repeated_lines(docs).select("doc_id", "removed_bytes", "text")
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document repeat 20 earlier words or more, and a digest of those that are left."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
+    left = F.coalesce(F.array_join(blank_words(F.col("text")), " "), F.lit(""))
+    return substrings.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(left, 256).alias("kept_sha256"))
+
+
 def near_text_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents connected by sharing 90 % of their runs of three words."""
     docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
