@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from caretide.functions.columns import neg_epoch_micros
 from caretide.model import PATIENT
+from caretide.operators.ordered import latest_at
 
 ENCOUNTER_COLUMNS = ["id", "patient_id", "status", "encounter_date"]
 OBSERVATION_COLUMNS = ["id", "patient_id", "type", "value", "unit", "recorded_at"]
@@ -411,3 +412,15 @@ def observation_value_issues(observation: DataFrame) -> DataFrame:
         .groupBy("type", "unit", value_kind("value").alias("value_kind"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def request_encounters(request: DataFrame, encounter: DataFrame) -> DataFrame:
+    """Each medication request with the patient's latest encounter at or before the request.
+
+    Encounters of any status count; of several at the same time, the one with the smallest id. A
+    request without one keeps its row with NULLs.
+    """
+    asked = request.select(F.col("id").alias("request_id"), "patient_id", F.col("created_at").alias("requested_at"))
+    found = latest_at(
+        asked, encounter, "patient_id", "requested_at", "encounter_date", F.struct("id", "encounter_date"), "_encounter")
+    return found.select(*asked.columns, F.col("_encounter.id").alias("encounter_id"), "_encounter.encounter_date")

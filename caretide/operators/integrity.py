@@ -352,6 +352,36 @@ def batch_violations(existing: DataFrame, batch: DataFrame, spec: TableSpec,
     return union_all(frames)
 
 
+def rules_broken(rows: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame],
+                 keys: list[list[Column]]) -> DataFrame:
+    """``rows`` with ``rules``, the sorted names of the rules each breaks: domain, foreign_key, length, not_null, unique.
+
+    ``accepted`` has the rows of each referenced table that a reference may name; ``keys`` lists the
+    unique keys. Repeated keys and missing references are found among distinct values and
+    come back as flags, so a parent with very many children is looked up once.
+    """
+    for i, key in enumerate(keys):
+        names = [f"_key{i}_{j}" for j in range(len(key))]
+        rows = rows.withColumns(dict(zip(names, key)))
+        complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+        repeated = rows.where(complete).groupBy(*names).agg((F.count("*") > 1).alias(f"_unique{i}"))
+        rows = rows.join(repeated.where(f"_unique{i}"), names, "left").drop(*names)
+    for i, ref in enumerate(spec.references):
+        parents = accepted[ref.parent].select(F.col("id").alias(ref.column)).distinct()
+        missing = rows.where(F.col(ref.column).isNotNull()).select(ref.column).distinct().join(
+            parents, ref.column, "left_anti")
+        rows = rows.join(missing.withColumn(f"_foreign{i}", F.lit(True)), ref.column, "left")
+    found = {
+        "domain": [~F.col(c).isin(*values) for c, values in spec.domains.items()],
+        "foreign_key": [F.col(f"_foreign{i}") for i in range(len(spec.references))],
+        "length": [trimmed_length(c) > n for c, n in spec.length_limits.items()],
+        "not_null": [F.col(c).isNull() for c in spec.required],
+        "unique": [F.col(f"_unique{i}") for i in range(len(keys))],
+    }
+    broken = [F.when(reduce(lambda a, b: a | b, conditions), F.lit(rule)) for rule, conditions in found.items() if conditions]
+    return rows.select(*spec.column_names, F.array_compact(F.array(*broken)).alias("rules"))
+
+
 def cascade_delete(tables: dict[str, DataFrame], table: str, ids: DataFrame) -> dict[str, DataFrame]:
     """New versions of ``table`` and every table it cascades to, without the deleted rows.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretide.operators import clinical, cohorts, sketches
+from caretide.operators import clinical, cohorts, measurements, sketches
 from caretide.sources.tables import read_table
 
 
@@ -403,3 +403,40 @@ GROUP BY ALL
 def observation_value_issues(spark: SparkSession, root: str) -> DataFrame:
     """Observation rows per type, unit and value kind (numeric, ratio, censored, padded, empty, other)."""
     return clinical.observation_value_issues(_t(spark, root, "observation"))
+
+
+REQUEST_ENCOUNTERS_SQL = """
+SELECT r.id AS request_id, r.patient_id, r.created_at AS requested_at, e.id AS encounter_id, e.encounter_date
+FROM medication_request r
+ASOF LEFT JOIN (SELECT patient_id, encounter_date, min(id) AS id FROM encounter
+                WHERE encounter_date IS NOT NULL GROUP BY patient_id, encounter_date) e
+  ON r.patient_id = e.patient_id AND r.created_at >= e.encounter_date
+"""
+
+
+def request_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Each medication request with the patient's latest encounter up to then."""
+    return clinical.request_encounters(_t(spark, root, "medication_request"), _t(spark, root, "encounter"))
+
+
+OBSERVATION_MEASUREMENTS_SQL = r"""
+WITH texts AS (
+  SELECT *, trim(value, ' ') AS whole FROM (SELECT DISTINCT ON (id) * FROM observation) o),
+bare AS (
+  SELECT *, CASE WHEN unit <> '' AND suffix(whole, unit)
+                 THEN trim(left(whole, length(whole) - length(unit)), ' ') ELSE whole END AS reading FROM texts),
+numbers AS (
+  SELECT *, regexp_extract(reading, '^(-?[0-9]+(\.[0-9]+)?)( */ *(-?[0-9]+(\.[0-9]+)?))?$', 1) AS a,
+            regexp_extract(reading, '^(-?[0-9]+(\.[0-9]+)?)( */ *(-?[0-9]+(\.[0-9]+)?))?$', 4) AS b FROM bare),
+parsed AS (SELECT *, CAST(nullif(a, '') AS DOUBLE) AS v1, CAST(nullif(b, '') AS DOUBLE) AS v2 FROM numbers)
+SELECT id, patient_id, lower(regexp_replace(trim(type, ' '), ' +', ' ', 'g')) AS type_name,
+       CASE unit WHEN '°F' THEN (v1 - 32) * 5 / 9 WHEN 'lb' THEN v1 * CAST(0.45359237 AS DOUBLE) ELSE v1 END AS value_1,
+       CASE unit WHEN '°F' THEN (v2 - 32) * 5 / 9 WHEN 'lb' THEN v2 * CAST(0.45359237 AS DOUBLE) ELSE v2 END AS value_2,
+       CASE unit WHEN '°F' THEN '°C' WHEN 'lb' THEN 'kg' ELSE unit END AS unit_name, recorded_at
+FROM parsed
+"""
+
+
+def observation_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Observations with their readings as numbers, temperatures in °C and weights in kg."""
+    return measurements.observation_measurements(_t(spark, root, "observation"))

@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretide.model import (
+    ASSIGNMENT_OPEN_START,
     CLINICAL_TABLES,
     ENCOUNTER,
     MODEL_TABLES,
     SPECS,
     TASK_ASSIGNMENT,
     TASK_TABLES,
+    TableSpec,
 )
 from caretide.operators import integrity
 from caretide.plans import integrity_reports as sql
@@ -64,6 +66,11 @@ def task_load_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return integrity.union_all(frames)
 
 
+def _declared(df: DataFrame, name: str) -> DataFrame:
+    """The columns of a model table with their declared comments."""
+    return df.select([F.col(f.name).alias(f.name, metadata=f.metadata) for f in SPECS[name].schema.fields])
+
+
 def load_all_or_nothing(tables: dict[str, DataFrame], violations: DataFrame, out_dir: str) -> DataFrame:
     """Write ``violations`` to ``out_dir/violations``; write the tables only if it is empty.
 
@@ -73,10 +80,7 @@ def load_all_or_nothing(tables: dict[str, DataFrame], violations: DataFrame, out
     written = write_snapshot(violations, f"{out_dir}/violations")
     if written.isEmpty():
         folder = new_folder(0)
-        write_tables({
-            name: df.select([F.col(f.name).alias(f.name, metadata=f.metadata) for f in SPECS[name].schema.fields])
-            for name, df in tables.items()
-        }, f"{out_dir}/{folder}")
+        write_tables({name: _declared(df, name) for name, df in tables.items()}, f"{out_dir}/{folder}")
         publish(written.sparkSession, out_dir, 0, folder)
     return written
 
@@ -125,6 +129,55 @@ def quarantine_load_encounters(spark: SparkSession, root: str, out_dir: str | No
     return decided.select("id", accepted.alias("accepted"), "reasons")
 
 
+def unique_keys(spec: TableSpec) -> list[list[Column]]:
+    """The unique keys of a table as the loads check them, the stricter one of assignments included."""
+    keys = [[F.col(c) for c in key] for key in spec.unique_keys]
+    if spec is TASK_ASSIGNMENT:
+        start = F.coalesce("assigned_from", F.lit(ASSIGNMENT_OPEN_START).cast("date"))
+        keys.append([F.col("task_id"), F.col("person_id"), start])
+    return keys
+
+
+def load_accepting_rows(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Load every row that breaks no rule and quarantine the others, over any set of model tables.
+
+    Parents are decided before their children: a row that refers to a quarantined row is
+    quarantined too. Rows equal in every column count as one. Rows that share a unique key are all
+    quarantined, as nothing tells which is right.
+
+    The typed tables and, under ``quarantine``, the other rows with their ``rules`` appear at once when
+    all are written; :func:`loaded_tables` finds them. Returns (table_name, row_id, rules) of every quarantined row.
+    """
+    waiting = [spec for spec in MODEL_TABLES if spec.name in tables]
+    distinct = write_tables({s.name: tables[s.name].distinct() for s in waiting}, f"{out_dir}/_distinct")
+    spark = tables[waiting[0].name].sparkSession
+    decided: dict[str, DataFrame] = {}
+    while waiting:
+        ready = [s for s in waiting if all(r.parent in decided for r in s.references)]
+        accepted = {name: df.where("size(rules) = 0") for name, df in decided.items()}
+        paths = write_tables({
+            s.name: integrity.rules_broken(spark.read.parquet(distinct[s.name]), s, accepted, unique_keys(s))
+            for s in ready}, f"{out_dir}/_decided")
+        decided |= {name: spark.read.parquet(path) for name, path in paths.items()}
+        waiting = [s for s in waiting if s not in ready]
+
+    folder = new_folder(0)
+    write_tables(
+        {name: _declared(df.where("size(rules) = 0"), name) for name, df in decided.items()}
+        | {f"quarantine/{name}": df.where("size(rules) > 0") for name, df in decided.items()}, f"{out_dir}/{folder}")
+    publish(spark, out_dir, 0, folder)
+    return integrity.union_all([
+        df.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"), "rules")
+        for name, df in loaded_tables(spark, out_dir, [f"quarantine/{name}" for name in decided]).items()
+    ]).withColumn("table_name", F.substring_index("table_name", "/", -1))
+
+
+def quarantine_load_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load every valid row of the nine raw tables and quarantine the rest with the rules they break."""
+    return load_accepting_rows(
+        read_tables(spark, root, [t.name for t in MODEL_TABLES]), out_dir or work_dir(spark, "quarantine_load_tables"))
+
+
 VALIDATED_APPEND_CUTOFF = dt.datetime(2026, 7, 1)
 
 
@@ -272,6 +325,34 @@ SELECT id, len(reasons) = 0 AS accepted, reasons FROM (
   FROM encounter e) t
 """
 
+
+
+def _quarantine_sql() -> str:
+    """Per table the distinct rows with their rules, parents first, then the rows with any."""
+    steps = []
+    for spec in MODEL_TABLES:
+        rules = [f"CASE WHEN {c} IS NULL THEN 'not_null' END" for c in spec.required]
+        rules += [f"CASE WHEN length(rtrim({c}, ' ')) > {n} THEN 'length' END" for c, n in spec.length_limits.items()]
+        rules += [f"CASE WHEN {c} NOT IN {values} THEN 'domain' END" for c, values in spec.domains.items()]
+        rules += [
+            f"CASE WHEN {r.column} NOT IN (SELECT id FROM {r.parent}_ruled WHERE len(rules) = 0) THEN 'foreign_key' END"
+            for r in spec.references]
+        keys = [list(key) for key in spec.unique_keys]
+        if spec is TASK_ASSIGNMENT:
+            keys.append(["task_id", "person_id", f"coalesce(assigned_from, DATE '{ASSIGNMENT_OPEN_START}')"])
+        for key in keys:
+            complete = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            rules.append(f"CASE WHEN {complete} AND count(*) OVER (PARTITION BY {', '.join(key)}) > 1 THEN 'unique' END")
+        steps.append(f"{spec.name}_ruled AS (SELECT id, list_sort(list_distinct([{', '.join(rules)}])) AS rules "
+                     f"FROM (SELECT DISTINCT * FROM {spec.name}) t)")
+    found = "\nUNION ALL\n".join(
+        f"SELECT '{t.name}' AS table_name, CAST(id AS VARCHAR) AS row_id, rules FROM {t.name}_ruled WHERE len(rules) > 0"
+        for t in MODEL_TABLES)
+    return "WITH " + ",\n".join(steps) + "\n" + found
+
+
+QUARANTINE_LOAD_TABLES_SQL = _quarantine_sql()
+
 VALIDATED_APPEND_SQL = f"""
 WITH b AS (SELECT * FROM encounter
            WHERE created_at IS NULL OR NOT (created_at < TIMESTAMP '{VALIDATED_APPEND_CUTOFF.isoformat(sep=" ")}'))

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretide.model import OCCURRENCE_STATUSES, RECURRENCE_VALUES, TASK_ASSIGNMENT, TASK_OCCURRENCE
-from caretide.operators import integrity, schedule
+from caretide.operators import integrity, schedule, task_history
 from caretide.operators.keys import consecutive_ids
-from caretide.plans.task_reports import APPLY_STATUS_CHANGES_SQL, MATERIALIZE_OCCURRENCES_SQL, UPDATE_STATUS_SQL
+from caretide.plans.task_reports import (
+    APPLY_STATUS_CHANGES_SQL, MATERIALIZE_OCCURRENCES_SQL, OCCURRENCE_HISTORY_SQL, REGENERATE_OCCURRENCES_SQL,
+    UPDATE_STATUS_SQL,
+)
 from caretide.sources.tables import (
     append_batch,
     read_append_table,
@@ -108,6 +111,20 @@ def update_status(spark: SparkSession, root: str, status: str = "Completed",
     return write_snapshot(schedule.update_status(occ, status), f"{out_dir}/task_occurrence")
 
 
+def regenerate_occurrences(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write a new occurrence table that follows the task rules as they are now, begun work kept."""
+    out_dir = out_dir or work_dir(spark, "regenerate_occurrences")
+    table, stored = read_table(spark, root, "task"), read_table(spark, root, "task_occurrence")
+    return write_snapshot(task_history.regenerate_occurrences(table, stored), f"{out_dir}/task_occurrence")
+
+
+def occurrence_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every status transition of the occurrences as a history table."""
+    out_dir = out_dir or work_dir(spark, "occurrence_history")
+    changes = read_table(spark, root, "status_change")
+    return write_snapshot(task_history.occurrence_history(changes), f"{out_dir}/occurrence_history")
+
+
 # ---------------------------------------------------------------------------
 # Deletes
 

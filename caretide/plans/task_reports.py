@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretide.operators import schedule
+from caretide.operators import schedule, task_history
 from caretide.operators.clinical import busiest_key
 from caretide.sources.tables import read_table
 
@@ -380,3 +380,55 @@ def overdue_occurrences(spark: SparkSession, root: str, as_of: str = OVERDUE_AS_
     return schedule.overdue_occurrences(
         _t(spark, root, "task_occurrence"), _t(spark, root, "task_assignment"), as_of
     )
+
+
+EARLY_COMPLETIONS_SQL = """
+SELECT c.change_id, c.occurrence_id, o.task_id, c.changed_by, o.occurrence_date, c.changed_at,
+       o.occurrence_date - CAST(c.changed_at AT TIME ZONE 'UTC' AS DATE) AS days_early
+FROM (SELECT DISTINCT * FROM status_change WHERE status = 'Completed') c
+JOIN task_occurrence o ON o.id = c.occurrence_id
+WHERE CAST(c.changed_at AT TIME ZONE 'UTC' AS DATE) < o.occurrence_date
+"""
+
+
+def early_completions(spark: SparkSession, root: str) -> DataFrame:
+    """Completions recorded on a day before the occurrence was due."""
+    return task_history.early_completions(_t(spark, root, "status_change"), _t(spark, root, "task_occurrence"))
+
+
+ASSIGNMENT_HANDOVERS_SQL = """
+SELECT id AS assignment_id, task_id, before AS from_person_id, person_id AS to_person_id, assigned_from AS handed_over_on
+FROM (SELECT *, lag(person_id) OVER (PARTITION BY task_id
+                                     ORDER BY coalesce(assigned_from, DATE '1900-01-01'), id) AS before
+      FROM task_assignment) a
+WHERE before <> person_id
+"""
+
+
+def assignment_handovers(spark: SparkSession, root: str) -> DataFrame:
+    """Assignment windows that give a task to someone other than the window before."""
+    return task_history.assignment_handovers(_t(spark, root, "task_assignment"))
+
+
+OCCURRENCE_HISTORY_SQL = """
+WITH valid AS (SELECT DISTINCT occurrence_id, change_id, changed_by, status, changed_at FROM status_change
+               WHERE status IN ('Not Started', 'In Progress', 'Completed')),
+steps AS (SELECT *, lag(status) OVER (PARTITION BY occurrence_id ORDER BY changed_at, change_id) AS previous_status
+          FROM valid),
+ended AS (SELECT *, lead(changed_at) OVER (PARTITION BY occurrence_id ORDER BY changed_at, change_id) AS ended_at
+          FROM steps WHERE previous_status IS NULL OR previous_status <> status)
+SELECT occurrence_id, change_id, changed_by, previous_status, status, changed_at AS started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(changed_at)) // 1000000 AS seconds
+FROM ended
+"""
+
+REGENERATE_OCCURRENCES_SQL = f"""
+WITH e AS ({EXPAND_OCCURRENCES_SQL})
+SELECT id, task_id, occurrence_date, status, assigned_person_id, completed_at FROM task_occurrence o
+WHERE NOT coalesce(status = 'Not Started' AND completed_at IS NULL
+    AND task_id IN (SELECT id FROM task WHERE recurrence = 'none'
+                    OR (recurrence IN ('daily', 'weekly', 'monthly') AND recurrence_count IS NOT NULL))
+    AND NOT EXISTS (SELECT 1 FROM e WHERE e.task_id = o.task_id AND e.occurrence_date = o.occurrence_date), false)
+UNION ALL
+SELECT id, task_id, occurrence_date, status, assigned_person_id, completed_at FROM ({MATERIALIZE_OCCURRENCES_SQL}) m
+"""

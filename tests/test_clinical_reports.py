@@ -33,6 +33,8 @@ CASES = [
     ("duplicate_encounters", R.DUPLICATE_ENCOUNTERS_SQL),
     ("late_entries", R.LATE_ENTRIES_SQL),
     ("observation_value_issues", R.OBSERVATION_VALUE_ISSUES_SQL),
+    ("request_encounters", R.REQUEST_ENCOUNTERS_SQL),
+    ("observation_measurements", R.OBSERVATION_MEASUREMENTS_SQL),
 ]
 
 

@@ -17,6 +17,9 @@ CASES = [
     ("load_clinical_tables", loads.load_clinical_tables, loads.LOAD_CLINICAL_TABLES_SQL),
     ("load_task_tables", loads.load_task_tables, loads.LOAD_TASK_TABLES_SQL),
     ("quarantine_load_encounters", loads.quarantine_load_encounters, loads.QUARANTINE_LOAD_ENCOUNTERS_SQL),
+    ("quarantine_load_tables", loads.quarantine_load_tables, loads.QUARANTINE_LOAD_TABLES_SQL),
+    ("regenerate_occurrences", task_jobs.regenerate_occurrences, task_jobs.REGENERATE_OCCURRENCES_SQL),
+    ("occurrence_history", task_jobs.occurrence_history, task_jobs.OCCURRENCE_HISTORY_SQL),
     ("validated_append", loads.validated_append, loads.VALIDATED_APPEND_SQL),
     ("materialize_occurrences", task_jobs.materialize_occurrences, task_jobs.MATERIALIZE_OCCURRENCES_SQL),
     ("apply_status_changes", task_jobs.apply_status_changes, task_jobs.APPLY_STATUS_CHANGES_SQL),

@@ -23,6 +23,8 @@ CASES = [
     ("stamp_mismatches", R.STAMP_MISMATCHES_SQL),
     ("person_task_history", R.PERSON_TASK_HISTORY_SQL),
     ("occurrences_in_assignment", R.OCCURRENCES_IN_ASSIGNMENT_SQL),
+    ("early_completions", R.EARLY_COMPLETIONS_SQL),
+    ("assignment_handovers", R.ASSIGNMENT_HANDOVERS_SQL),
     ("effective_assignees", R.EFFECTIVE_ASSIGNEES_SQL),
     ("person_workload", R.PERSON_WORKLOAD_SQL),
     ("unassigned_occurrences", R.UNASSIGNED_OCCURRENCES_SQL),
