@@ -22,7 +22,7 @@ Arguments shared by the ``start_*`` functions:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from caretide.functions.columns import neg_epoch_micros
+from caretide.functions.columns import neg_epoch_micros, yearmonth
 from caretide.model import ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, STATUS_CHANGE_SCHEMA, TASK, TASK_OCCURRENCE
 from caretide.operators import integrity, schedule
 from caretide.operators.cohorts import with_retention
@@ -179,156 +179,154 @@ def observation_dedup_view(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Encounter quarantine
 
+_DECIDED_SCHEMA = T.StructType([*ENCOUNTER.loose_schema.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+_ENCOUNTER_TABLE_SCHEMA = T.StructType([*ENCOUNTER.loose_schema.fields, T.StructField("withdrawn", T.BooleanType())])
+
 
 def start_encounter_quarantine(spark: SparkSession, source_dir: str, patient: DataFrame,
                                practitioner: DataFrame, out_dir: str, available_now: bool = True,
-                               files_per_batch: int = 1, interval: str = "1 minute") -> list[StreamingQuery]:
+                               files_per_batch: int = 1, interval: str = "1 minute") -> StreamingQuery:
     """Validate encounters as they arrive against fixed patient and practitioner tables.
 
-    Each micro-batch appends its rows with their row-level reasons to
-    ``out_dir/received``; a streaming count per id in the state store is
-    upserted to ``out_dir/id_counts``, so an id repeated by a row arriving
-    much later turns earlier rows into quarantined ones as well.
+    Rows that pass every rule go to the table ``out_dir/encounter``, the others with their reasons to
+    ``out_dir/encounter_quarantine``. A row whose id arrives again later, however much later,
+    moves from the first table to the second with all others of that id: it is looked up by
+    the ids of the micro-batch, decided again, and marked as withdrawn where it was accepted.
     """
     enc = _source(spark, source_dir, ENCOUNTER.schema, files_per_batch)
-    received_dir = f"{out_dir}/received"
 
-    def receive(batch: DataFrame, batch_id: int) -> None:
-        decided = integrity.encounter_reasons(batch, patient, practitioner, batch.limit(0).select("id"))
-        append_batch(decided, received_dir, batch_id)
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        earlier = _decided_encounters(spark, out_dir, batch_id).join(batch.select("id").distinct(), "id", "left_semi")
+        decided = integrity.encounter_reasons(
+            batch.unionByName(earlier.select(*batch.columns)), patient, practitioner).persist()
+        repeated = decided.where(F.array_contains("reasons", "id_repeated")).select("id").distinct()
+        accepted = decided.where("size(reasons) = 0").drop("reasons").withColumn("withdrawn", F.lit(False))
+        append_batch(
+            accepted.unionByName(repeated.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True),
+            f"{out_dir}/encounter", batch_id)
+        append_batch(decided.where("size(reasons) > 0"), f"{out_dir}/encounter_quarantine", batch_id)
+        decided.unpersist()
 
-    rows = _start(enc.writeStream.foreachBatch(receive), "encounter_received", out_dir, available_now, interval)
-    counts = _start(
-        enc.groupBy("id").count().writeStream.outputMode("update")
-        .foreachBatch(_upsert_sink(f"{out_dir}/id_counts")),
-        "encounter_id_counts", out_dir, available_now, interval,
-    )
-    return [rows, counts]
+    return _start(enc.writeStream.foreachBatch(decide), "encounter_quarantine", out_dir, available_now, interval)
+
+
+def accepted_encounters_view(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The encounter table fed by the stream, as it was ``before`` a micro-batch or as it is."""
+    rows = read_latest(spark, f"{out_dir}/encounter", _ENCOUNTER_TABLE_SCHEMA, ["id"], before)
+    return rows.where("NOT withdrawn").drop("withdrawn")
+
+
+def quarantined_encounters_view(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The rejected encounters with their reasons."""
+    return read_latest(spark, f"{out_dir}/encounter_quarantine", _DECIDED_SCHEMA, ["id"], before)
 
 
-ID_COUNT_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("count", T.LongType())])
+def _decided_encounters(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    none = F.array().cast("array<string>")
+    return accepted_encounters_view(spark, out_dir, before).withColumn("reasons", none).unionByName(
+        quarantined_encounters_view(spark, out_dir, before))
 
 
 def encounter_quarantine_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per received encounter row: id, accepted and the sorted reasons."""
-    schema = T.StructType(list(ENCOUNTER.schema.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
-    received = read_append_table(spark, f"{out_dir}/received", schema)
-    counts = read_latest(spark, f"{out_dir}/id_counts", ID_COUNT_SCHEMA, ["id"]).where(
-        F.col("count") > 1
-    ).select(F.col("id").alias("_rep"))
-    joined = received.join(counts, received["id"] == counts["_rep"], "left")
-    reasons = F.array_sort(F.array_compact(F.concat(
-        F.col("reasons"), F.array(F.when(F.col("_rep").isNotNull(), F.lit("id_repeated")))
-    )))
-    decided = joined.select("id", reasons.alias("reasons"))
-    return decided.select("id", (F.size("reasons") == 0).alias("accepted"), "reasons")
-
-
-def accepted_encounters_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The encounter table fed by the stream: received rows that pass every rule."""
-    schema = T.StructType(list(ENCOUNTER.schema.fields) + [T.StructField("reasons", T.ArrayType(T.StringType()))])
-    received = read_append_table(spark, f"{out_dir}/received", schema)
-    view = encounter_quarantine_view(spark, out_dir)
-    rejected = view.where(~F.col("accepted")).select("id").distinct()
-    return received.where(F.size("reasons") == 0).join(rejected, "id", "left_anti").drop("reasons")
+    return _decided_encounters(spark, out_dir).select("id", (F.size("reasons") == 0).alias("accepted"), "reasons")
 
 
 # ---------------------------------------------------------------------------
 # Cohorts kept current
 
-FIRST_SCHEMA = T.StructType([
-    T.StructField("patient_id", T.StringType()), T.StructField("first", T.TimestampNTZType())
-])
+MONTH_COUNT_SCHEMA = T.StructType([T.StructField("yearmonth", T.StringType()), T.StructField("patients", T.LongType())])
+_VISITS = ("first", "second", "was_first", "was_second")
+VISIT_CHANGES_SCHEMA = T.StructType(
+    [T.StructField("patient_id", T.StringType()), *[T.StructField(c, T.TimestampNTZType()) for c in _VISITS]])
 
 
-def start_new_patient_cohorts(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
-                              files_per_batch: int = 1, interval: str = "1 minute") -> StreamingQuery:
-    """Keep each patient's first dated encounter current; month counts are read from it.
+def _earliest_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each patient's two earliest distinct times of a batch, so a busy patient sends few rows on."""
+    for visits in batches:
+        yield visits.drop_duplicates().sort_values("encounter_date").groupby("patient_id", dropna=False).head(2)
 
-    A late encounter earlier than a patient's known first moves the patient
-    to the earlier month: the upsert replaces the patient's row.
+
+def _two_earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a patient's new encounter times into their two earliest distinct times.
+
+    Emits those two times with the ones they replace, and only when they change.
+    """
+    prior = tuple(state.get) if state.exists else (None, None)
+    parts = [np.array([v for v in prior if v is not None], dtype="datetime64[us]")]
+    parts += [pdf["encounter_date"].to_numpy(dtype="datetime64[us]") for pdf in batches]
+    times = np.unique(np.concatenate(parts))[:2]
+    current = tuple(pd.Timestamp(t) for t in times) + (None,) * (2 - len(times))
+    if current == prior:
+        return
+    state.update(current)
+    yield pd.DataFrame({"patient_id": [key[0]]} | {
+        name: np.array([t], dtype="datetime64[us]") for name, t in zip(_VISITS, current + prior)})
+
+
+def _start_month_counts(spark: SparkSession, source_dir: str, out_dir: str, name: str,
+                        counted: Callable[[DataFrame], DataFrame], available_now: bool, files_per_batch: int,
+                        interval: str) -> StreamingQuery:
+    """Keep patients per month current in the upsert table ``out_dir/<name>``.
+
+    ``counted`` maps patients with their ``first`` and ``second`` visit to those that count, with a ``yearmonth``.
+    The state holds two times a patient. When they change, the patient leaves the month of the old times and
+    joins that of the new ones; the differences per month are added to the month rows.
     """
     enc = _source(spark, source_dir, ENCOUNTER.schema, files_per_batch)
-    firsts = enc.where(F.col("encounter_date").isNotNull()).groupBy("patient_id").agg(
-        F.min("encounter_date").alias("first")
-    )
-    return _start(
-        firsts.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/first_encounter")),
-        "new_patient_cohorts", out_dir, available_now, interval,
-    )
+    visits = enc.where(F.col("encounter_date").isNotNull()).select("patient_id", "encounter_date")
+    changes = visits.mapInPandas(_earliest_of_batch, visits.schema).groupBy("patient_id").applyInPandasWithState(
+        _two_earliest, VISIT_CHANGES_SCHEMA, "first timestamp_ntz, second timestamp_ntz", "update",
+        GroupStateTimeout.NoTimeout)
+    table_dir = f"{out_dir}/{name}"
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        sides = [
+            counted(batch.where(f"{first} IS NOT NULL").select(
+                "patient_id", F.col(first).alias("first"), F.col(second).alias("second")))
+            .select("yearmonth", F.lit(step).alias("step"))
+            for first, second, step in (("first", "second", 1), ("was_first", "was_second", -1))]
+        moved = sides[0].union(sides[1]).groupBy("yearmonth").agg(F.sum("step").alias("step")).where("step != 0")
+        months = read_latest(spark, table_dir, MONTH_COUNT_SCHEMA, ["yearmonth"], batch_id)
+        append_batch(moved.join(months, "yearmonth", "left").select(
+            "yearmonth", (F.coalesce("patients", F.lit(0)) + F.col("step")).alias("patients")), table_dir, batch_id)
 
-def new_patient_cohorts_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    firsts = read_latest(spark, f"{out_dir}/first_encounter", FIRST_SCHEMA, ["patient_id"])
-    return firsts.groupBy(F.date_format("first", "yyyy-MM").alias("yearmonth")).agg(
-        F.count(F.lit(1)).alias("new_patients")
-    )
+    return _start(changes.writeStream.outputMode("update").foreachBatch(upsert), name, out_dir, available_now, interval)
 
 
-VISITS_SCHEMA = T.StructType([
-    T.StructField("patient_id", T.StringType()),
-    T.StructField("first", T.TimestampNTZType()),
-    T.StructField("second", T.TimestampNTZType()),
-])
+def _month_counts(spark: SparkSession, out_dir: str, name: str, column: str) -> DataFrame:
+    months = read_latest(spark, f"{out_dir}/{name}", MONTH_COUNT_SCHEMA, ["yearmonth"]).where("patients > 0")
+    return months.select("yearmonth", F.col("patients").alias(column)).orderBy("yearmonth")
 
 
-def _two_earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a patient's new encounter times into their two earliest distinct times.
+def start_new_patient_cohorts(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
+                              files_per_batch: int = 1, interval: str = "1 minute") -> StreamingQuery:
+    """Keep the number of patients whose first dated encounter falls in each month current.
 
-    Emits the patient's row only when those two times change, so patients
-    whose late rows fall after their second visit cost no output.
+    A late encounter earlier than a patient's known first moves the patient to the earlier month.
     """
-    prior = tuple(state.get) if state.exists else (None, None)
-    parts = [np.array([v for v in prior if v is not None], dtype="datetime64[us]")]
-    parts += [pdf["encounter_date"].to_numpy(dtype="datetime64[us]") for pdf in batches]
-    times = np.unique(np.concatenate(parts))
-    times = times[~np.isnat(times)][:2]
-    first = pd.Timestamp(times[0]) if len(times) else None
-    second = pd.Timestamp(times[1]) if len(times) > 1 else None
-    if (first, second) == prior:
-        return
-    state.update((first, second))
-    nat = np.datetime64("NaT", "us")
-    yield pd.DataFrame({
-        "patient_id": [key[0]],
-        "first": np.array([times[0] if len(times) else nat], dtype="datetime64[us]"),
-        "second": np.array([times[1] if len(times) > 1 else nat], dtype="datetime64[us]"),
-    })
+    return _start_month_counts(
+        spark, source_dir, out_dir, "new_patients", lambda visits: visits.withColumn("yearmonth", yearmonth("first")),
+        available_now, files_per_batch, interval)
+
+
+def new_patient_cohorts_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _month_counts(spark, out_dir, "new_patients", "new_patients")
 
 
 def start_cohort_retention(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True,
-                           files_per_batch: int = 1, interval: str = "1 minute") -> StreamingQuery:
-    """Keep each patient's two earliest distinct encounter times current.
+                           files_per_batch: int = 1, interval: str = "1 minute", months: int = 6) -> StreamingQuery:
+    """Keep the number of patients per first month who came back within ``months`` months current.
 
-    Retention depends only on those two times, so they are the whole state:
-    two timestamps per patient in the state store, however many encounters
-    the patient has. Late entries can change a patient's first and month.
+    Retention depends only on a patient's two earliest distinct times. Late entries can change both.
     """
-    enc = _source(spark, source_dir, ENCOUNTER.schema, files_per_batch)
-    visits = enc.where(F.col("encounter_date").isNotNull()).select("patient_id", "encounter_date").groupBy(
-        "patient_id"
-    ).applyInPandasWithState(
-        _two_earliest,
-        outputStructType=VISITS_SCHEMA,
-        stateStructType="first timestamp_ntz, second timestamp_ntz",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _start(
-        visits.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out_dir}/first_two_visits")),
-        "cohort_retention", out_dir, available_now, interval,
-    )
+    return _start_month_counts(
+        spark, source_dir, out_dir, "retained_patients", lambda visits: with_retention(visits, months).where("retained"),
+        available_now, files_per_batch, interval)
 
 
-def cohort_retention_view(spark: SparkSession, out_dir: str, months: int = 6) -> DataFrame:
-    visits = read_latest(spark, f"{out_dir}/first_two_visits", VISITS_SCHEMA, ["patient_id"])
-    return (
-        with_retention(visits, months)
-        .where("retained")
-        .groupBy("yearmonth")
-        .agg(F.count(F.lit(1)).alias("retained_patients"))
-        .orderBy("yearmonth")
-    )
+def cohort_retention_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _month_counts(spark, out_dir, "retained_patients", "retained_patients")
 
 
 # ---------------------------------------------------------------------------
@@ -409,9 +407,10 @@ def materialized_since(spark: SparkSession, occurrence_dir: str) -> DataFrame:
 UPSERT_TABLES = {
     "task_occurrence": (TASK_OCCURRENCE.schema, ["id"]),
     "latest_encounter": (LATEST_ENCOUNTER_SCHEMA, ["patient_id"]),
-    "id_counts": (ID_COUNT_SCHEMA, ["id"]),
-    "first_encounter": (FIRST_SCHEMA, ["patient_id"]),
-    "first_two_visits": (VISITS_SCHEMA, ["patient_id"]),
+    "encounter": (_ENCOUNTER_TABLE_SCHEMA, ["id"]),
+    "encounter_quarantine": (_DECIDED_SCHEMA, ["id"]),
+    "new_patients": (MONTH_COUNT_SCHEMA, ["yearmonth"]),
+    "retained_patients": (MONTH_COUNT_SCHEMA, ["yearmonth"]),
     "medication_counts": (MEDICATION_COUNT_SCHEMA, ["medication_name"]),
 }
 

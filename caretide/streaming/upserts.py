@@ -27,13 +27,17 @@ def compacted_dir(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}.compacted"
 
 
-def _rows(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Rows with their batch: the newest snapshot (as the last batch it covers) and the batches after it."""
-    upto = max(published(spark, compacted_dir(table_dir)), default=None)
+def _rows(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of the batches ``before`` one, or of all, with their batch.
+
+    They are the newest snapshot (as the last batch it covers) and the batches after it.
+    """
+    end = float("inf") if before is None else before
+    upto = max((b for b in published(spark, compacted_dir(table_dir)) if b < end), default=None)
     if upto is None:
-        return read_numbered(spark, table_dir, schema)
+        return read_numbered(spark, table_dir, schema, lambda batch: batch < end)
     snapshot = read_numbered(spark, compacted_dir(table_dir), schema, lambda batch: batch == upto)
-    return snapshot.unionByName(read_numbered(spark, table_dir, schema, lambda batch: batch > upto))
+    return snapshot.unionByName(read_numbered(spark, table_dir, schema, lambda batch: upto < batch < end))
 
 
 def _latest(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -41,9 +45,14 @@ def _latest(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank", "batch")
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """The current rows per key: those written by its highest batch."""
-    return _latest(_rows(spark, table_dir, schema), key)
+def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str],
+                before: int | None = None) -> DataFrame:
+    """The current rows per key: those written by its highest batch.
+
+    A sink that builds on earlier results reads them ``before`` its own batch, so that writing the batch again
+    starts from the same rows.
+    """
+    return _latest(_rows(spark, table_dir, schema, before), key)
 
 
 def compact(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str]) -> int | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from caretide.model import ENCOUNTER, OBSERVATION, STATUS_CHANGE_SCHEMA, TASK, TASK_OCCURRENCE
 from caretide.operators import cohorts, schedule
@@ -85,6 +86,50 @@ def test_cohorts_follow_late_earlier_encounters(spark, scratch):
     assert sorted(map(tuple, jobs.new_patient_cohorts_view(spark, out_n).collect())) == sorted(
         map(tuple, cohorts.new_patient_cohorts(whole).collect()))
     assert dict(map(tuple, jobs.new_patient_cohorts_view(spark, out_n).collect())) == {"2026-01": 1, "2026-03": 1}
+    # The month rows themselves are written: p1 left March for January in the second batch.
+    months = spark.read.parquet(f"{out_n}/new_patients/batch=*/*").orderBy("patients", "yearmonth").collect()
+    assert [tuple(m) for m in months] == [("2026-01", 1), ("2026-03", 1), ("2026-03", 2)]
+    retained = spark.read.parquet(f"{out_r}/retained_patients/batch=*/*").orderBy("yearmonth").collect()
+    assert [tuple(m) for m in retained] == [("2026-01", 1), ("2026-03", 1)]
+
+
+def test_month_rows_start_from_the_same_counts_when_a_batch_is_written_again(spark, scratch):
+    source, out = f"{scratch}/enc", f"{scratch}/out"
+    t = dt.datetime
+    _arrive(spark, [_enc(i, f"p{i}", t(2026, 3, i), t(2026, 3, 1)) for i in range(1, 6)], ENCOUNTER.schema, source)
+    _run(jobs.start_new_patient_cohorts(spark, source, out))
+    _arrive(spark, [_enc(9, "p1", t(2026, 2, 1), t(2026, 6, 1)), _enc(10, "p8", t(2026, 3, 1), t(2026, 6, 1))],
+            ENCOUNTER.schema, source)
+    _run(jobs.start_new_patient_cohorts(spark, source, out))
+    want = {"2026-02": 1, "2026-03": 5}
+    assert dict(map(tuple, jobs.new_patient_cohorts_view(spark, out).collect())) == want
+    # A job stopped between writing its results and recording that it did runs the batch again.
+    for commit in Path(f"{out}/_checkpoints/new_patients/commits").glob("*1*"):
+        commit.unlink()
+    _run(jobs.start_new_patient_cohorts(spark, source, out))
+    assert dict(map(tuple, jobs.new_patient_cohorts_view(spark, out).collect())) == want
+
+
+def test_a_repeated_id_moves_its_earlier_row_to_quarantine(spark, scratch):
+    source, out = f"{scratch}/enc", f"{scratch}/out"
+    t = dt.datetime
+    people = spark.createDataFrame([("p1",), ("p2",)], "id string")
+    doctors = spark.createDataFrame([], "id string")
+
+    def arrive(*rows):
+        _arrive(spark, rows, ENCOUNTER.schema, source)
+        _run(jobs.start_encounter_quarantine(spark, source, people, doctors, out))
+
+    arrive(_enc(1, "p1", t(2026, 3, 1), None), _enc(2, "p2", t(2026, 3, 1), None), _enc(3, "gone", t(2026, 3, 1), None))
+    arrive(_enc(4, "p1", t(2026, 3, 2), None))
+    assert {r["id"] for r in jobs.accepted_encounters_view(spark, out).collect()} == {"e1", "e2", "e4"}
+    assert jobs.compact_results(spark, out) == {"encounter": 0, "encounter_quarantine": 0}
+    arrive(_enc(1, "p2", t(2026, 3, 9), None), _enc(3, "p1", t(2026, 3, 9), None))
+    assert {r["id"] for r in jobs.accepted_encounters_view(spark, out).collect()} == {"e2", "e4"}
+    rejected = jobs.quarantined_encounters_view(spark, out).collect()
+    assert sorted((r["id"], r["patient_id"], tuple(r["reasons"])) for r in rejected) == [
+        ("e1", "p1", ("id_repeated",)), ("e1", "p2", ("id_repeated",)),
+        ("e3", "gone", ("id_repeated", "patient_missing")), ("e3", "p1", ("id_repeated",))]
 
 
 def test_observation_copies_are_written_once(spark, scratch):
