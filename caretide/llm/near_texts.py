@@ -1,11 +1,11 @@
 """Linking texts whose word n-gram sets overlap by a given Jaccard similarity, without missing a pair.
 
-**Groups.** Texts with the same set of n-grams form one class, and only classes
-are compared. A set's n-grams are dealt by hash into a little more parts than
-two similar sets can differ in, so at least two parts of any similar pair are
-equal. Sets that share the content of a part are put into one group; every link
-lies inside a group, and a passage that many otherwise different texts quote
-seldom fills a part on its own.
+**Meeting.** Texts with the same set of n-grams form one class, and only classes are
+compared. A set's n-grams are dealt by hash into a little more parts than two similar sets
+can differ in, so at least two parts of any similar pair are equal. All sets that share the content of a
+part meet. Bitmaps of their n-grams give the least number in which two of them differ; only
+pairs that may still be similar are put into one group. A passage that many otherwise
+different texts quote brings them together but does not join them.
 
 **Token-group matrix.** A large group is cut into blocks. For two blocks the
 union of one's n-grams bounds how much any set of the other can share with its
@@ -29,9 +29,9 @@ from caretide.sources.tables import work_dir, write_snapshot
 
 BLOCK_SETS = 256
 BLOCK_TOKENS = 1 << 20
-BROADCAST_ROWS = 1_000_000
+MEETING_SETS = 4096
 _LEVEL_GROWTH = 1.5
-_SURE_PARTS = 100
+_PAIRED_PARTS = 100
 
 
 def _distinct_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,40 +64,73 @@ def _levels(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return tops, differing + 2
 
 
-def set_identities(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Size and identity of each text's n-gram set, and a sketch of it.
+def set_identities(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Size and identity of each text's n-gram set, and a bitmap of it.
 
-    The sketch has a byte for the smallest hash in each of 64 ranges, 0 where there is none.
+    Each n-gram sets one bit of the bitmap, which has at least twice as many bits as the set has members.
     """
     sizes = np.zeros(len(texts), np.int64)
-    sketch = np.zeros((len(texts), 64), np.uint8)
     identity = np.zeros(len(texts), np.uint64)
+    bitmaps = []
     for first, hashes, bounds in _distinct_sets(texts, n):
         size = np.diff(bounds)
         sizes[first:first + len(size)] = size
         rows = np.repeat(np.arange(len(size)), size)
         identity[first:first + len(size)] = _sums(hashes, rows, len(size))
-        place = rows * 64 + (hashes >> np.uint64(58)).astype(np.int64)
-        smallest = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][:len(place)])
-        sketch.reshape(-1)[first * 64 + place[smallest]] = hashes[smallest] % np.uint64(255) + np.uint64(1)
-    return sizes, identity.view(np.int64), sketch
+        width = 1 << np.ceil(np.log2(np.maximum(2 * size, 64))).astype(np.int64)
+        begin = np.r_[0, np.cumsum(width)]
+        bits = np.zeros(begin[-1], bool)
+        bits[begin[rows] + (hashes >> np.uint64(20)).astype(np.int64) % width[rows]] = True
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        bitmaps += [packed[a // 8:b // 8] for a, b in zip(begin, begin[1:])]
+    return sizes, identity.view(np.int64), bitmaps
 
 
-def far_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether two sketches (rows of 64 bytes) agree far less than those of sets that share ``percent``.
+def possible_links(tile: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Pairs of rows that connect all sets of the same tile which may be similar, judged by their bitmaps.
 
-    Sets that do share it fail with a chance of about one in ten million at most.
+    Rows are ordered by ``tile``. Two sets differ in at least as many members as their bitmaps do in
+    bits. Bitmaps are folded to the narrowest of their tile first.
     """
-    filled = ((a > 0) | (b > 0)).sum(1)
-    return (filled >= 24) & (((a == b) & (a > 0)).sum(1) * 100 < filled * (percent - 50))
+    wide = np.array([len(b) for b in bitmaps], np.int64)
+    first = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1]][:len(tile)])
+    narrow = np.repeat(np.minimum.reduceat(wide, first), np.diff(np.r_[first, len(tile)])) if len(tile) else wide
+    parent = np.arange(len(tile))
+
+    def roots(rows: np.ndarray) -> np.ndarray:
+        up = parent[rows]
+        while (parent[up] != up).any():
+            up = parent[up]
+        parent[rows] = up
+        return up
 
+    links = []
+    for width in np.unique(narrow):
+        rows = np.flatnonzero(narrow == width)
+        folded = np.stack([
+            np.bitwise_or.reduce(np.frombuffer(bitmaps[i], np.uint64).reshape(-1, width // 8), axis=0) for i in rows])
+        for gap in range(1, len(rows)):
+            a = np.flatnonzero(tile[rows[gap:]] == tile[rows[:-gap]])
+            if not len(a):
+                break
+            a = a[roots(rows[a]) != roots(rows[a + gap])]
+            for part in np.array_split(a, len(a) // 65536 + 1):
+                i, j = rows[part], rows[part + gap]
+                apart = np.bitwise_count(folded[part] ^ folded[part + gap]).sum(1, dtype=np.int64)
+                near = apart * (100 + percent) <= (sizes[i] + sizes[j]) * (100 - percent)
+                for x, y in zip(i[near].tolist(), j[near].tolist()):
+                    while parent[x] != x:
+                        x = int(parent[x])
+                    while parent[y] != y:
+                        y = int(parent[y])
+                    if x != y:
+                        parent[y] = x
+                        links.append((x, y))
+    return links
 
-def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a part's signature and the identity of a set that has it.
 
-    Each signature comes once; further sets with it are tied to its first set by a signature
-    of their own. One that all texts share thus stays a few rows per batch.
-    """
+def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a part's signature and the identity of a set that has it, each once."""
     identity = np.zeros(len(texts), np.uint64)
     found_rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first, hashes, bounds in _distinct_sets(texts, n):
@@ -119,25 +152,24 @@ def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, n
             salt = (level_of[row] * (1 << 40) + part).astype(np.uint64)
             signature = w.mix(content ^ w.mix(salt))
             # Parts of one member or none say little. Two equal ones say enough, and of two
-            # equal parts at least, either one is fuller or both are such. With a hundred parts
-            # a pair without a fuller equal part is less likely than two equal 64-bit hashes.
-            thin = np.flatnonzero((filled < 2) & (count[row] <= _SURE_PARTS))
+            # equal parts at least, either one is fuller or both are such. Parts are paired
+            # within each hundred. Sets of more parts have many equal ones if they are similar:
+            # that none of them is fuller is less likely than two equal 64-bit hashes.
+            thin = np.flatnonzero(filled < 2)
+            hundred = row[thin] * (1 << 32) + part[thin] // _PAIRED_PARTS
             found_rows.append(row[filled >= 2] + first)
             found.append(signature[filled >= 2])
-            for gap in range(1, int(np.bincount(row[thin]).max(initial=0))):
-                pair = row[thin[gap:]] == row[thin[:-gap]]
+            for gap in range(1, _PAIRED_PARTS):
+                pair = hundred[gap:] == hundred[:-gap]
+                if not pair.any():
+                    break
                 found_rows.append(row[thin[gap:]][pair] + first)
                 found.append(w.mix(signature[thin[gap:]][pair] + w.mix(signature[thin[:-gap]][pair])))
     signature, of = np.concatenate(found), identity[np.concatenate(found_rows)]
     order = np.lexsort((of, signature))
     signature, of = signature[order], of[order]
     new = np.r_[True, (signature[1:] != signature[:-1]) | (of[1:] != of[:-1])][:len(of)]
-    signature, of = signature[new], of[new]
-    first = np.flatnonzero(np.r_[True, signature[1:] != signature[:-1]][:len(of)])
-    size = np.diff(np.r_[first, len(of)])
-    shared = np.repeat(size > 1, size)
-    tie = w.mix(signature[shared] + w.mix(np.repeat(of[first], size)[shared]))
-    return np.r_[signature[first], tie].view(np.int64), np.r_[of[first], of[shared]].view(np.int64)
+    return signature[new].view(np.int64), of[new].view(np.int64)
 
 
 def block_links(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -190,8 +222,9 @@ def link_near_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     one run. Two texts are linked when their sets share at least ``percent`` of their union;
     ``component_id`` is the smallest key that links lead to, and ``text_class`` is equal for
     equal sets. Null and empty texts have no runs, are linked with nothing and keep their own
-    key. Repeated rows share a class. Sets are told apart by 64-bit hashes. Input columns named
-    like the added ones are replaced.
+    key. A text with a null key is linked like any other, but its key is never the smallest. Repeated rows
+    share a class. Sets are told apart by 64-bit hashes. Input columns named like the added ones
+    are replaced.
     """
     spark = docs.sparkSession
     added = ("n_shingles", "text_class", "component_id")
@@ -200,10 +233,10 @@ def link_near_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, identity, sketch = set_identities(batch.column("_text"), n)
+            sizes, identity, bitmaps = set_identities(batch.column("_text"), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), pa.array(sizes), pa.array(identity), pa.array([x.tobytes() for x in sketch], pa.binary())],
-                ["_row", "n_shingles", "text_class", "sketch"])
+                [batch.column("_row"), pa.array(sizes), pa.array(identity), pa.array(bitmaps, pa.binary())],
+                ["_row", "n_shingles", "text_class", "bitmap"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,24 +246,10 @@ def link_near_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     # Reading the texts twice is cheaper than keeping the signatures of all of them.
     found = write_snapshot(
         docs.select(F.struct(*rest).alias("_row"), F.col(text).alias("_text")).mapInArrow(
-            describe, f"_row {rest_type.simpleString()}, n_shingles long, text_class long, sketch binary"),
+            describe, f"_row {rest_type.simpleString()}, n_shingles long, text_class long, bitmap binary"),
         work_dir(spark, "near_texts"))
-    in_turn = Window.partitionBy("signature").orderBy("text_class")
-    meeting = docs.select(F.col(text).alias("_text")).mapInArrow(sign, "signature long, text_class long").select(
-        "text_class", F.lag("text_class").over(in_turn).alias("before"))
-    # Texts that only quote the same passage can share a part too; their sketches give them away.
-    met = meeting.where("text_class != before").distinct()
-    for name in ("text_class", "before"):
-        sketches = found.groupBy(F.col("text_class").alias(name)).agg(F.first("sketch").alias(f"{name}_sketch"))
-        met = met.join(sketches, name)
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 64)
-                    for c in ("text_class_sketch", "before_sketch"))
-            yield batch.select(["text_class", "before"]).filter(pa.array(~far_apart(a, b, percent)))
-
-    groups = connected(met.mapInArrow(close, "text_class long, before long"), "text_class", "before")
+    signed = docs.select(F.col(text).alias("_text")).mapInArrow(sign, "signature long, text_class long")
+    groups = connected(_meetings(signed, found, percent))
     links = _links_in_groups(docs, found, groups, text, key, n, percent)
     linked = connected(links)
 
@@ -242,6 +261,44 @@ def link_near_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("_row")[key]).alias("component_id"))
 
 
+def _meetings(signed: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that put text classes which share a signature and may be similar into one group.
+
+    All holders of a signature meet. If there are more than ``MEETING_SETS``, they meet in tiles of
+    two blocks each.
+    """
+    holders = Window.partitionBy("signature")
+    shared = signed.repartition("signature").distinct().withColumn("holders", F.count("*").over(holders)).where(
+        "holders > 1").withColumn("place", F.row_number().over(holders.orderBy("text_class")) - 1)
+    block = F.expr(f"place div {MEETING_SETS}")
+    blocks = F.expr(f"(holders - 1) div {MEETING_SETS}")
+    tiles = shared.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks))).select(
+        "text_class", F.xxhash64("signature", F.least(block, "other"), F.greatest(block, "other")).alias("tile"))
+    classes = found.groupBy("text_class").agg(F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"))
+
+    def meet(rows: pa.Table) -> pa.RecordBatch:
+        links = possible_links(rows.column("tile").to_numpy(), rows.column("size").to_numpy(),
+                               rows.column("bitmap").to_pylist(), percent)
+        names = rows.column("text_class").to_numpy()
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(names[a]), pa.array(names[b])], ["a", "b"])
+
+    def in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([waiting, rows]).combine_chunks() if waiting else rows
+            tile = rows.column("tile").to_numpy()
+            last = int(np.searchsorted(tile, tile[-1])) if len(tile) else 0
+            yield meet(rows.slice(0, last))
+            waiting = rows.slice(last)
+        if waiting:
+            yield meet(waiting)
+
+    return tiles.join(classes, "text_class").repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        in_whole_tiles, "a long, b long")
+
+
 def _links_in_groups(docs: DataFrame, found: DataFrame, groups: DataFrame, text: str, key: str, n: int,
                      percent: int) -> DataFrame:
     """Links between text classes of the same group, columns ``a`` and ``b``."""
@@ -254,8 +311,6 @@ def _links_in_groups(docs: DataFrame, found: DataFrame, groups: DataFrame, text:
         F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_TOKENS)).cast("int").alias("blocks"))
     placed = members.join(cut, "component").withColumn(
         "block", F.pmod(F.xxhash64("text_class"), F.col("blocks")).cast("int"))
-    if members.count() <= BROADCAST_ROWS:
-        placed = F.broadcast(placed)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,7 +322,8 @@ def _links_in_groups(docs: DataFrame, found: DataFrame, groups: DataFrame, text:
                  pa.array(sets, pa.binary())], ["component", "text_class", "block", "blocks", "tokens"])
 
     # A key may repeat with other texts: the class is checked again below by its own hash.
-    sets = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(placed, "_key").select(
+    sets = docs.select(F.col(key).alias("_of"), F.col(text).alias("_text")).join(
+        placed, F.col("_of").eqNullSafe(F.col("_key"))).select(
         "component", "text_class", "block", "blocks", "_text",
     ).mapInArrow(tokens, "component long, text_class long, block int, blocks int, tokens binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

@@ -75,10 +75,24 @@ def test_large_groups_are_compared_in_blocks(spark, near_rows, monkeypatch):
     docs = spark.createDataFrame(near_rows, DOCS)
     whole = near_texts.link_near_texts(docs, n=3, percent=90).collect()
     monkeypatch.setattr(near_texts, "BLOCK_SETS", 4)
-    monkeypatch.setattr(near_texts, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(near_texts, "MEETING_SETS", 4)
     assert Counter(near_texts.link_near_texts(docs, n=3, percent=90).collect()) == Counter(whole)
 
 
+def test_texts_meet_among_many_that_quote_them(spark):
+    rng = random.Random(9)
+    shared = [f"s{i}" for i in range(29)]
+    rows = [(1, " ".join([*shared, "first"])), (None, " ".join([*shared, "second"])), (2, " ".join([*shared, "third"]))]
+    for i in range(120):
+        begin = rng.randrange(20)
+        quote = shared[begin:begin + rng.randrange(6, 20)]
+        rows.append((10 + i, " ".join(quote + [f"own{i}_{k}" for k in range(30 - len(quote))])))
+    rng.shuffle(rows)
+    got = near_texts.link_near_texts(spark.createDataFrame(rows, "doc_id long, text string"), n=3, percent=90).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(1, 1), (2, 1), (None, 1)} | {
+        (10 + i, 10 + i) for i in range(120)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(9, 9), (6, 5)]
     got = {r["node"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
