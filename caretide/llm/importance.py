@@ -4,9 +4,8 @@ Two multinomial distributions over hashed n-grams are counted, one from
 trusted texts and one from the whole corpus. A text's importance is the mean
 log-likelihood ratio of its n-grams under the two; texts below a fixed
 threshold are dropped, so a text's fate never depends on chance. The n-grams
-are the last three characters of each word: they carry the punctuation,
-symbols and letter case that set machine junk apart, and there are few enough
-of them to be counted well.
+are the words and pairs of neighbouring words as they are written, so spelling,
+punctuation and word order all count.
 
 Simple counts (short texts, repeated passages) are computed beside it. All of
 it stays in Spark's own expressions: one aggregation into a fixed number of
@@ -28,26 +27,26 @@ SYMBOLS = "[#*$%&|<>]"
 REPEAT_WORDS = 8
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    """Bucket number of a word's last three characters."""
-    return F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(buckets)).cast("int")
+def _ngrams(words: Column, buckets: int) -> Column:
+    """Bucket numbers of all words of an array and of all pairs of neighbours."""
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
+
+    pairs = F.transform(F.slice(words, F.lit(2), F.size(words)), lambda w, i: bucket(F.get(words, i), w))
+    return F.concat(F.transform(words, lambda w: bucket(w)), pairs)
 
 
 def importance_weights(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id",
                        buckets: int = BUCKETS, smoothing: float = 5.0) -> list[float]:
     """Log ratio of trusted to corpus probability for each bucket, counted over every text.
 
-    ``smoothing`` is added to the count in trusted texts and to the count expected there, so
-    rare endings weigh little.
-
-    ``trusted`` holds the keys of the trusted texts in a column named ``key``. It is broadcast,
-    so the caller bounds its size.
+    ``trusted`` holds the keys of the trusted texts in a column named ``key``. ``smoothing`` is
+    added to the count in trusted texts and to the count expected there, so rare n-grams weigh little.
     """
     marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(
-        F.broadcast(trusted.select(F.col(key).alias("_key"), F.lit(1).alias("_trusted")).distinct()), "_key", "left")
+        trusted.select(F.col(key).alias("_key"), F.lit(1).alias("_trusted")).distinct(), "_key", "left")
     counts = (
-        marked.select(F.explode(blank_words(F.col("_text"))).alias("word"), "_trusted")
-        .select(_bucket(F.col("word"), buckets).alias("bucket"), "_trusted")
+        marked.select(F.explode(let(blank_words(F.col("_text")), lambda w: _ngrams(w, buckets))).alias("bucket"), "_trusted")
         .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
         .collect()  # one row per bucket at most
     )
@@ -62,8 +61,8 @@ def importance_weights(docs: DataFrame, trusted: DataFrame, text: str = "text",
 def importance(words: Column, weights: list[float]) -> Column:
     """Mean weight of the n-grams of an array of words; 0 without words."""
     table = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-    total = F.aggregate(words, F.lit(0.0), lambda s, w: s + F.get(table, _bucket(w, len(weights))))
-    return F.when(F.size(words) > 0, total / F.size(words)).otherwise(F.lit(0.0))
+    total = F.aggregate(_ngrams(words, len(weights)), F.lit(0.0), lambda s, b: s + F.get(table, b))
+    return F.when(F.size(words) > 0, total / (2 * F.size(words) - 1)).otherwise(F.lit(0.0))
 
 
 def repeated_words(words: Column, n: int = REPEAT_WORDS) -> Column:
@@ -106,7 +105,7 @@ def repeated_lines(text: Column) -> Column:
     return F.coalesce(let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long")
 
 
-def judge_texts(docs: DataFrame, weights: list[float], text: str = "text", min_importance: float = -0.15,
+def judge_texts(docs: DataFrame, weights: list[float], text: str = "text", min_importance: float = -0.05,
                 min_words: int = 20, max_repeated_percent: int = 30) -> DataFrame:
     """Every row with its counts, ``importance``, ``base_failed`` and ``kept``.
 

@@ -2,10 +2,11 @@
 
 Each source has a target number of words. Documents of a source that is too
 small for its target are taken whole once or twice; what the target still
-lacks is filled by sampling: a document with inclusion probability p and a
-random number u has the rank (u / (1 - u)) / (p / (1 - p)), and the lowest
-ranks are taken until the words are reached. The size of the sample is thus
-fixed, not random.
+lacks is filled by sampling. Every document has its own odds of being taken, which grow with the
+square root of its size: long documents are worth more each, but do not crowd out
+the short ones. With a random number u, a document's rank is u / (1 - u) divided by its
+odds, and the lowest ranks are taken until the words are reached. The size of
+the sample is thus fixed, not random.
 
 The cut-off rank is found without sorting a source: words are summed into
 fixed rank buckets, and only the one bucket in which the target is reached is
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretide.sources.tables import work_dir, write_snapshot
@@ -53,10 +54,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 
 def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key: str = "doc_id",
                 weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_copies: int = 2,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, size_power: float = 0.5) -> DataFrame:
     """Every row of ``docs`` with ``source_size``, ``target``, ``copies`` and ``taken``.
 
-    ``copies`` says how often the mix takes the document and ``taken`` is that times its size.
+    ``copies`` says how often the mix takes the document and ``taken`` is that times its size. The
+    odds of a document's last copy are proportional to its size, plus one, to the power of ``size_power``;
+    with 0 all documents of a source have the same.
     The draw depends on the key, the size and ``seed`` alone, so reruns agree and repeated rows
     are taken alike. A null source is a source of its own; a null size counts as 0, and such
     documents of a sampled source may be taken or not without changing its total. Input columns
@@ -70,24 +73,29 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key
         draw.alias("draw"),
     ), work_dir(spark, "mix_sources"))
 
+    sizes = slim.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.avg(F.pow(F.col("size") + 1, F.lit(size_power))).alias("typical"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = (
-        source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_copies)
+        source_targets(sizes.drop("typical"), weights, share, max_copies)
         .withColumn("whole", F.floor(ratio + F.lit(1e-9)).cast("int"))
         .withColumn("chance", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
     )
-    targets = write_snapshot(targets, work_dir(spark, "mix_sources"))
+    typical = sizes.select(F.col("source").alias("_of"), "typical")
+    targets = write_snapshot(
+        targets.join(typical, F.col("source").eqNullSafe(F.col("_of"))).drop("_of"), work_dir(spark, "mix_sources"))
 
-    def ranked(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    def ranked(rows: DataFrame, limits: DataFrame, size: Column) -> DataFrame:
         """Rows with their source's figures and their own rank, squeezed into 0 to 1."""
         u = (F.shiftrightunsigned("draw", 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-        odds = (u / (1 - u)) * (1 - F.col("chance")) / F.col("chance")
+        own = F.pow(size + 1, F.lit(size_power)) / F.col("typical") * F.col("chance") / (1 - F.col("chance"))
+        odds = u / (1 - u) / own
         named = limits.withColumnRenamed("source", "_of")
         return rows.join(named, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of").withColumn(
             "rank", F.when(F.col("chance") > 0, odds / (1 + odds)))
 
     bucket = F.floor(F.col("rank") * RANK_BUCKETS)
-    sampled = ranked(slim, targets).where("rank is not null").withColumn("bucket", bucket)
+    sampled = ranked(slim, targets, F.col("size")).where("rank is not null").withColumn("bucket", bucket)
     in_order = Window.partitionBy("source").orderBy("bucket")
     sums = (
         sampled.groupBy("source", "bucket", (F.col("chance") * F.col("source_size")).alias("wanted"))
@@ -107,17 +115,18 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key
             F.min("rank").alias("from_rank"))
     )
     cuts = targets.join(last.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")), "left").select(
-        "source", "source_size", "target", "whole", "chance", "cut", "from_rank")
+        "source", "source_size", "target", "whole", "chance", "typical", "cut", "from_rank")
     cuts = write_snapshot(cuts, work_dir(spark, "mix_sources"))
 
-    own = F.struct(F.col("rank"), F.coalesce(F.col("_size"), F.lit(0)).cast("long").alias("size"))
+    words = F.coalesce(F.col("_size"), F.lit(0)).cast("long")
+    own = F.struct(F.col("rank"), words.alias("size"))
     below = F.when(F.col("cut").isNotNull(), own <= F.col("cut")).when(
         F.col("from_rank").isNotNull(), F.col("rank") < F.col("from_rank")).otherwise(F.col("rank").isNotNull())
     packed = docs.select(
         F.struct("*").alias("_row"), F.col(source).alias("source"), F.col(size).alias("_size"), draw.alias("draw"))
     kept = [F.col("_row")[c].alias(c) for c in docs.columns if c not in ("source_size", "target", "copies", "taken")]
-    return ranked(packed, cuts).withColumn(
+    return ranked(packed, cuts, words).withColumn(
         "copies", F.col("whole") + F.coalesce(below, F.lit(False)).cast("int")
     ).select(
         *kept, "source_size", "target", "copies",
-        (F.col("copies") * F.coalesce(F.col("_size"), F.lit(0))).cast("long").alias("taken"))
+        (F.col("copies") * words).alias("taken"))

@@ -25,9 +25,6 @@ URL_RULES = (
 )
 HOST_RULES = tuple(r.name for r in URL_RULES if "/" in r.name)
 
-#: At most so many labelled texts stand for trusted text.
-TRUSTED_TEXTS = 20_000
-
 #: At most so many labelled texts of each class train a classifier.
 SAMPLE_PER_CLASS = 2_000
 
@@ -48,10 +45,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Base counts, importance and verdict of every document; texts labelled good are the trusted ones."""
     docs = _read(spark, sf_dir, "documents").select("doc_id", "text")
-    trusted = (
-        _read(spark, sf_dir, "labels").where("quality = 1").select("doc_id").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS)
-    )
+    trusted = _read(spark, sf_dir, "labels").where("quality = 1")
     return importance.judge_texts(docs, importance.importance_weights(docs, trusted)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "importance")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from caretide.llm import importance, mixing, url_rules
@@ -56,6 +60,28 @@ def test_importance_tells_junk_from_trusted_text(spark):
     assert min(scored[i] for i, _ in good) > max(scored[i] for i, _ in junk)
 
 
+def test_importance_is_the_mean_log_ratio_of_words_and_pairs(spark):
+    rng = random.Random(6)
+    texts = {i: " ".join(rng.choice("ab cd ef gh ij Ünï 漢字 x! #".split()) for _ in range(rng.randrange(40))) for i in range(60)}
+    texts |= {60: None, 61: "", 62: "only"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    trusted = docs.where("doc_id % 3 = 0")
+    weights = importance.importance_weights(docs, trusted, buckets=1 << 10, smoothing=2.0)
+    got = {r["doc_id"]: r["importance"] for r in importance.judge_texts(docs, weights).collect()}
+
+    def buckets(text):
+        words = [w.encode() for w in words_of(text)]
+        one = [xxhash.xxh64_intdigest(w, 42) for w in words]
+        return [h % 1024 for h in one + [xxhash.xxh64_intdigest(b, a) for a, b in zip(one, words[1:])]]
+
+    corpus = Counter(b for t in texts.values() for b in buckets(t))
+    good = Counter(b for i, t in texts.items() if i % 3 == 0 for b in buckets(t))
+    share = good.total() / corpus.total()
+    for i, t in texts.items():
+        ratios = [math.log((good[b] + 2) / (corpus[b] * share + 2)) for b in buckets(t)]
+        assert got[i] == pytest.approx(sum(ratios) / len(ratios) if ratios else 0, abs=1e-4)
+
+
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
 URLS = [
     "http://a.example.com/en/1", "https://WWW.Example.com/en/x?y#z", "http://www.example.com/EN/1", "http://example.com",
@@ -124,6 +150,29 @@ def test_mix_reaches_fair_targets(spark):
         assert abs(sum(r["taken"] for r in own) - want[source]) <= max((r["size"] or 0) for r in own)
 
 
+def test_documents_are_taken_as_often_as_their_odds_say(spark):
+    # Many sources that are alike draw independently: their shares show the chances.
+    sizes, sources = [1, 3, 8, 15, 24, 35, 48, 63] * 10, 400
+    docs = spark.range(sources * len(sizes)).select(
+        F.col("id").alias("doc_id"), F.format_string("s%04d", F.expr(f"id div {len(sizes)}")).alias("source"),
+        F.get(F.array(*[F.lit(s) for s in sizes]), F.col("id") % len(sizes)).alias("size"))
+    mixed = mixing.mix_sources(docs, weights=(1,), share=1.4)
+    taken = {r["size"]: r["n"] for r in mixed.groupBy("size").agg(F.avg(F.col("copies") - 1).alias("n")).collect()}
+
+    def chances(level):
+        odds = {s: level * (s + 1) ** 0.5 for s in sizes}
+        return {s: o / (1 + o) for s, o in odds.items()}
+
+    low, high = 0.0, 10.0  # the level of odds at which the expected words meet the target
+    for _ in range(60):
+        level = (low + high) / 2
+        short = sum(s * chances(level)[s] for s in sizes) < 0.4 * sum(sizes)
+        low, high = (level, high) if short else (low, level)
+    want = chances(level)
+    assert want[63] > 2 * want[1]
+    assert taken == pytest.approx(want, abs=0.03)
+
+
 def test_mix_of_an_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, size long")).count() == 0
 
