@@ -19,7 +19,8 @@ of the corpus carries reaches its group once a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,28 @@ def _smallest(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (n - span)], values[n - span:]) if n > span else values
 
 
-def window_rows(texts: pa.Array, length: int, prefix: int, frequent: np.ndarray) -> dict[str, np.ndarray]:
+def grouped_windows(row: np.ndarray, place: np.ndarray, named: np.ndarray, windows: np.ndarray,
+                    frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows with the hash that names their group, neighbours of the same group together.
+
+    Returns each group's row, prefix, first place and number of windows, and all windows. Where
+    the name is ``frequent``, the window itself takes its place.
+    """
+    named = np.where(np.isin(named, frequent), windows, named)
+    new = np.ones(len(row), bool)
+    new[1:] = (named[1:] != named[:-1]) | (row[1:] != row[:-1]) | (place[1:] % _RUN == 0)
+    begin = np.flatnonzero(new)
+    return row[begin], named[begin], place[begin], np.diff(np.r_[begin, len(row)]), windows
+
+
+def named_arrays(parts: list[tuple[np.ndarray, ...]]) -> dict[str, np.ndarray]:
+    """The results of :func:`grouped_windows` for several blocks as one: row, prefix, start, n and windows."""
+    kinds = {"row": np.int64, "prefix": np.uint64, "start": np.int64, "n": np.int64, "windows": np.uint64}
+    return {k: np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, t)
+            for i, (k, t) in enumerate(kinds.items())}
+
+
+def word_windows(texts: pa.Array, frequent: np.ndarray, length: int, prefix: int) -> dict[str, np.ndarray]:
     """The windows of some texts, neighbours with the same prefix together.
 
     ``row``, ``prefix``, ``start`` (word number in the text) and ``n`` (windows) describe each
@@ -69,40 +91,31 @@ def window_rows(texts: pa.Array, length: int, prefix: int, frequent: np.ndarray)
         first = np.flatnonzero(rows[:len(rows) - length + 1] == rows[length - 1:])
         windows = _grams(found.hash, length)[first]
         named = _smallest(_grams(found.hash, prefix), length - prefix + 1)[first]
-        often = np.isin(named, frequent)
-        named = np.where(often, windows, named)
-        row, start = rows[first], first - found.bounds[rows[first]]
-        new = np.ones(len(first), bool)
-        new[1:] = (named[1:] != named[:-1]) | (row[1:] != row[:-1]) | (start[1:] % _RUN == 0)
-        begin = np.flatnonzero(new)
-        parts.append((row[begin] + block.first, named[begin], start[begin], np.diff(np.r_[begin, len(first)]), windows))
-    names = ("row", "prefix", "start", "n", "windows")
-    kinds = (np.int64, np.uint64, np.int64, np.int64, np.uint64)
-    return {k: np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, t)
-            for i, (k, t) in enumerate(zip(names, kinds))}
+        start = first - found.bounds[rows[first]]
+        parts.append(grouped_windows(rows[first] + block.first, start, named, windows, frequent))
+    return named_arrays(parts)
 
 
 def _repeated_in_batch(found: dict[str, np.ndarray], order: np.ndarray) -> np.ndarray:
     """Which groups of neighbours have an equal one earlier in the batch, rows ranked by ``order``."""
     if not len(found["row"]):
         return np.zeros(0, bool)
-    last = np.cumsum(found["n"])
-    windows = found["windows"]
-    # As neighbours overlap, the first and the last window settle those between them.
-    content = w.mix(windows[last - found["n"]] * _ODD + windows[last - 1]) + found["n"].astype(np.uint64)
+    first = np.cumsum(found["n"]) - found["n"]
+    turn = np.arange(len(found["windows"])) - np.repeat(first, found["n"])
+    content = np.add.reduceat(w.mix(found["windows"] + turn.astype(np.uint64) * _ODD), first)
     by = np.lexsort((found["start"], order[found["row"]], content))
     again = np.zeros(len(by), bool)
     again[by[1:]] = content[by[1:]] == content[by[:-1]]
     return again
 
 
-def _frequent_prefixes(texts: DataFrame, length: int, prefix: int) -> np.ndarray:
+def _frequent_prefixes(texts: DataFrame, find: Callable) -> np.ndarray:
     """The most frequent prefixes of all texts, by a sketch of bounded size."""
     none = np.zeros(0, np.uint64)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = window_rows(batch.column("text"), length, prefix, none)
+            found = find(batch.column("text"), none)
             yield pa.RecordBatch.from_arrays([pa.array(found["prefix"].view(np.int64))], ["prefix"])
 
     top = texts.select("text").mapInArrow(prefixes, "prefix long").agg(
@@ -110,13 +123,18 @@ def _frequent_prefixes(texts: DataFrame, length: int, prefix: int) -> np.ndarray
     return np.array([r["item"] for r in top or []], np.int64).view(np.uint64)
 
 
-def _repeated_windows(texts: DataFrame, length: int, prefix: int) -> DataFrame:
-    """Windows with an earlier equal one: key, text_key, start and the bits of the windows from there on."""
-    frequent = _frequent_prefixes(texts, length, prefix)
+def repeated_windows(texts: DataFrame, find: Callable[[pa.Array, np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
+    """Windows with an earlier equal one, for each text (``key``, ``text_key``) with any.
+
+    ``texts`` has key, text_key and text. ``find`` gives the windows of some texts, grouped by
+    prefix, those that are frequent extended. ``starts`` and ``bits`` of the result list the number of a window
+    and, bit by bit, which of those from there on are repeats.
+    """
+    frequent = _frequent_prefixes(texts, find)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = window_rows(batch.column("text"), length, prefix, frequent)
+            found = find(batch.column("text"), frequent)
             order = np.zeros(batch.num_rows, np.int64)
             order[pc.sort_indices(batch.select(["key", "text_key"]), sort_keys=[
                 ("key", "ascending"), ("text_key", "ascending")], null_placement="at_start").to_numpy()] = np.arange(
@@ -149,7 +167,27 @@ def _repeated_windows(texts: DataFrame, length: int, prefix: int) -> DataFrame:
         "earlier", F.rank().over(in_node) - 1)
     bit = F.when((F.col("earlier") > 0) & F.col("window").isNotNull(), F.expr("shiftleft(1, at)")).otherwise(F.lit(0))
     return ranked.groupBy("prefix", "key", "text_key", "start").agg(
-        (F.sum(bit) + F.max("settled")).cast("int").alias("bits")).where("bits > 0").drop("prefix")
+        (F.sum(bit) + F.max("settled")).cast("int").alias("bits")).where("bits > 0").groupBy("key", "text_key").agg(
+        F.collect_list(F.struct("start", "bits")).alias("found")).select(
+        "key", "text_key", F.col("found.start").alias("starts"), F.col("found.bits").alias("bits"))
+
+
+def marked_texts(docs: DataFrame, text: str, key: str, find: Callable) -> DataFrame:
+    """``docs`` with columns ``_starts`` and ``_bits`` for the windows of each text that came earlier."""
+    texts = docs.select(F.col(key).alias("key"), F.hash(text).alias("text_key"), F.col(text).alias("text"))
+    found = repeated_windows(texts, find).withColumnsRenamed(
+        {"key": "_key", "text_key": "_text_key", "starts": "_starts", "bits": "_bits"})
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.hash(text) == F.col("_text_key"))
+    return docs.join(found, same, "left").drop("_key", "_text_key")
+
+
+def window_numbers(block: w.Block, starts: pa.ListArray, bits: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row within the block and number of each marked window."""
+    here = slice(block.first, block.first + block.rows)
+    n = pc.fill_null(pc.list_value_length(starts[here]), 0).to_numpy(zero_copy_only=False)
+    row, first, marks = np.repeat(np.arange(block.rows), n), starts[here].flatten().to_numpy(), bits[here].flatten().to_numpy()
+    at, place = np.nonzero(marks[:, None] >> np.arange(_RUN) & 1)
+    return row[at], first[at] + place
 
 
 def _cut(texts: pa.Array, starts: pa.ListArray, bits: pa.ListArray, length: int) -> list[pa.Array]:
@@ -157,15 +195,11 @@ def _cut(texts: pa.Array, starts: pa.ListArray, bits: pa.ListArray, length: int)
     out, totals, losses = [], [], []
     for block in w.blocks(texts):
         found = w.words(block, ~w.BLANKS)
-        here = slice(block.first, block.first + block.rows)
-        n = pc.fill_null(pc.list_value_length(starts[here]), 0).to_numpy(zero_copy_only=False)
-        first = starts[here].flatten().to_numpy() + np.repeat(found.bounds[:-1], n)
-        marks = bits[here].flatten().to_numpy()
+        row, number = window_numbers(block, starts, bits)
+        first = found.bounds[row] + number
         edges = np.zeros(len(found.hash) + 1, np.int64)
-        for k in range(_RUN):
-            windows = first[marks >> k & 1 == 1] + k
-            np.add.at(edges, windows, 1)
-            np.add.at(edges, windows + length, -1)
+        np.add.at(edges, first, 1)
+        np.add.at(edges, first + length, -1)
         gone = np.cumsum(edges[:-1]) > 0
         lost = np.r_[0, np.cumsum(gone)]
         totals.append(found.counts())
@@ -175,10 +209,7 @@ def _cut(texts: pa.Array, starts: pa.ListArray, bits: pa.ListArray, length: int)
         change = np.zeros(len(block.data) + 1, np.int8)
         change[found.start[gone]] += 1
         np.subtract.at(change, until[gone], 1)
-        kept = np.cumsum(change[:-1]) == 0
-        before = np.r_[0, np.cumsum(kept)]
-        out.append(pa.Array.from_buffers(pa.string(), block.rows, [
-            None, pa.py_buffer(before[block.offsets].astype(np.int32)), pa.py_buffer(block.data[kept])]))
+        out.append(w.left_texts(block, np.cumsum(change[:-1]) == 0))
     if not out:
         return [texts, pa.array([], pa.int64()), pa.array([], pa.int64())]
     left = pc.if_else(pc.is_null(texts), pa.scalar(None, pa.string()), pa.concat_arrays(out))
@@ -198,12 +229,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     the new ones are replaced, all others are kept.
     """
     docs = docs.drop("n_words", "n_removed")
-    texts = docs.select(F.col(key).alias("key"), F.hash(text).alias("text_key"), F.col(text).alias("text"))
-    found = _repeated_windows(texts, length, prefix).groupBy(
-        F.col("key").alias("_key"), F.col("text_key").alias("_text_key")).agg(
-        F.collect_list(F.struct("start", "bits")).alias("_found"))
-    marked = docs.join(found, F.col(key).eqNullSafe(F.col("_key")) & (F.hash(text) == F.col("_text_key")), "left").select(
-        *docs.columns, F.col("_found.start").alias("_starts"), F.col("_found.bits").alias("_bits"))
+    marked = marked_texts(docs, text, key, partial(word_windows, length=length, prefix=prefix))
     schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     kept = docs.columns
 

@@ -87,6 +87,13 @@ def blocks(texts: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> Ite
         first = last
 
 
+def left_texts(block: Block, kept: np.ndarray) -> pa.Array:
+    """The texts of a block with only the bytes marked by ``kept``."""
+    before = np.r_[0, np.cumsum(kept)]
+    return pa.Array.from_buffers(pa.string(), block.rows, [
+        None, pa.py_buffer(before[block.offsets].astype(np.int32)), pa.py_buffer(block.data[kept])])
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         for i, base in enumerate((_MULTIPLIER, _INVERSE)):

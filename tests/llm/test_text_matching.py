@@ -155,22 +155,19 @@ def test_repeated_lines_match_brute_force(spark):
     got = line_runs.remove_repeated_lines(spark.createDataFrame(rows, DOCS), min_words=50)
     # Order by key, then by the text's hash, as ties are decided.
     order = [(r["doc_id"], r["text"]) for r in spark.createDataFrame(rows, DOCS).selectExpr(
-        "*", "xxhash64(text) h").orderBy("doc_id", "h").collect()]
-    seen, want, windows = {}, Counter(), []
-    for d, (_, text) in enumerate(order):
-        lines = (text or "").split("\n")
-        real = [i for i, x in enumerate(lines) if x.split()]
-        for a in range(len(real)):
-            total = 0
-            for b in range(a, len(real)):
-                total += len(lines[real[b]].split())
-                if total >= 50:
-                    window = tuple(lines[i] for i in real[a:b + 1])
-                    windows.append((d, real[a], real[b], window))
-                    seen.setdefault(window, (d, real[a]))
-    for d, (key, text) in enumerate(order):
-        gone = {i for e, a, b, x in windows if e == d and seen[x] < (d, a) for i in range(a, b + 1)}
-        want[key, tuple(x for i, x in enumerate((text or "").split("\n")) if i not in gone and x.split())] += 1
+        "*", "hash(text) h").orderBy("doc_id", "h").collect()]
+    lines = [[x for x in (text or "").split("\n") if x.split()] for _, text in order]
+    gone = [set() for _ in lines]
+    for d, later in enumerate(lines):
+        for e, earlier in enumerate(lines[:d + 1]):
+            for i in range(len(later)):
+                for j in range(len(earlier) if e < d else i):
+                    k = 0  # the longest run that both have from here on
+                    while i + k < len(later) and j + k < len(earlier) and later[i + k] == earlier[j + k]:
+                        k += 1
+                    if sum(len(x.split()) for x in later[i:i + k]) >= 50:
+                        gone[d].update(range(i, i + k))
+    want = Counter((key, tuple(x for i, x in enumerate(own) if i not in out)) for (key, _), own, out in zip(order, lines, gone))
     rows = got.collect()
     assert all(r["n_words"] == "clash" for r in rows)
     assert Counter(
