@@ -264,16 +264,21 @@ def link_near_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
 def _meetings(signed: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that put text classes which share a signature and may be similar into one group.
 
-    All holders of a signature meet. If there are more than ``MEETING_SETS``, they meet in tiles of
-    two blocks each.
+    All holders of a signature meet. Similar texts share many signatures; those with the same holders
+    count once. If there are more than ``MEETING_SETS`` holders, they meet in tiles of two blocks each.
     """
     holders = Window.partitionBy("signature")
-    shared = signed.repartition("signature").distinct().withColumn("holders", F.count("*").over(holders)).where(
-        "holders > 1").withColumn("place", F.row_number().over(holders.orderBy("text_class")) - 1)
+    several = signed.withColumn("lowest", F.min("text_class").over(holders)).withColumn(
+        "highest", F.max("text_class").over(holders)).where("lowest < highest").select("signature", "text_class")
+    shared = several.distinct().withColumns({
+        "holders": F.count("*").over(holders),
+        "all_holders": F.bit_xor(F.xxhash64("text_class")).over(holders),
+        "place": F.row_number().over(holders.orderBy("text_class")) - 1})
     block = F.expr(f"place div {MEETING_SETS}")
     blocks = F.expr(f"(holders - 1) div {MEETING_SETS}")
     tiles = shared.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks))).select(
-        "text_class", F.xxhash64("signature", F.least(block, "other"), F.greatest(block, "other")).alias("tile"))
+        "text_class", F.xxhash64("all_holders", "holders", F.least(block, "other"), F.greatest(block, "other")).alias("tile"),
+    ).distinct()
     classes = found.groupBy("text_class").agg(F.first("n_shingles").alias("size"), F.first("bitmap").alias("bitmap"))
 
     def meet(rows: pa.Table) -> pa.RecordBatch:
@@ -321,9 +326,10 @@ def _links_in_groups(docs: DataFrame, found: DataFrame, groups: DataFrame, text:
                 [*(batch.column(c) for c in ("component", "text_class", "block", "blocks")),
                  pa.array(sets, pa.binary())], ["component", "text_class", "block", "blocks", "tokens"])
 
-    # A key may repeat with other texts: the class is checked again below by its own hash.
+    # A key may repeat with other texts: the class is checked again below by its own hash. The
+    # members grow with the texts, so they are never broadcast.
     sets = docs.select(F.col(key).alias("_of"), F.col(text).alias("_text")).join(
-        placed, F.col("_of").eqNullSafe(F.col("_key"))).select(
+        placed.hint("merge"), F.col("_of").eqNullSafe(F.col("_key"))).select(
         "component", "text_class", "block", "blocks", "_text",
     ).mapInArrow(tokens, "component long, text_class long, block int, blocks int, tokens binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
