@@ -31,7 +31,10 @@ BLOCK_SETS = 256
 BLOCK_TOKENS = 1 << 20
 MEETING_SETS = 4096
 _LEVEL_GROWTH = 1.5
-_PAIRED_PARTS = 100
+#: Of the parts of a set, so many are compared. A third of all parts of two similar sets are
+#: equal even if they differ as much as they may, so that none of these is has a chance of 1e-23, far
+#: less than that two different 64-bit hashes are equal. Sets of fewer parts have two equal ones for certain.
+COMPARED_PARTS = 128
 
 
 def _distinct_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -67,7 +70,7 @@ def _levels(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
 def set_identities(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Size and identity of each text's n-gram set, and a bitmap of it.
 
-    Each n-gram sets one bit of the bitmap, which has at least twice as many bits as the set has members.
+    Each n-gram sets one bit of the bitmap, which has at least as many bits as the set has members.
     """
     sizes = np.zeros(len(texts), np.int64)
     identity = np.zeros(len(texts), np.uint64)
@@ -77,7 +80,7 @@ def set_identities(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, lis
         sizes[first:first + len(size)] = size
         rows = np.repeat(np.arange(len(size)), size)
         identity[first:first + len(size)] = _sums(hashes, rows, len(size))
-        width = 1 << np.ceil(np.log2(np.maximum(2 * size, 64))).astype(np.int64)
+        width = 1 << np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64)
         begin = np.r_[0, np.cumsum(width)]
         bits = np.zeros(begin[-1], bool)
         bits[begin[rows] + (hashes >> np.uint64(20)).astype(np.int64) % width[rows]] = True
@@ -152,15 +155,13 @@ def set_signatures(texts: pa.Array, n: int, percent: int) -> tuple[np.ndarray, n
             salt = (level_of[row] * (1 << 40) + part).astype(np.uint64)
             signature = w.mix(content ^ w.mix(salt))
             # Parts of one member or none say little. Two equal ones say enough, and of two
-            # equal parts at least, either one is fuller or both are such. Parts are paired
-            # within each hundred. Sets of more parts have many equal ones if they are similar:
-            # that none of them is fuller is less likely than two equal 64-bit hashes.
-            thin = np.flatnonzero(filled < 2)
-            hundred = row[thin] * (1 << 32) + part[thin] // _PAIRED_PARTS
-            found_rows.append(row[filled >= 2] + first)
-            found.append(signature[filled >= 2])
-            for gap in range(1, _PAIRED_PARTS):
-                pair = hundred[gap:] == hundred[:-gap]
+            # equal parts at least, either one is fuller or both are such.
+            full = (filled >= 2) & (part < COMPARED_PARTS)
+            thin = np.flatnonzero((filled < 2) & (part < COMPARED_PARTS))
+            found_rows.append(row[full] + first)
+            found.append(signature[full])
+            for gap in range(1, COMPARED_PARTS):
+                pair = row[thin[gap:]] == row[thin[:-gap]]
                 if not pair.any():
                     break
                 found_rows.append(row[thin[gap:]][pair] + first)
