@@ -43,8 +43,9 @@ def importance_weights(docs: DataFrame, trusted: DataFrame, text: str = "text",
     ``trusted`` holds the keys of the trusted texts in a column named ``key``. ``smoothing`` is
     added to the count in trusted texts and to the count expected there, so rare n-grams weigh little.
     """
+    # The trusted keys grow with the texts, so they are never broadcast.
     marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(
-        trusted.select(F.col(key).alias("_key"), F.lit(1).alias("_trusted")).distinct(), "_key", "left")
+        trusted.select(F.col(key).alias("_key"), F.lit(1).alias("_trusted")).distinct().hint("merge"), "_key", "left")
     counts = (
         marked.select(F.explode(let(blank_words(F.col("_text")), lambda w: _ngrams(w, buckets))).alias("bucket"), "_trusted")
         .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
