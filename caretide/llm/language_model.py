@@ -1,19 +1,22 @@
 """Scoring texts with a weighted backoff automaton learned from the whole corpus.
 
-**Model.** The state after a word is that word. Every pair of words that training
-holds is an arc, weighted with its discounted share of the first word's
-occurrences plus what the failure arc would give. Every state also has a failure
-arc to the root, weighted so that the probabilities of all next words add up to
-one; the root has an arc for each word of the vocabulary and one for all words
-that training never saw. A text is walked once from left to right: each word
-follows its arc, or the failure arc and then the root's.
-
-**Data.** Texts are packed into blocks of some megabytes. Each block lists its
-different words and its different word pairs by hash, and cuts the sorted list
-at fixed hashes into pieces. The pieces for one range of hashes meet, are added
-up over the corpus and go back to their blocks as totals. No table of words or
-pairs is ever held in one place: the number of ranges grows with the corpus, and
-a pair in every text is one entry per block.
+**Model.** Every run of one to three words that training holds is a state; the root
+stands for no words at all. A state has an arc for each word that followed its words in
+training. An arc weighs as much as the word's share of what followed, smoothed with what
+the next shorter state gives. A failure arc leads to that shorter state, which lacks the
+first word, and weighs what is left for words that never followed. So the probabilities
+of all next words add up to one in each state. The root's arcs are single-word counts
+with one added, and it knows one more arc for words that training never saw. A text is
+walked from its first word to its end mark: each token takes failure arcs until one state
+has an arc for it, adds up the logarithms on the way, and goes on from the longest state
+that its last words form.
+
+**Data.** Texts are packed into blocks of some megabytes. Each block lists its different
+runs of one to four tokens by hash, and cuts the sorted list at fixed hashes into pieces.
+The pieces for one range of hashes meet, are added up over the corpus and go back to
+their blocks as totals. From these a block builds the part of the automaton that its
+texts can reach. No table of runs is ever held in one place: the number of ranges grows
+with the corpus, and a run in every text is one entry per block.
 """
 
 from __future__ import annotations
@@ -32,19 +35,22 @@ from caretide.llm import words as w
 from caretide.sources.tables import work_dir, write_snapshot
 
 BLOCK_BYTES = 4 << 20
-DISCOUNT = 0.75
 
-#: Ranges of hashes: at least so many, and one for so many words of text.
-MIN_RANGES = 64
-RANGE_WORDS = 2_000_000
+#: Tokens in the longest counted runs. States have one token less.
+ORDER = 4
 
-PIECES = "range int, block long, size long, hashes binary, counts binary"
-TOTALS = "block long, range int, size long, totals binary, different long"
+#: An arc's share counts as if so many further occurrences of its state had followed the shorter one.
+SMOOTHING = 2.0
 
+#: Ranges of hashes: at least so many, and one for so many tokens of text.
+MIN_RANGES = 64
+RANGE_TOKENS = 2_000_000
 
-def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for two neighbouring words, given by their hashes."""
-    return w.mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+#: Stands for the end of a text where words stand as hashes.
+END = np.uint64(0x5851F42D4C957F2D)
+
+PIECES = "range int, block long, size long, hashes binary, counts binary"
+TOTALS = "block long, range int, size long, totals binary, distinct long"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -65,17 +71,85 @@ class Block(NamedTuple):
     words: np.ndarray
     learned: np.ndarray
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where a token follows another one of its text, the different pairs in order of hash, and which is where."""
-        first = np.zeros(len(self.tokens) + 1, bool)
-        first[np.r_[0, np.cumsum(self.n_words)]] = True
-        inner = np.flatnonzero(~first[:-1])
-        found = pair_key(self.words[self.tokens[inner - 1]], self.words[self.tokens[inner]])
-        return inner, *np.unique(found, return_inverse=True)
+    def runs(self) -> Runs:
+        """The different runs of up to ``ORDER`` tokens, ends of texts included."""
+        bounds = np.r_[0, np.cumsum(self.n_words + 1)]
+        token = np.full(bounds[-1], END)
+        inner = np.ones(len(token), bool)
+        inner[bounds[1:] - 1] = False
+        token[inner] = self.words[self.tokens]
+        age = np.arange(len(token)) - np.repeat(bounds[:-1], self.n_words + 1)
+        places, hashes, run = [], [], token
+        for n in range(ORDER):
+            if n:
+                run = w.mix(np.r_[np.uint64(0), run[:-1]] * np.uint64(0x9E3779B97F4A7C15) + token)
+            places.append(np.flatnonzero(age >= n))
+            # the two lowest bits tell how long a run is
+            hashes.append(run[places[-1]] & ~np.uint64(3) | np.uint64(n))
+        different, found = np.unique(np.concatenate(hashes), return_inverse=True)
+        at = np.full((ORDER, len(token)), -1)
+        for n, (place, ids) in enumerate(zip(places, np.split(found, np.cumsum([len(x) for x in places])[:-1]))):
+            at[n, place] = ids
+        return Runs(different, at, bounds)
+
+
+class Runs(NamedTuple):
+    """The different runs of a block in order of hash, and which of them end at each token.
+
+    ``at[n]`` numbers the run of ``n + 1`` tokens, or is -1 where the text has not so many yet.
+    """
+
+    hashes: np.ndarray
+    at: np.ndarray
+    bounds: np.ndarray
+
+    def counts(self, learned: np.ndarray) -> np.ndarray:
+        """How often each run occurs in the texts marked as ``learned``."""
+        ends = self.at[:, np.repeat(learned, np.diff(self.bounds))]
+        return np.bincount(ends[ends >= 0], minlength=len(self.hashes))
+
 
-    def training(self) -> np.ndarray:
-        """Whether each token is learned from."""
-        return np.repeat(self.learned, self.n_words)
+class Automaton(NamedTuple):
+    """The arcs that a block's texts can take, by the run that a state and an arc's token form.
+
+    ``arc`` holds log10 weights, and so does ``failure``, for leaving the state that a run is.
+    ``known`` tells which runs training holds: only these are arcs and states. ``unseen`` is the
+    root's weight for a word that training lacks.
+    """
+
+    arc: np.ndarray
+    failure: np.ndarray
+    known: np.ndarray
+    unseen: float
+
+    @classmethod
+    def build(cls, runs: Runs, count: np.ndarray, total: int, distinct: int) -> Automaton:
+        weight = (count + 1) / (total + distinct + 1)
+        for n in range(1, ORDER):
+            place = np.flatnonzero(runs.at[n] >= 0)
+            run, state, shorter = runs.at[n, place], runs.at[n - 1, place - 1], runs.at[n - 1, place]
+            weight[run] = (count[run] + SMOOTHING * weight[shorter]) / (count[state] + SMOOTHING)
+        return cls(np.log10(weight), np.log10(SMOOTHING / (count + SMOOTHING)), count > 0, -np.log10(total + distinct + 1))
+
+    def walk(self, runs: Runs) -> np.ndarray:
+        """The log10 probability of every token.
+
+        The state before a token is the longest known run that ends there, so a walk need not wait
+        for the one before it: all tokens go down their failure arcs together.
+        """
+        passed = np.zeros(runs.at.shape[1])
+        walking = np.arange(len(passed))
+        for n in range(ORDER - 1, -1, -1):
+            run = runs.at[n, walking]
+            taken = (run >= 0) & self.known[run]
+            passed[walking[taken]] += self.arc[run[taken]]
+            walking, run = walking[~taken], run[~taken]
+            if n:
+                state = runs.at[n - 1, walking - 1]
+                fails = (run >= 0) & self.known[state]
+                passed[walking[fails]] += self.failure[state[fails]]
+        passed[walking] += self.unseen
+        return passed
 
 
 def pack_block(texts: pa.Array, learned: np.ndarray) -> Block:
@@ -97,56 +171,37 @@ def _read_block(row: pa.RecordBatch | pa.Table) -> Block:
         _unpacked(row.column("learned")[0], n_texts).astype(bool))
 
 
-def _pieces(block: int, hashes: np.ndarray, counts: np.ndarray, ranges: int) -> dict[str, pa.Array]:
-    """Sorted ``hashes`` and their ``counts``, one row of them for each kind, cut into ranges of hashes."""
+def _pieces(block: int, hashes: np.ndarray, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Sorted ``hashes`` and their ``counts``, cut into ranges of hashes."""
     of = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
     cuts = np.searchsorted(of, np.arange(ranges + 1, dtype=np.uint64))
     filled = np.flatnonzero(np.diff(cuts))
     spans = [(cuts[i], cuts[i + 1]) for i in filled]
-    return {
+    return pa.RecordBatch.from_pydict({
         "range": pa.array(filled, pa.int32()), "block": pa.array([block] * len(spans), pa.int64()),
         "size": pa.array([b - a for a, b in spans], pa.int64()),
-        "hashes": pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0)).view(np.int64)) for a, b in spans], pa.binary()),
-        "counts": pa.array([_packed(counts[:, a:b].reshape(-1)) for a, b in spans], pa.binary()),
-    }
+        "hashes": pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+        "counts": pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary()),
+    })
 
 
-def _add_up(pieces: DataFrame, kinds: int) -> DataFrame:
-    """The pieces with corpus-wide totals in place of counts.
+def _add_up(found: pa.Table) -> pa.Table:
+    """The pieces of one range with corpus-wide totals in place of counts.
 
-    A last kind is added: 1 in one of the blocks that count a hash at all, 0 elsewhere. ``different``
-    is the sum of it.
+    ``distinct`` of the first piece is the number of different tokens that training holds in the range.
     """
-    def add(found: pa.Table) -> pa.Table:
-        sizes = found.column("size").to_pylist()
-        hashes = np.concatenate([
-            np.cumsum(_unpacked(x, n).view(np.uint64), dtype=np.uint64) for x, n in zip(found.column("hashes"), sizes)])
-        counts = np.concatenate([
-            _unpacked(x, kinds * n).reshape(kinds, n) for x, n in zip(found.column("counts"), sizes)], axis=1)
-        different, at = np.unique(hashes, return_inverse=True)
-        counted = np.flatnonzero(counts[0])
-        one = np.full(len(different), -1)
-        one[at[counted]] = counted
-        marked = np.zeros(len(hashes), np.int64)
-        marked[one[one >= 0]] = 1
-        totals = np.stack([*(np.bincount(at, c, len(different)).astype(np.int64)[at] for c in counts), marked])
-        bounds = np.r_[0, np.cumsum(sizes)]
-        spans = list(zip(bounds[:-1], bounds[1:]))
-        return pa.table({
-            "block": found.column("block"), "range": found.column("range"), "size": found.column("size"),
-            "totals": pa.array([_packed(totals[:, a:b].reshape(-1)) for a, b in spans], pa.binary()),
-            "different": pa.array([int(marked[a:b].sum()) for a, b in spans], pa.int64()),
-        })
-
-    return pieces.groupBy("range").applyInArrow(add, TOTALS)
-
-
-def _read_totals(found: pa.Table, kinds: int) -> np.ndarray:
-    """The totals of one block in order of hash, a row for each kind."""
-    found = found.sort_by("range")
-    return np.concatenate([np.zeros((kinds, 0), np.int64), *(
-        _unpacked(x, kinds * n).reshape(kinds, n)
-        for x, n in zip(found.column("totals"), found.column("size").to_pylist()))], axis=1)
+    sizes = found.column("size").to_pylist()
+    hashes = np.concatenate([
+        np.cumsum(_unpacked(x, n).view(np.uint64), dtype=np.uint64) for x, n in zip(found.column("hashes"), sizes)])
+    counts = np.concatenate([_unpacked(x, n) for x, n in zip(found.column("counts"), sizes)])
+    different, at = np.unique(hashes, return_inverse=True)
+    sums = np.bincount(at, counts, len(different)).astype(np.int64)
+    tokens = int(np.count_nonzero((different & np.uint64(3) == 0) & (sums > 0)))
+    return pa.table({
+        "block": found.column("block"), "range": found.column("range"), "size": found.column("size"),
+        "totals": pa.array([_packed(x) for x in np.split(sums[at], np.cumsum(sizes)[:-1])], pa.binary()),
+        "distinct": pa.array([tokens] + [0] * (len(sizes) - 1), pa.int64()),
+    })
 
 
 def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -156,7 +211,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
     in lower case, and one end per text; a null text is an empty one. ``n_known`` counts tokens
     seen in training, ``train_tokens`` is the number of all training tokens. ``base_score`` is the
     log10 probability under single-word counts with one added, ``score`` that of the automaton,
-    to which all unseen words are one and the same. Repeated rows are learned from and scored
+    whose root gives the same. Repeated rows are learned from and scored
     one by one. Without any training row every word is unseen and both scores of a text are 0.
     Columns other than the key are not returned.
     """
@@ -179,7 +234,7 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
                 arrays = {
                     "block": pa.array([secrets.randbits(63)], pa.int64()),
                     "keys": pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), part.column("key")),
-                    "ends": pa.array([int(known.sum())]), "trained": pa.array([int(found.training().sum())]),
+                    "trained": pa.array([int((found.n_words + 1)[known].sum())]),
                     "n_texts": pa.array([b - a]), "size": pa.array([len(found.tokens)]),
                     "n_different": pa.array([len(found.words)]),
                 }
@@ -188,67 +243,35 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
                 yield pa.RecordBatch.from_arrays(list(arrays.values()), list(arrays))
 
     blocks = write_snapshot(rows.mapInArrow(pack, (
-        f"block long, keys array<{key_type}>, ends long, trained long, n_texts long, size long, n_different long, "
+        f"block long, keys array<{key_type}>, trained long, n_texts long, size long, n_different long, "
         "n_words binary, tokens binary, words binary, learned binary")), work_dir(spark, "language_model"))
-    ends, trained, size = (x or 0 for x in blocks.agg(F.sum("ends"), F.sum("trained"), F.sum("size")).first())
-    total, ranges = trained + ends, max(MIN_RANGES, size // RANGE_WORDS)
-    packed = blocks.drop("keys", "ends", "trained")
+    total, size = (x or 0 for x in blocks.agg(F.sum("trained"), F.sum(F.col("size") + F.col("n_texts"))).first())
+    ranges = max(MIN_RANGES, size // RANGE_TOKENS)
 
-    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = _read_block(batch.slice(i, 1))
-                inner, pairs, at = block.pairs()
-                count = np.bincount(at[block.training()[inner]], minlength=len(pairs))
-                yield pa.RecordBatch.from_pydict(_pieces(batch.column("block")[i].as_py(), pairs, count[None], ranges))
-
-    pair_totals = write_snapshot(_add_up(packed.mapInArrow(list_pairs, PIECES), 1), work_dir(spark, "language_model"))
-
-    def list_words(row: pa.Table, found: pa.Table) -> pa.Table:
-        """Each word's occurrences, those before another word, and its different next words marked in this block."""
-        block = _read_block(row)
-        inner, pairs, at = block.pairs()
-        marked, before = _read_totals(found, 2)[1], np.zeros(len(pairs), np.int64)
-        before[at] = block.tokens[inner - 1]
-        training, n = block.training(), len(block.words)
-        counts = np.stack([
-            np.bincount(block.tokens[training], minlength=n),
-            np.bincount(block.tokens[inner - 1][training[inner]], minlength=n),
-            np.bincount(before[marked > 0], minlength=n)])
-        order = np.argsort(block.words)
-        return pa.table(_pieces(row.column("block")[0].as_py(), block.words[order], counts[:, order], ranges))
-
-    listed = packed.groupBy("block").cogroup(pair_totals.groupBy("block")).applyInArrow(list_words, PIECES)
-    word_totals = write_snapshot(_add_up(listed, 3), work_dir(spark, "language_model"))
-    distinct = (word_totals.agg(F.sum("different")).first()[0] or 0) + (ends > 0)
+                runs = block.runs()
+                yield _pieces(batch.column("block")[i].as_py(), runs.hashes, runs.counts(block.learned), ranges)
+
+    pieces = blocks.drop("keys", "trained").mapInArrow(list_runs, PIECES)
+    totals = write_snapshot(pieces.groupBy("range").applyInArrow(_add_up, TOTALS), work_dir(spark, "language_model"))
+    distinct = totals.agg(F.sum("distinct")).first()[0] or 0
 
     def score(row: pa.Table, found: pa.Table) -> pa.Table:
-        block = _read_block(row)
-        n, tokens = block.n_words, block.tokens
-        of_words = found.column("of_words")
-        count, followed, followers = np.zeros((3, len(block.words) + 1), np.int64)  # the last place is the end of a text
-        order = np.argsort(block.words)
-        count[order], followed[order], followers[order], _ = _read_totals(found.filter(of_words), 4)
-        count[-1] = ends
-        unseen = DISCOUNT * distinct / total if total else 1.0
-        root = np.where(count > 0, (count - DISCOUNT) / max(total, 1), unseen)
-        base = np.log10((count + 1) / (total + distinct + 1))
-        failure = np.where(count > 0, (count - followed + DISCOUNT * followers) / np.maximum(count, 1), 1.0)
-        inner, _, at = block.pairs()
-        pairs, before = _read_totals(found.filter(pc.invert(of_words)), 2)[0][at], tokens[inner - 1]
-        walked = root[tokens]
-        walked[inner] = np.maximum(pairs - DISCOUNT, 0) / np.maximum(count[before], 1) + failure[before] * walked[inner]
-        bounds = np.r_[0, np.cumsum(n)]
-        sums = [
-            np.diff(np.r_[0.0, np.cumsum(each)][bounds]) + end
-            for each, end in (
-                (base[tokens], base[-1]), (np.log10(walked), np.log10(root[-1])), (count[tokens] > 0, count[-1] > 0))]
+        block, found = _read_block(row), found.sort_by("range")
+        runs = block.runs()
+        count = np.concatenate([_unpacked(x, n) for x, n in zip(found.column("totals"), found.column("size").to_pylist())])
+        automaton = Automaton.build(runs, count, total, distinct)
+        single, starts = runs.at[0], runs.bounds[:-1]
         return pa.table({
-            key: row.column("keys").combine_chunks().flatten(), "n_tokens": n + 1,
-            "n_known": np.rint(sums[2]).astype(np.int64), "train_tokens": np.full(len(n), total, np.int64),
-            "base_score": sums[0], "score": sums[1],
+            key: row.column("keys").combine_chunks().flatten(), "n_tokens": block.n_words + 1,
+            "n_known": np.add.reduceat(automaton.known[single].astype(np.int64), starts),
+            "train_tokens": np.full(len(starts), total, np.int64),
+            "base_score": np.add.reduceat(automaton.arc[single], starts),
+            "score": np.add.reduceat(automaton.walk(runs), starts),
         })
 
-    totals = pair_totals.withColumn("of_words", F.lit(False)).union(word_totals.withColumn("of_words", F.lit(True)))
-    return blocks.drop("ends", "trained").groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, (
+    return blocks.drop("trained").groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, (
         f"`{key}` {key_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -182,46 +182,78 @@ def test_short_last_line_of_a_repeated_passage_goes_too(spark):
     assert got == {1: f"{long}\n{short}\none", 2: "start\ntwo", 3: f"{short}\nthree"}
 
 
-def test_likelihood_counts_and_sums(spark):
+class PlainBackoff:
+    """A backoff model over dictionaries that reads one token after the other."""
+
+    def __init__(self, texts):
+        self.seen = Counter(
+            tuple(t[i:i + n]) for t in texts for n in range(1, 5) for i in range(len(t) - n + 1))
+        self.total = sum(map(len, texts))
+        self.distinct = sum(len(run) == 1 for run in self.seen)
+
+    def root(self, token):
+        return (self.seen[token,] + 1) / (self.total + self.distinct + 1)
+
+    def arc(self, state, token):
+        if not state:
+            return self.root(token)
+        shorter = self.arc(state[1:], token)
+        return (self.seen[*state, token] + 2 * shorter) / (self.seen[state] + 2)
+
+    def score(self, tokens):
+        state, passed = (), 0.0
+        for token in tokens:
+            while state and not self.seen[*state, token]:
+                passed += math.log10(2 / (self.seen[state] + 2))
+                state = state[1:]
+            passed += math.log10(self.arc(state, token))
+            state = (*state, token)[-3:]
+            while state and not self.seen[state]:
+                state = state[1:]
+        return passed
+
+
+def test_likelihood_equals_a_plain_backoff_model(spark):
     rng = random.Random(2)
-    texts = [" ".join(random_words(rng, rng.randrange(60), 50)) for _ in range(80)] + [None, "", "Never seen-before", "W1  w1\tW2"]
-    rows = [(i, t, i % 3 > 0) for i, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean")
-    got = {r["doc_id"]: r for r in language_model.score_texts(docs, docs["learned"]).collect()}
-    tokens = {i: lower(t).split() + ["</s>"] for i, t, _ in rows}
-    counts = Counter(x for i, _, use in rows if use for x in tokens[i])
-    total, distinct = sum(counts.values()), len(counts)
-    for i, t in tokens.items():
-        base = sum(math.log10((counts[x] + 1) / (total + distinct + 1)) for x in t)
-        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (
-            len(t), sum(counts[x] > 0 for x in t), total)
-        assert got[i]["base_score"] == pytest.approx(base)
-        assert got[i]["score"] < 0
-
-
-def test_likelihood_of_next_words_adds_up_to_one(spark):
-    text = "a b a b a b c a c b b a"
-    words = ["a", "b", "c", "unseen"]
-    rows = [(0, text, True), (1, text, True)] + [(2 + i, f"a {x}", False) for i, x in enumerate(words)] + [(9, "a", False)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean")
-    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, docs["learned"]).collect()}
-    root_end = (2 - 0.75) / 26
-    following = [10 ** (got[2 + i] - got[9]) for i in range(len(words))]
-    assert sum(following) + root_end == pytest.approx(1, abs=0.08)
+    texts = [" ".join(random_words(rng, rng.randrange(60), 12)) for _ in range(80)]
+    texts += [None, "", " ", "Never seen-before", "W1  w1\tW2", texts[0], texts[1] + " new " + texts[1], "w1 w2 w3 " * 40_000]
+    rows = [(i // 2 if i % 9 == 0 else i + 100, t, None if i == 7 else i % 3 > 0, "clash") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean, score string")
+    tokens = [lower(t or "").split() + ["</s>"] for _, t, _, _ in rows]
+    model = PlainBackoff([t for t, r in zip(tokens, rows) if r[2]])
+    want = sorted(
+        (key, len(t), sum(model.seen[x,] > 0 for x in t), model.total, sum(math.log10(model.root(x)) for x in t), model.score(t))
+        for (key, *_), t in zip(rows, tokens))
+    got = sorted(tuple(r) for r in language_model.score_texts(docs, docs["learned"]).collect())
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+    for r, s in zip(got, want):
+        assert r[4:] == pytest.approx(s[4:])
+
+
+def test_likelihood_of_next_tokens_adds_up_to_one():
+    rng = random.Random(3)
+    texts = [random_words(rng, 30, 6) + ["</s>"] for _ in range(10)]
+    model = PlainBackoff(texts)
+    known = {run[0] for run in model.seen if len(run) == 1}
+    for state in [(), *[tuple(t[3:3 + n]) for t in texts for n in (1, 2, 3)], ("never", "seen")]:
+        assert sum(model.arc(state, token) for token in [*known, "unseen"]) == pytest.approx(1)
+
+
+def test_likelihood_without_training_rows(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, None)], "doc_id long, text string")
+    got = {tuple(r) for r in language_model.score_texts(docs, F.lit(False)).collect()}
+    assert got == {(1, 4, 0, 0, 0.0, 0.0), (2, 1, 0, 0, 0.0, 0.0)}
 
 
-def test_likelihood_knows_rare_pairs_of_a_large_corpus(spark):
+def test_likelihood_knows_rare_runs_of_a_large_corpus(spark):
     # 600,000 words of filler around two made-up pairs that occur once each
     rows = [(0, "red fox", True), (1, "blue hen", True), (2, "red fox", False), (3, "red hen", False)]
     rows += [(i, "x y " * 30_000, True) for i in range(10, 20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean")
     got = {r["doc_id"]: r for r in language_model.score_texts(docs, docs["learned"]).collect()}
-    total = 600_000 + 4 + 12
-    root = (1 - 0.75) / total
-    end = math.log10((12 - 0.75) / total)
-    assert got[2]["train_tokens"] == total
-    assert got[2]["score"] == pytest.approx(math.log10(root) + math.log10(0.25 + 0.75 * root) + end)
-    assert got[3]["score"] == pytest.approx(math.log10(root) + math.log10(0.75 * root) + end)
+    assert got[2]["train_tokens"] == 600_000 + 4 + 12
+    assert got[2]["base_score"] == pytest.approx(got[3]["base_score"])
+    assert got[2]["score"] > got[3]["score"] + 4
 
 
 def test_likelihood_does_not_depend_on_how_the_table_is_cut(spark):
