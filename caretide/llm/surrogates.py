@@ -3,8 +3,12 @@
 Every detected value gets one keyed replacement in the whole corpus: the same
 value always the same one, different values different ones, of the same type
 and format. Mentions that differ only in letter case (e-mail addresses) or in
-separators (card and phone numbers) count as the same value. People named with
-a title get a name of the same gender and script.
+separators (card, phone, identity and account numbers) count as the same value.
+
+People are found by a title or a common given name. Their given and family names
+are replaced one by one, so that "Mr. John Smith", "John Smith" and "Mr. Smith"
+keep one family name and relatives still share theirs. New given names have the
+same gender, all new names the same script.
 
 Replacements are drawn by a keyed hash. Two values may draw the same one, or one
 that the corpus already holds; such draws are found by grouping all values of
@@ -25,23 +29,46 @@ from caretide.sources.tables import work_dir, write_snapshot
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MALE = "Mr|Herr|Monsieur|Señor|господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа"
-#: The name of a secret, and what stands between it and the value or its quote.
+_TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof|Professor|доктор|профессор)"
+
+#: Common given names, which show a person without a title.
+GIVEN_NAMES = {
+    "male": (
+        "Adam Alexander Andrew Anthony Antonio Benjamin Brian Bruno Carl Carlos Charles Christopher Daniel David Diego "
+        "Edward Emil Eric Felix Francisco François Frank Georg George Hans Henry Hugo Ivan Jack Jacques James Jason Javier "
+        "Jean John Jonas Jorge Joseph José Juan Karl Kevin Klaus Leon Luis Manuel Marco Matthew Michael Michel Miguel "
+        "Nicholas Noel Oscar Pablo Patrick Paul Pedro Peter Philippe Pierre Richard Robert Ryan Samuel Simon Stefan Steven "
+        "Thomas Timothy Walter William Wolfgang Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Иван Михаил "
+        "Николай Олег Павел Роман Сергей").split(),
+    "female": (
+        "Alice Alma Amanda Amy Ana Andrea Angela Anna Anne Barbara Berta Camille Carmen Carol Catherine Charlotte Claire "
+        "Clara Deborah Diana Elena Elizabeth Elsa Emily Emma Flora Greta Hannah Heike Helen Helena Ines Isabel Jane Jennifer "
+        "Jessica Julia Julie Karen Laura Linda Lisa Lucía Margaret Maria Marie Marta Mary María Michelle Monika Nancy Nicole "
+        "Nora Olga Patricia Paula Petra Rachel Rebecca Sabine Sandra Sara Sarah Sophie Susan Teresa Ursula Анна Вера Дарья "
+        "Елена Ирина Мария Наталья Нина Ольга Татьяна Юлия").split(),
+}
+_GIVEN = f"(?:{'|'.join(GIVEN_NAMES['male'] + GIVEN_NAMES['female'])})"
+_WORD = r"\p{Lu}\p{L}+"
+
+#: The name of a secret with what stands between it and the value or its quote.
 _SECRET = (
-    r"(?i:password|passwd|passphrase|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
+    r"[\w-]*?(?i:password|passwd|passphrase|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
     r"[\"']?[ \t]{0,3}[:=][ \t]{0,3}")
 
-#: What counts as a value of each type, tried in this order.
+#: What counts as a value of each type, tried in this order. A secret comes with its name.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
-    "card": r"(?<!\w)(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|3\d{3}[ -]\d{6}[ -]\d{4,5}|[3-6]\d{12,18})(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d(?:[ ./()-]{0,2}\d){6,14}|[2-9]\d{9}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
-    "key": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)",
-    "secret": (
-        rf"(?<=[:=\"' \t])(?:(?<={_SECRET}\")[^\"\n]+(?=\")|(?<={_SECRET}')[^'\n]+(?=')|(?<={_SECRET}[\"']?)[^\s\"']+)"),
-    "name": rf"(?<!\w)(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "email": r"(?<![.%+-])[\p{L}\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "ip": rf"(?<!\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
+    "identity": r"\d{3}-\d{2}-\d{4}(?![\w-])",
+    "card": r"(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|3\d{3}[ -]\d{6}[ -]\d{4,5}|[3-6]\d{12,18})(?!\w)",
+    "phone": r"(?<!\+)(?:\+\d(?:[ ./()-]{0,2}\d){6,14}|[2-9]\d{9}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
+    "key": r"AKIA[A-Z0-9]{16}(?!\w)",
+    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "secret": rf"(?=[\w-]++[\"']?[ \t]{{0,3}}[:=]){_SECRET}(?:\"[^\"\n]+\"|'[^'\n]+'|[^\s\"']+)",
+    "name": rf"(?:{_TITLE}\.? {_WORD}(?: {_WORD})?|(?=\p{{Lu}}){_GIVEN} {_WORD})",
 }
-ANY_VALUE = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Values start where no word is under way, which rules out most places of a text at once.
+ANY_VALUE = rf"(?<![\w\p{{IsLatin}}\p{{IsCyrillic}}])(?:{'|'.join(PATTERNS.values())})"
 
 #: Given names and syllables of surnames, by script and gender.
 NAMES = {
@@ -61,10 +88,31 @@ def value_type(value: Column) -> Column:
     return reduce(lambda found, k: F.when(whole[k], F.lit(k)).otherwise(found), reversed(list(whole)), F.lit("secret"))
 
 
-def _core(value: Column, kind: Column) -> Column:
-    """What all mentions of one value have in common."""
-    return F.when(kind == "email", lower_ascii(value)).when(
-        kind.isin("card", "phone"), F.regexp_replace(value, r"\D", "")).otherwise(value)
+def _parts(value: Column, kind: Column) -> Column:
+    """What is replaced in a mention: ``kind`` and ``core``, the same for all mentions of one value, and the text around it."""
+    def part(kind: Column, core: Column, before: Column = F.lit(""), after: Column = F.lit("")) -> Column:
+        return F.struct(kind.alias("kind"), core.alias("core"), before.alias("before"), after.alias("after"))
+
+    title = F.regexp_extract(value, rf"^{_TITLE}\.? ", 0)
+    names = F.split(F.substring(value, F.char_length(title) + 1, F.char_length(value)), " ")
+    given, family = F.get(names, F.lit(0)), F.element_at(names, -1)
+    female = F.rlike(title, F.lit(rf"^(?:{_FEMALE})\b")) | (
+        ~F.rlike(title, F.lit(rf"^(?:{_MALE})\b")) & given.isin(GIVEN_NAMES["female"]))
+    given_kind = F.when(female, F.lit("given female")).otherwise(F.lit("given male"))
+    opening = F.regexp_extract(value, rf"^{_SECRET}[\"']?", 0)
+    hidden = F.substring(value, F.char_length(opening) + 1, F.char_length(value))
+    closing = F.regexp_extract(hidden, r"[\"']\z", 0)
+    core = F.when(kind == "email", lower_ascii(value)).when(
+        kind.isin("card", "phone", "identity"), F.regexp_replace(value, r"\D", "")).when(
+        kind == "account", F.replace(value, F.lit(" "), F.lit(""))).otherwise(value)
+    return (
+        F.when((kind == "name") & (F.size(names) > 1), F.array(
+            part(given_kind, given, title), part(F.lit("family"), family, F.lit(" "))))
+        .when(kind == "name", F.array(part(F.lit("family"), family, title)))
+        .when(kind == "secret", F.array(part(
+            kind, F.substring(hidden, F.lit(1), F.char_length(hidden) - F.char_length(closing)), opening, closing)))
+        .otherwise(F.array(part(kind, core)))
+    )
 
 
 def _draw(kind: Column, core: Column, turn: Column, key: str) -> Column:
@@ -106,24 +154,25 @@ def _draw(kind: Column, core: Column, turn: Column, key: str) -> Column:
         ip = F.concat_ws(".", *[(number(254, F.lit(i)) + 1).cast("string") for i in range(4)])
         ip = F.when(turn > 3, F.concat(F.lit("2001:db8::"), F.concat_ws(
             ":", *[F.substring(seed, 4 * i + 1, 4) for i in range(4)]))).otherwise(ip)
-        title, names = F.substring_index(core, " ", 1), F.size(F.split(core, " ")) - 1
-        female = F.rlike(title, F.lit(rf"^(?:{_FEMALE})\.?\z"))
 
         def person(script: str) -> Column:
-            given = F.when(female, pick(NAMES[script, "female"], F.lit("given"))).otherwise(
+            def syllables(n: Column) -> Column:
+                return F.array_join(F.transform(F.sequence(F.lit(1), n), lambda i: pick(SYLLABLES[script], i)), "")
+
+            given = F.when(kind == "given female", pick(NAMES[script, "female"], F.lit("given"))).otherwise(
                 pick(NAMES[script, "male"], F.lit("given")))
-            family = F.initcap(F.array_join(F.transform(
-                F.sequence(F.lit(1), turn + 3), lambda i: pick(SYLLABLES[script], i)), ""))
-            return F.when(names > 1, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
+            return F.when(kind == "family", F.initcap(syllables(turn + 3))).when(turn == 0, given).otherwise(
+                F.concat(given, syllables(turn)))
 
         name = F.when(F.rlike(core, F.lit(r"\p{IsCyrillic}\z")), person("cyrillic")).otherwise(person("latin"))
-        kept = F.when(kind == "key", 4).when(kind == "card", 1).when(
+        kept = F.when(kind == "key", 4).when(kind == "account", 2).when(kind == "card", 1).when(
             kind == "phone", F.greatest(F.char_length(core) - 10, F.lit(0))).otherwise(0)
-        more = F.when(kind.isin("card", "phone"), F.translate(longer, "abcdef", "012345")).when(
-            kind == "key", F.upper(longer)).otherwise(longer)
+        more = F.when(kind.isin("card", "phone", "identity"), F.translate(longer, "abcdef", "012345")).when(
+            kind.isin("key", "account"), F.upper(longer)).otherwise(longer)
         # A secret of symbols alone has nothing to exchange.
         symbols = (kind == "secret") & ~F.rlike(core, F.lit(r"[\p{L}\p{N}]"))
-        return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).when(
+        return F.when(kind == "email", email).when(kind == "ip", ip).when(
+            kind.isin("given male", "given female", "family"), name).when(
             symbols, F.substring(seed, F.lit(1), turn + 8)).otherwise(F.concat(alike(core, kept), more))
 
     return let(digest, of)
@@ -137,7 +186,8 @@ def _written_like(value: Column, kind: Column, surrogate: Column) -> Column:
     spaced = let(F.split(value, ""), lambda chars: F.array_join(F.transform(
         chars, lambda c, i: F.when(F.rlike(c, F.lit(r"\d")), F.get(digits, at(chars, i))).otherwise(c)), ""))
     rest = F.substring(surrogate, F.char_length(F.regexp_replace(value, r"\D", "")) + 1, F.char_length(surrogate))
-    return F.when(kind.isin("card", "phone"), F.concat(spaced, rest)).otherwise(surrogate)
+    return F.when(kind.isin("card", "phone", "identity"), F.concat(spaced, rest)).when(
+        (kind == "account") & F.contains(value, F.lit(" ")), F.regexp_replace(surrogate, "(.{4})(?=.)", "$1 ")).otherwise(surrogate)
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -171,13 +221,18 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key:
     mentions = (
         docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
         .select("key", "text_key", F.explode(F.array_distinct(found)).alias("value"))
-        .withColumn("kind", value_type(F.col("value")))
-        .withColumn("core", _core(F.col("value"), F.col("kind")))
+        .select("*", F.posexplode(_parts(F.col("value"), value_type(F.col("value")))).alias("part", "_part"))
+        .select("key", "text_key", "value", "part", "_part.*")
     )
     mentions = write_snapshot(mentions.distinct(), work_dir(spark, "surrogates"))
-    ready = mentions.join(draw_surrogates(mentions, secret), ["kind", "core"]).groupBy("key", "text_key").agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            "value", _written_like(F.col("value"), F.col("kind"), F.col("surrogate"))))).alias("_new"))
+    written = F.concat("before", _written_like(F.col("value"), F.col("kind"), F.col("surrogate")), "after")
+    ready = (
+        mentions.join(draw_surrogates(mentions, secret), ["kind", "core"])
+        .groupBy("key", "text_key", "value")
+        .agg(F.sort_array(F.collect_list(F.struct("part", written.alias("written")))).alias("parts"))
+        .groupBy("key", "text_key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", F.array_join("parts.written", "")))).alias("_new"))
+    )
 
     body = F.col(text)
     values = F.regexp_extract_all(body, F.lit(ANY_VALUE), F.lit(0))
