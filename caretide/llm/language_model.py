@@ -46,6 +46,10 @@ SMOOTHING = 2.0
 MIN_RANGES = 64
 RANGE_TOKENS = 2_000_000
 
+#: Hashes are this many bits longer than numbering all runs of the corpus takes. So at every size
+#: about one run in 65,000 is taken for another one.
+SPARE_BITS = 16
+
 #: Stands for the end of a text where words stand as hashes.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -71,8 +75,8 @@ class Block(NamedTuple):
     words: np.ndarray
     learned: np.ndarray
 
-    def runs(self) -> Runs:
-        """The different runs of up to ``ORDER`` tokens, ends of texts included."""
+    def runs(self, cut: int) -> Runs:
+        """The different runs of up to ``ORDER`` tokens, ends of texts included, by hashes without their last ``cut`` bits."""
         bounds = np.r_[0, np.cumsum(self.n_words + 1)]
         token = np.full(bounds[-1], END)
         inner = np.ones(len(token), bool)
@@ -84,8 +88,8 @@ class Block(NamedTuple):
             if n:
                 run = w.mix(np.r_[np.uint64(0), run[:-1]] * np.uint64(0x9E3779B97F4A7C15) + token)
             places.append(np.flatnonzero(age >= n))
-            # the two lowest bits tell how long a run is
-            hashes.append(run[places[-1]] & ~np.uint64(3) | np.uint64(n))
+            # the two lowest bits that are left tell how long a run is
+            hashes.append((run[places[-1]] >> np.uint64(cut + 2) << np.uint64(2) | np.uint64(n)) << np.uint64(cut))
         different, found = np.unique(np.concatenate(hashes), return_inverse=True)
         at = np.full((ORDER, len(token)), -1)
         for n, (place, ids) in enumerate(zip(places, np.split(found, np.cumsum([len(x) for x in places])[:-1]))):
@@ -185,7 +189,7 @@ def _pieces(block: int, hashes: np.ndarray, counts: np.ndarray, ranges: int) ->
     })
 
 
-def _add_up(found: pa.Table) -> pa.Table:
+def _add_up(found: pa.Table, cut: int) -> pa.Table:
     """The pieces of one range with corpus-wide totals in place of counts.
 
     ``distinct`` of the first piece is the number of different tokens that training holds in the range.
@@ -196,7 +200,7 @@ def _add_up(found: pa.Table) -> pa.Table:
     counts = np.concatenate([_unpacked(x, n) for x, n in zip(found.column("counts"), sizes)])
     different, at = np.unique(hashes, return_inverse=True)
     sums = np.bincount(at, counts, len(different)).astype(np.int64)
-    tokens = int(np.count_nonzero((different & np.uint64(3) == 0) & (sums > 0)))
+    tokens = int(np.count_nonzero((different >> np.uint64(cut) & np.uint64(3) == 0) & (sums > 0)))
     return pa.table({
         "block": found.column("block"), "range": found.column("range"), "size": found.column("size"),
         "totals": pa.array([_packed(x) for x in np.split(sums[at], np.cumsum(sizes)[:-1])], pa.binary()),
@@ -247,21 +251,23 @@ def score_texts(docs: DataFrame, learned: Column, text: str = "text", key: str =
         "n_words binary, tokens binary, words binary, learned binary")), work_dir(spark, "language_model"))
     total, size = (x or 0 for x in blocks.agg(F.sum("trained"), F.sum(F.col("size") + F.col("n_texts"))).first())
     ranges = max(MIN_RANGES, size // RANGE_TOKENS)
+    cut = max(0, 62 - SPARE_BITS - int(ORDER * size).bit_length())
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = _read_block(batch.slice(i, 1))
-                runs = block.runs()
+                runs = block.runs(cut)
                 yield _pieces(batch.column("block")[i].as_py(), runs.hashes, runs.counts(block.learned), ranges)
 
     pieces = blocks.drop("keys", "trained").mapInArrow(list_runs, PIECES)
-    totals = write_snapshot(pieces.groupBy("range").applyInArrow(_add_up, TOTALS), work_dir(spark, "language_model"))
+    totals = write_snapshot(
+        pieces.groupBy("range").applyInArrow(lambda found: _add_up(found, cut), TOTALS), work_dir(spark, "language_model"))
     distinct = totals.agg(F.sum("distinct")).first()[0] or 0
 
     def score(row: pa.Table, found: pa.Table) -> pa.Table:
         block, found = _read_block(row), found.sort_by("range")
-        runs = block.runs()
+        runs = block.runs(cut)
         count = np.concatenate([_unpacked(x, n) for x, n in zip(found.column("totals"), found.column("size").to_pylist())])
         automaton = Automaton.build(runs, count, total, distinct)
         single, starts = runs.at[0], runs.bounds[:-1]
