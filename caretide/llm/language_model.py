@@ -58,13 +58,22 @@ TOTALS = "block long, range int, size long, totals binary, distinct long"
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with their first bytes together, then the second ones and so on, compressed."""
-    return pa.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    """64-bit numbers as their first bytes, then the second ones and so on, each kind compressed by itself.
+
+    Compressed together, random bytes would spoil the code for the others. The sizes of the eight parts come first.
+    """
+    planes = numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T
+    parts = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+    return np.array([len(part) for part in parts], np.int32).tobytes() + b"".join(parts)
 
 
 def _unpacked(packed: pa.Scalar, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * size, "zstd"), np.uint8).reshape(8, size)
-    return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
+    data = packed.as_buffer()
+    numbers, start = np.empty((size, 8), np.uint8), 32
+    for i, length in enumerate(np.frombuffer(data, np.int32, 8).tolist()):
+        numbers[:, i] = np.frombuffer(pa.decompress(data.slice(start, length), size, "zstd"), np.uint8)
+        start += length
+    return numbers.view(np.int64).reshape(-1)
 
 
 class Block(NamedTuple):
