@@ -63,6 +63,16 @@ def trimmed_length(c: ColumnOrName) -> Column:
     return F.char_length(F.rtrim(col(c)))
 
 
+def plain_text(c: ColumnOrName) -> Column:
+    """Text in lower case, without outer spaces and with single inner ones, for comparing names."""
+    return F.lower(F.regexp_replace(F.trim(col(c)), " +", " "))
+
+
+def utc_day(ts: ColumnOrName) -> Column:
+    """The UTC date of a zoned timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / 86_400_000_000).cast("int"))
+
+
 def id_text(c: ColumnOrName) -> Column:
     """A key as text: UUIDs unchanged, integer keys in decimal."""
     return col(c).cast("string")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretide.operators import clinical, cohorts, measurements, sketches
+from caretide.operators import care, clinical, cohorts, measurements, sketches
 from caretide.sources.tables import read_table
 
 
@@ -440,3 +440,70 @@ FROM parsed
 def observation_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Observations with their readings as numbers, temperatures in °C and weights in kg."""
     return measurements.observation_measurements(_t(spark, root, "observation"))
+
+
+EPISODE_GAP_DAYS = 30
+
+CARE_EPISODES_SQL = f"""
+WITH visit AS (SELECT *, lag(encounter_date) OVER (PARTITION BY patient_id ORDER BY encounter_date, id) AS before
+               FROM encounter WHERE encounter_date IS NOT NULL AND status IN ('finished', 'in-progress')),
+placed AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR encounter_date - before > INTERVAL {EPISODE_GAP_DAYS} DAY)
+                       OVER (PARTITION BY patient_id ORDER BY encounter_date, id ROWS UNBOUNDED PRECEDING) AS episode
+           FROM visit),
+recorded AS (SELECT v.patient_id, v.episode, count(DISTINCT o.id) AS n
+             FROM placed v JOIN observation o ON o.encounter_id = v.id GROUP BY ALL),
+episodes AS (SELECT patient_id, episode, min(encounter_date) AS started_at, max(encounter_date) AS ended_at,
+                    count(*) AS encounters, count(DISTINCT practitioner_id) AS practitioners
+             FROM placed GROUP BY ALL)
+SELECT patient_id, started_at, ended_at, encounters, practitioners, coalesce(n, 0) AS observations,
+       (epoch_us(started_at) - epoch_us(lag(ended_at) OVER (PARTITION BY patient_id ORDER BY episode)))
+         // 86400000000 AS days_since_last
+FROM episodes LEFT JOIN recorded USING (patient_id, episode)
+"""
+
+
+def care_episodes(spark: SparkSession, root: str, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:
+    """Each patient's visits joined into episodes, a new one after 30 days without a visit."""
+    return care.care_episodes(_t(spark, root, "encounter"), _t(spark, root, "observation"), gap_days)
+
+
+CURRENT_MEDICATIONS_SQL = r"""
+WITH active AS (
+  SELECT *, lower(regexp_replace(trim(medication_name, ' '), ' +', ' ', 'g')) AS medication,
+         lower(regexp_replace(trim(dosage, ' '), ' +', ' ', 'g')) AS dose
+  FROM medication_request WHERE status = 'active'),
+doses AS (
+  SELECT *, CASE
+      WHEN regexp_full_match(dose, '[0-9]+(\.[0-9]+)? ?mg (once daily|at bedtime)') THEN 1.0
+      WHEN regexp_full_match(dose, '[0-9]+(\.[0-9]+)? ?mg twice daily') THEN 2.0
+      WHEN regexp_full_match(dose, '[0-9]+(\.[0-9]+)? ?mg every 0*[1-9][0-9]* hours')
+      THEN 24 / CAST(regexp_extract(dose, 'every ([0-9]+) hours', 1) AS DOUBLE) END
+    * CAST(nullif(regexp_extract(dose, '^[0-9]+(\.[0-9]+)?'), '') AS DOUBLE) AS mg
+  FROM active)
+SELECT patient_id, medication, count(*) AS requests, count(DISTINCT practitioner_id) AS prescribers,
+       sum(mg) AS daily_mg, count(*) FILTER (WHERE mg IS NULL) AS unreadable
+FROM doses GROUP BY patient_id, medication
+"""
+
+
+def current_medications(spark: SparkSession, root: str) -> DataFrame:
+    """What each patient takes now, with the total daily dose and the number of prescribers."""
+    return care.current_medications(_t(spark, root, "medication_request"))
+
+
+IMPLAUSIBLE_READINGS_SQL = f"""
+WITH m AS ({OBSERVATION_MEASUREMENTS_SQL}),
+readings AS (SELECT id, 1 AS part, type_name, unit_name, value_1 AS reading FROM m WHERE value_1 IS NOT NULL
+             UNION ALL
+             SELECT id, 2, type_name, unit_name, value_2 FROM m WHERE value_2 IS NOT NULL),
+quartiles AS (SELECT type_name, part, quantile_cont(reading, 0.25) AS q1, quantile_cont(reading, 0.75) AS q3
+              FROM readings GROUP BY ALL)
+SELECT id, part, type_name, unit_name, reading, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high
+FROM readings JOIN quartiles USING (type_name, part)
+WHERE reading < q1 - 3 * (q3 - q1) OR reading > q3 + 3 * (q3 - q1)
+"""
+
+
+def implausible_readings(spark: SparkSession, root: str, k: float = 3) -> DataFrame:
+    """Readings far outside the usual range of their type, such as swapped fields or wrong units."""
+    return measurements.implausible_readings(_t(spark, root, "observation"), k)

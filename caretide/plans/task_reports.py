@@ -432,3 +432,27 @@ WHERE NOT coalesce(status = 'Not Started' AND completed_at IS NULL
 UNION ALL
 SELECT id, task_id, occurrence_date, status, assigned_person_id, completed_at FROM ({MATERIALIZE_OCCURRENCES_SQL}) m
 """
+
+# Brute force: every occurrence is looked at on every day from its due date on.
+DAILY_TASK_PROGRESS_SQL = """
+WITH valid AS (
+  SELECT DISTINCT c.occurrence_id, c.change_id, c.status, c.changed_at, CAST(c.changed_at AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM status_change c JOIN task_occurrence o ON o.id = c.occurrence_id
+  WHERE c.status IN ('Not Started', 'In Progress', 'Completed')),
+days AS (SELECT occurrence_date AS day FROM task_occurrence UNION SELECT day FROM valid),
+ended AS (
+  SELECT d.day, o.id, coalesce(arg_max(v.status, (v.changed_at, v.change_id)), o.status) AS status
+  FROM days d JOIN task_occurrence o ON o.occurrence_date <= d.day
+  LEFT JOIN valid v ON v.occurrence_id = o.id AND v.day <= d.day
+  GROUP BY d.day, o.id, o.status)
+SELECT d.day, count(e.id) AS due, count(*) FILTER (WHERE status = 'Not Started') AS not_started,
+       count(*) FILTER (WHERE status = 'In Progress') AS in_progress,
+       count(*) FILTER (WHERE status = 'Completed') AS completed,
+       count(*) FILTER (WHERE status NOT IN ('Not Started', 'In Progress', 'Completed')) AS other
+FROM days d LEFT JOIN ended e ON e.day = d.day GROUP BY d.day
+"""
+
+
+def daily_task_progress(spark: SparkSession, root: str) -> DataFrame:
+    """For each day, how much of the work due by then was completed, in progress or not started."""
+    return task_history.daily_task_progress(_t(spark, root, "task_occurrence"), _t(spark, root, "status_change"))

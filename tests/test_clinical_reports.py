@@ -35,6 +35,9 @@ CASES = [
     ("observation_value_issues", R.OBSERVATION_VALUE_ISSUES_SQL),
     ("request_encounters", R.REQUEST_ENCOUNTERS_SQL),
     ("observation_measurements", R.OBSERVATION_MEASUREMENTS_SQL),
+    ("care_episodes", R.CARE_EPISODES_SQL),
+    ("current_medications", R.CURRENT_MEDICATIONS_SQL),
+    ("implausible_readings", R.IMPLAUSIBLE_READINGS_SQL),
 ]
 
 

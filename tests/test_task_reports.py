@@ -25,6 +25,7 @@ CASES = [
     ("occurrences_in_assignment", R.OCCURRENCES_IN_ASSIGNMENT_SQL),
     ("early_completions", R.EARLY_COMPLETIONS_SQL),
     ("assignment_handovers", R.ASSIGNMENT_HANDOVERS_SQL),
+    ("daily_task_progress", R.DAILY_TASK_PROGRESS_SQL),
     ("effective_assignees", R.EFFECTIVE_ASSIGNEES_SQL),
     ("person_workload", R.PERSON_WORKLOAD_SQL),
     ("unassigned_occurrences", R.UNASSIGNED_OCCURRENCES_SQL),
