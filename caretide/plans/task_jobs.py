@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretide.model import OCCURRENCE_STATUSES, RECURRENCE_VALUES, TASK_ASSIGNMENT, TASK_OCCURRENCE
-from caretide.operators import integrity, schedule, task_history
+from caretide.operators import balancing, integrity, schedule, task_history
 from caretide.operators.keys import consecutive_ids
 from caretide.plans.task_reports import (
     APPLY_STATUS_CHANGES_SQL, MATERIALIZE_OCCURRENCES_SQL, OCCURRENCE_HISTORY_SQL, REGENERATE_OCCURRENCES_SQL,
@@ -198,6 +198,25 @@ def delete_persons_cascade(spark: SparkSession, root: str, out_dir: str | None =
     return delete_persons(tables, duplicate_persons(tables["person"]), out_dir)
 
 
+def assign_open_occurrences(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Give unfinished occurrences without anyone responsible to people, and write the new occurrence table.
+
+    Loads end as even as they can. Returns who was given which occurrence; on the new table a
+    second run finds nothing to give.
+    """
+    out_dir = out_dir or work_dir(spark, "assign_open_occurrences")
+    tables = read_tables(spark, root, ["task_occurrence", "task_assignment", "person"])
+    occurrence = tables["task_occurrence"]
+    given = write_snapshot(
+        balancing.assign_open_occurrences(occurrence, tables["task_assignment"], tables["person"]), f"{out_dir}/given")
+    assignee = F.coalesce("assigned_person_id", "person_id").alias("assigned_person_id")
+    write_snapshot(
+        occurrence.join(given, F.col("id") == F.col("occurrence_id"), "left").select(
+            *[assignee if c == "assigned_person_id" else c for c in TASK_OCCURRENCE.column_names]),
+        f"{out_dir}/task_occurrence")
+    return given
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL for the task jobs
 
