@@ -9,6 +9,9 @@ match that counts enter the automaton; numpy finds them for whole batches.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,69 +28,118 @@ class ItemAutomaton:
     """A suffix automaton over the items' word numbers, with the items behind each counted match.
 
     A match counts when it spans ``window`` words of an item, or a whole shorter item.
+
+    Everything lies in flat arrays. Most states continue with one word only; what a few have beyond it
+    is gathered in dictionaries while the automaton grows and then sorted into arrays by state and word.
     """
 
     def __init__(self, texts: pa.Array, items: list, window: int = WINDOW):
         self.window = window
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
+        self.items = items
+        self.word, self.following = array("i", [-1]), array("i", [0])
+        self.more: dict[int, dict[int, int]] = {}
+        self.link, self.length = array("i", [-1]), array("i", [0])
         found = [(b.first, words(b, ALNUM)) for b in blocks(texts, lower=True)]
         self.known = np.unique(np.concatenate([w.hash for _, w in found] or [np.zeros(0, np.uint64)]))
         runs = []
         for first, w in found:
-            ids = np.searchsorted(self.known, w.hash).tolist()
-            runs += [(items[first + i], ids[a:b]) for i, (a, b) in enumerate(zip(w.bounds, w.bounds[1:])) if b > a]
+            ids = np.searchsorted(self.known, w.hash).astype(np.int32)
+            runs += [(first + i, ids[a:b]) for i, (a, b) in enumerate(zip(w.bounds, w.bounds[1:])) if b > a]
         for _, run in runs:
             last = 0
-            for word in run:
+            for word in run.tolist():
                 last = self._extend(last, word)
+        self._settle()
         self.shortest = min([window, *(len(run) for _, run in runs)])
-        self.in_window: dict[int, set] = {}  # by state: items with the window that ends a match there
-        self.short: dict[int, list] = {}  # by state: (length, item) of whole short items
+        self.owner = array("i", [-1]) * len(self.link)  # by state: an item with the window that ends a match there
+        self.owners: dict[int, set[int]] = {}  # the other items with that window
+        self.short: dict[int, list[tuple[int, int]]] = {}  # by state: (length, item) of whole short items
         for item, run in runs:
             state, length = 0, 0
-            for word in run:
+            for word in run.tolist():
                 state, length = self.step(state, length, word)
                 if length >= window:
-                    self.in_window.setdefault(self.window_state(state), set()).add(item)
+                    self._own(self.window_state(state), item)
             if len(run) < window:
                 self.short.setdefault(state, []).append((len(run), item))
 
-    def _state(self, length: int, link: int, following: dict[int, int]) -> int:
-        self.next.append(following)
+    def _settle(self) -> None:
+        """Move what states have beyond their first word into arrays; the automaton is complete."""
+        self.more_from, self.more_word, self.more_following = array("i", [0]), array("i"), array("i")
+        for state in range(len(self.link)):
+            for word, to in sorted(self.more.pop(state, {}).items()):
+                self.more_word.append(word)
+                self.more_following.append(to)
+            self.more_from.append(len(self.more_word))
+
+    def _own(self, state: int, item: int) -> None:
+        if self.owner[state] < 0:
+            self.owner[state] = item
+        elif self.owner[state] != item:
+            self.owners.setdefault(state, set()).add(item)
+
+    def _after(self, state: int, word: int) -> int:
+        """The state that ``word`` leads to while the automaton grows, or -1."""
+        if self.word[state] == word:
+            return self.following[state]
+        return self.more[state].get(word, -1) if state in self.more else -1
+
+    def _lead(self, state: int, word: int, to: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.following[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
+
+    def _state(self, length: int, link: int, like: int | None = None) -> int:
+        """A new state, with the same continuations as ``like``."""
+        new = len(self.link)
         self.link.append(link)
         self.length.append(length)
-        return len(self.next) - 1
+        self.word.append(-1 if like is None else self.word[like])
+        self.following.append(0 if like is None else self.following[like])
+        if like in self.more:
+            self.more[new] = dict(self.more[like])
+        return new
 
     def _split(self, before: int, word: int) -> int:
         """The state reached from ``before`` by ``word``, split off if it also stands for longer runs."""
-        at = self.next[before][word]
+        at = self._after(before, word)
         if self.length[at] == self.length[before] + 1:
             return at
-        new = self._state(self.length[before] + 1, self.link[at], dict(self.next[at]))
+        new = self._state(self.length[before] + 1, self.link[at], at)
         self.link[at] = new
-        while before >= 0 and self.next[before].get(word) == at:
-            self.next[before][word] = new
+        while before >= 0 and self._after(before, word) == at:
+            self._lead(before, word, new)
             before = self.link[before]
         return new
 
     def _extend(self, last: int, word: int) -> int:
-        if word in self.next[last]:
+        if self._after(last, word) >= 0:
             return self._split(last, word)
-        new = self._state(self.length[last] + 1, 0, {})
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = new
+        new = self._state(self.length[last] + 1, 0)
+        while last >= 0 and self._after(last, word) < 0:
+            self._lead(last, word, new)
             last = self.link[last]
         if last >= 0:
             self.link[new] = self._split(last, word)
         return new
 
+    def _next(self, state: int, word: int) -> int:
+        """The state that ``word`` leads to in the complete automaton, or -1."""
+        if self.word[state] == word:
+            return self.following[state]
+        end = self.more_from[state + 1]
+        at = bisect_left(self.more_word, word, self.more_from[state], end)
+        return self.more_following[at] if at < end and self.more_word[at] == word else -1
+
     def step(self, state: int, length: int, word: int) -> tuple[int, int]:
         """State and length of the longest match that ends with ``word``."""
-        while state and word not in self.next[state]:
+        after = self._next(state, word)
+        while state and after < 0:
             state = self.link[state]
             length = self.length[state]
-        return (self.next[state][word], length + 1) if word in self.next[state] else (0, 0)
+            after = self._next(state, word)
+        return (after, length + 1) if after >= 0 else (0, 0)
 
     def window_state(self, state: int) -> int:
         """The state that stands for the last ``window`` words of a match in ``state``."""
@@ -98,7 +150,7 @@ class ItemAutomaton:
     def matches(self, run: list[int]) -> tuple[list[tuple[int, int]], set]:
         """Spans of ``run`` covered by counted matches, in order and apart, and the items matched."""
         spans: list[tuple[int, int]] = []
-        items: set = set()
+        items: set[int] = set()
 
         def cover(begin: int, end: int) -> None:
             while spans and begin <= spans[-1][1]:
@@ -110,7 +162,9 @@ class ItemAutomaton:
             state, length = self.step(state, length, word)
             if length >= self.window:
                 cover(i - self.window, i)
-                items |= self.in_window[self.window_state(state)]
+                found = self.window_state(state)
+                items.add(self.owner[found])
+                items |= self.owners.get(found, set())
             above = state if self.short else 0
             while above > 0:
                 for size, item in self.short.get(above, ()):
@@ -118,7 +172,7 @@ class ItemAutomaton:
                         cover(i - size, i)
                         items.add(item)
                 above = self.link[above]
-        return spans, items
+        return spans, {self.items[i] for i in items}
 
 
 def find_items(texts: pa.Array, automaton: ItemAutomaton) -> list[pa.Array]:
