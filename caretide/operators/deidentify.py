@@ -76,8 +76,7 @@ def deidentified(rows: DataFrame, table: str, secret: str) -> DataFrame:
         if name in REMOVED:
             return F.lit(None).cast("string")
         if name in PATIENT_TIMES[table]:
-            moved = F.date_sub(old, back) if name == "birth_date" else old - F.make_dt_interval(back)
-            return moved
+            return F.date_sub(old, back) if name == "birth_date" else old - F.make_dt_interval(back)
         return old
 
     return rows.dropDuplicates(["id"]).select(*[replaced(c).alias(c) for c in rows.columns])
