@@ -110,6 +110,22 @@ def test_month_rows_start_from_the_same_counts_when_a_batch_is_written_again(spa
     assert dict(map(tuple, jobs.new_patient_cohorts_view(spark, out).collect())) == want
 
 
+def test_visits_are_stored_when_they_change(spark, scratch):
+    source, out = f"{scratch}/enc", f"{scratch}/out"
+    t = dt.datetime
+    for rows in ([_enc(1, "p1", t(2026, 3, 1), None), _enc(2, None, t(2026, 3, 5), None), _enc(3, "p2", None, None)],
+                 [_enc(4, "p1", t(2026, 3, 9), None), _enc(5, None, t(2026, 3, 5), None)],
+                 [_enc(6, "p1", t(2026, 4, 1), None), _enc(7, None, t(2026, 2, 1), None)]):
+        _arrive(spark, rows, ENCOUNTER.loose_schema, source)
+        _run(jobs.start_cohort_retention(spark, source, out))
+    stored = spark.read.parquet(f"{out}/retained_patients_visits/batch=*/*").collect()
+    assert sorted(map(tuple, stored), key=str) == sorted([
+        ("p1", t(2026, 3, 1), None, None, None), (None, t(2026, 3, 5), None, None, None),
+        ("p1", t(2026, 3, 1), t(2026, 3, 9), t(2026, 3, 1), None),
+        (None, t(2026, 2, 1), t(2026, 3, 5), t(2026, 3, 5), None)], key=str)
+    assert sorted(map(tuple, jobs.cohort_retention_view(spark, out).collect())) == [("2026-02", 1), ("2026-03", 1)]
+
+
 def test_a_repeated_id_moves_its_earlier_row_to_quarantine(spark, scratch):
     source, out = f"{scratch}/enc", f"{scratch}/out"
     t = dt.datetime
