@@ -6,6 +6,7 @@ import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretide.operators import deidentify, fhir
 from caretide.sources.tables import read_tables, work_dir, write_tables
@@ -31,13 +32,17 @@ def deidentify_clinical_tables(spark: SparkSession, root: str, secret: str | Non
 
 
 def export_fhir_resources(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the clinical tables as FHIR R4 resources: newline-delimited JSON, one folder per resource type.
+    """Write the clinical tables as FHIR R4 resources: newline-delimited JSON in gzip files, one folder per resource type.
 
-    Returns the resources as rows of resource_type, id and JSON text.
+    Returns the written resources as rows of resource_type, id and JSON text.
     """
     out_dir = out_dir or work_dir(spark, "export_fhir_resources")
-    found = [fhir.fhir_resources(t, n) for n, t in read_tables(spark, root, CLINICAL_TABLES).items()]
-    resources = reduce(DataFrame.unionByName, found)
-    for (resource_type, _), rows in zip(fhir.RESOURCES.values(), found):
-        rows.select("resource").write.mode("errorifexists").text(f"{out_dir}/{resource_type}")
-    return resources
+    written = []
+    for name, rows in read_tables(spark, root, CLINICAL_TABLES).items():
+        resource_type, _ = fhir.RESOURCES[name]
+        path = f"{out_dir}/{resource_type}"
+        fhir.fhir_resources(rows, name).select("resource").write.mode("errorifexists").text(path, compression="gzip")
+        written.append(spark.read.text(path).select(
+            F.lit(resource_type).alias("resource_type"), F.get_json_object("value", "$.id").alias("id"),
+            F.col("value").alias("resource")))
+    return reduce(DataFrame.unionByName, written)

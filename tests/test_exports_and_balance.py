@@ -96,6 +96,11 @@ def test_resources_are_written_apart(spark, odd_dir, scratch):
     for resource_type, n in counts.items():
         written = spark.read.json(f"{scratch}/fhir/{resource_type}")
         assert written.count() == n == written.where(F.col("resourceType") == resource_type).count()
+    assert all(f"{scratch}/fhir/" in file and file.endswith(".gz") for file in found.inputFiles())  # built once
+    raw = read_tables(spark, odd_dir, exports.CLINICAL_TABLES)
+    for name, (resource_type, _) in fhir.RESOURCES.items():
+        ids = found.where(F.col("resource_type") == resource_type).select("id")
+        assert ids.exceptAll(raw[name].select("id").distinct()).isEmpty() and ids.count() == counts[resource_type]
 
 
 # De-identified copies
