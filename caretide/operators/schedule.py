@@ -513,10 +513,14 @@ def changes_for_missing_occurrences(status_change: DataFrame, occurrence: DataFr
 
 
 def rejected_changes(status_change: DataFrame, occurrence: DataFrame) -> DataFrame:
-    """Changes that cannot be applied: an invalid status, or an occurrence that is not stored."""
+    """Changes that cannot be applied: an invalid status, or an occurrence that is not stored.
+
+    The stored ids are never broadcast: a stream is planned by the size of their compressed files, and would
+    gather them in the driver for each micro-batch.
+    """
     stored = occurrence.select(F.col("id").alias("occurrence_id")).distinct().withColumn("_stored", F.lit(True))
     return (
-        status_change.join(stored, "occurrence_id", "left")
+        status_change.join(stored.hint("merge"), "occurrence_id", "left")
         .where(F.col("_stored").isNull() | F.col("status").isNull() | ~is_valid_status("status"))
         .select(*status_change.columns)
     )

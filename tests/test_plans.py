@@ -68,3 +68,12 @@ def test_far_off_dates_leave_other_windows_alone(spark):
     assert months.where("task_id < 3").count() == 3 + 2 + 1
     pairs = schedule.assignment_overlaps(spark.createDataFrame(near, columns)).collect()
     assert [tuple(r) for r in pairs] == [(1, 1, 2, False)]
+
+
+def test_stored_ids_stay_out_of_the_driver(spark, sf0001):
+    from caretide.operators import schedule
+    from caretide.sources.tables import read_table
+
+    rejected = schedule.rejected_changes(
+        read_table(spark, sf0001, "status_change"), read_table(spark, sf0001, "task_occurrence"))
+    assert "Broadcast" not in _plan(rejected)
