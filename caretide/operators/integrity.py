@@ -352,25 +352,43 @@ def batch_violations(existing: DataFrame, batch: DataFrame, spec: TableSpec,
     return union_all(frames)
 
 
-def rules_broken(rows: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame],
-                 keys: list[list[Column]]) -> DataFrame:
-    """``rows`` with ``rules``, the sorted names of the rules each breaks: domain, foreign_key, length, not_null, unique.
+def broken_values(rows: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame],
+                  keys: list[list[Column]]) -> dict[str, DataFrame]:
+    """The values that break the rules about other rows, by the name of their flag.
 
     ``accepted`` has the rows of each referenced table that a reference may name; ``keys`` lists the
-    unique keys. Repeated keys and missing references are found among distinct values and
-    come back as flags, so a parent with very many children is looked up once.
+    unique keys. Repeated keys and missing references are found among distinct values, so a parent with very
+    many children is looked up once. Rows equal in every column count as one: a key is repeated when the hashes
+    of its rows differ.
     """
+    broken = {}
+    of_row = F.xxhash64(*spec.column_names, *[F.col(c).isNull() for c in spec.column_names])  # NULLs alone add nothing
     for i, key in enumerate(keys):
         names = [f"_key{i}_{j}" for j in range(len(key))]
-        rows = rows.withColumns(dict(zip(names, key)))
         complete = reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
-        repeated = rows.where(complete).groupBy(*names).agg((F.count("*") > 1).alias(f"_unique{i}"))
-        rows = rows.join(repeated.where(f"_unique{i}"), names, "left").drop(*names)
+        hashed = rows.select(*[k.alias(n) for k, n in zip(key, names)], of_row.alias("_row")).where(complete)
+        broken[f"_unique{i}"] = hashed.groupBy(*names).agg(
+            F.min("_row").alias("_low"), F.max("_row").alias("_high")).where("_low < _high").select(*names)
     for i, ref in enumerate(spec.references):
         parents = accepted[ref.parent].select(F.col("id").alias(ref.column)).distinct()
-        missing = rows.where(F.col(ref.column).isNotNull()).select(ref.column).distinct().join(
+        broken[f"_foreign{i}"] = rows.where(F.col(ref.column).isNotNull()).select(ref.column).distinct().join(
             parents, ref.column, "left_anti")
-        rows = rows.join(missing.withColumn(f"_foreign{i}", F.lit(True)), ref.column, "left")
+    return broken
+
+
+def rules_broken(rows: DataFrame, spec: TableSpec, broken: dict[str, DataFrame],
+                 keys: list[list[Column]]) -> DataFrame:
+    """``rows`` with ``rules``, the sorted names of the rules each breaks: domain, foreign_key, length, not_null, unique.
+
+    ``broken`` has the :func:`broken_values` of the same ``keys``. Read from files they have a known size, so the rows
+    are only shuffled for those that are too many to send to every task.
+    """
+    for i, key in enumerate(keys):
+        names = [f"_key{i}_{j}" for j in range(len(key))]
+        flagged = broken[f"_unique{i}"].withColumn(f"_unique{i}", F.lit(True))
+        rows = rows.withColumns(dict(zip(names, key))).join(flagged, names, "left").drop(*names)
+    for i, ref in enumerate(spec.references):
+        rows = rows.join(broken[f"_foreign{i}"].withColumn(f"_foreign{i}", F.lit(True)), ref.column, "left")
     found = {
         "domain": [~F.col(c).isin(*values) for c, values in spec.domains.items()],
         "foreign_key": [F.col(f"_foreign{i}") for i in range(len(spec.references))],

@@ -149,22 +149,25 @@ def load_accepting_rows(tables: dict[str, DataFrame], out_dir: str) -> DataFrame
     all are written; :func:`loaded_tables` finds them. Returns (table_name, row_id, rules) of every quarantined row.
     """
     waiting = [spec for spec in MODEL_TABLES if spec.name in tables]
-    distinct = write_tables({s.name: tables[s.name].distinct() for s in waiting}, f"{out_dir}/_distinct")
     spark = tables[waiting[0].name].sparkSession
     decided: dict[str, DataFrame] = {}
     while waiting:
         ready = [s for s in waiting if all(r.parent in decided for r in s.references)]
         accepted = {name: df.where("size(rules) = 0") for name, df in decided.items()}
+        broken = {s.name: integrity.broken_values(tables[s.name], s, accepted, unique_keys(s)) for s in ready}
         paths = write_tables({
-            s.name: integrity.rules_broken(spark.read.parquet(distinct[s.name]), s, accepted, unique_keys(s))
-            for s in ready}, f"{out_dir}/_decided")
-        decided |= {name: spark.read.parquet(path) for name, path in paths.items()}
+            f"{name}/{flag}": values for name, flags in broken.items() for flag, values in flags.items()
+        }, f"{out_dir}/_broken")
+        decided |= {s.name: integrity.rules_broken(
+            tables[s.name], s, {flag: spark.read.parquet(paths[f"{s.name}/{flag}"]) for flag in broken[s.name]},
+            unique_keys(s)) for s in ready}
         waiting = [s for s in waiting if s not in ready]
 
     folder = new_folder(0)
     write_tables(
-        {name: _declared(df.where("size(rules) = 0"), name) for name, df in decided.items()}
-        | {f"quarantine/{name}": df.where("size(rules) > 0") for name, df in decided.items()}, f"{out_dir}/{folder}")
+        {name: _declared(df.where("size(rules) = 0").distinct(), name) for name, df in decided.items()}
+        | {f"quarantine/{name}": df.where("size(rules) > 0").distinct() for name, df in decided.items()},
+        f"{out_dir}/{folder}")
     publish(spark, out_dir, 0, folder)
     return integrity.union_all([
         df.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"), "rules")

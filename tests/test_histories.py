@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,6 +164,17 @@ def test_rejection_spreads_to_children(spark, scratch):
         "patient": ["good"], "practitioner": [], "encounter": ["fine"], "observation": ["o1", "o3"]}
 
 
+def test_copies_count_once_and_rows_are_written_once(spark, scratch):
+    a, b = {"id": "p", "identifier": "1", "name": "A"}, {"id": "q", "identifier": "2", "name": "B"}
+    tables = {"patient": rows_of(spark, "patient", [
+        a, a, {**b, "address": "x"}, {**b, "telecom": "x"}, {"name": "C"}, {"name": "C"}])}
+    found = loads.load_accepting_rows(tables, scratch)
+    assert sorted((str(r.row_id), r.rules) for r in found.collect()) == [
+        ("None", ["not_null"]), ("q", ["unique"]), ("q", ["unique"])]
+    assert [r.id for r in loads.loaded_tables(spark, scratch, ["patient"])["patient"].collect()] == ["p"]
+    assert {p.name for p in Path(scratch).iterdir()} == {"_broken", "batch=0", "published"}
+
+
 def test_accepted_rows_pass_both_loads(spark, sf0001, scratch):
     loads.quarantine_load_tables(spark, sf0001, scratch)
     names = [t.name for t in MODEL_TABLES]
