@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,22 @@ def test_near_texts_link_exactly_what_brute_force_links(spark, near_rows, n, per
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect()) == want
 
 
+def test_signatures_travel_packed_and_shared_ones_are_found():
+    rng = np.random.default_rng(5)
+    signature = np.repeat(rng.integers(-2**63, 2**63, 5000), 2)
+    of = rng.integers(-2**63, 2**63, 10000)
+    of[2::4] = of[3::4]  # every other signature has one holder, twice
+    packed = [list(near_texts.pack_signatures(signature[part::2], of[part::2], 7)) for part in (0, 1)]
+    assert sum(len(a) + len(b) for parts in packed for _, a, b in parts) == 12 * len(of)
+    found = []
+    for bucket in range(7):
+        own = [p for parts in packed for p in parts if p[0] == bucket]
+        sets, holders, everyone, place = near_texts.shared_signatures([p[1] for p in own], [p[2] for p in own])
+        assert set(holders) == {2} and len(set(everyone)) == len(sets) / 2 and set(place) == {0, 1}
+        found += sets.tolist()
+    assert sorted(found) == sorted([*of[0::4].tolist(), *of[1::4].tolist()])
+
+
 def test_large_groups_are_compared_in_blocks(spark, near_rows, monkeypatch):
     docs = spark.createDataFrame(near_rows, DOCS)
     whole = near_texts.link_near_texts(docs, n=3, percent=90).collect()
