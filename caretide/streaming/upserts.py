@@ -27,7 +27,7 @@ def compacted_dir(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}.compacted"
 
 
-def _rows(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_history(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of the batches ``before`` one, or of all, with their batch.
 
     They are the newest snapshot (as the last batch it covers) and the batches after it.
@@ -52,7 +52,7 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, key:
     A sink that builds on earlier results reads them ``before`` its own batch, so that writing the batch again
     starts from the same rows.
     """
-    return _latest(_rows(spark, table_dir, schema, before), key)
+    return _latest(read_history(spark, table_dir, schema, before), key)
 
 
 def compact(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str]) -> int | None:
@@ -66,6 +66,6 @@ def compact(spark: SparkSession, table_dir: str, schema: T.StructType, key: list
     upto = max(published(spark, table_dir), default=0) - 1
     if upto <= max(published(spark, compacted_dir(table_dir)), default=-1):
         return None
-    rows = _rows(spark, table_dir, schema).where(F.col("batch") <= upto)
+    rows = read_history(spark, table_dir, schema).where(F.col("batch") <= upto)
     append_batch(_latest(rows, key), compacted_dir(table_dir), upto)
     return upto
